@@ -1,0 +1,25 @@
+"""Size-checked broadcast of dimension tables.
+
+A dimension is broadcast only after a bounded count proves it small; above
+the bound it is joined like any other table (sort-merge, with adaptive
+execution free to re-plan), so a dimension that grows never blows up the
+executors' memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a dimension is broadcast.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def checked_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(dim)`` if it has at most ``max_rows`` rows, else ``dim``.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
