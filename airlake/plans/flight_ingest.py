@@ -136,3 +136,76 @@ def raw_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     write_parquet_partitions(staged, raw, ["request_day"])
     report_failed_days(spark, pages, wh.reports("flight_crawl_failures"))
     return spark.read.schema(STAGE_SCHEMA).parquet(raw).select(*RAW_FLIGHT_COLUMNS)
+
+
+# ------------------------------------------------------------ reference SQL
+
+_GOOD_PAGE_SQL = (
+    "coalesce(http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' "
+    "AND json_type(body, '$.data') = 'ARRAY', false)"
+)
+
+
+def _json_field(f: str) -> str:
+    return f"json_extract_string(body, '$.data[' || i || '].{f}') AS {f}"
+
+
+JSON_RECORDS_SQL = f"""
+SELECT request_id, batch_id, region, flight_date, page_no, i AS rec_index,
+       {', '.join(_json_field(f) for f in FIELDS)}
+FROM (SELECT * FROM flight_pages WHERE {_GOOD_PAGE_SQL}) p,
+     range(0, CAST(json_array_length(body, '$.data') AS BIGINT)) r(i)
+"""
+
+HUB_FANOUT_SQL = f"""
+SELECT request_id, rec_index, BOARDING_KOR, ARRIVED_KOR, h AS target_airport
+FROM ({JSON_RECORDS_SQL}) rec, (VALUES ('인천'), ('서울/김포'), ('제주')) hubs(h)
+WHERE BOARDING_KOR = h OR ARRIVED_KOR = h
+"""
+
+FLIGHT_CRAWL_STATUS_SQL = f"""
+WITH q AS (
+  SELECT *, {_GOOD_PAGE_SQL} AS good,
+         CASE WHEN {_GOOD_PAGE_SQL} THEN json_array_length(body, '$.data') END AS n
+  FROM flight_pages
+)
+SELECT batch_id, min(region) AS region, min(flight_date) AS flight_date, count(*) AS pages,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS records,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       CASE WHEN NOT bool_and(good) THEN 'failed'
+            WHEN min(page_no) = 1 AND max(page_no) = count(*) AND count(DISTINCT page_no) = count(*)
+                 AND count(*) FILTER (WHERE n = 0) = 1 AND arg_max(n, page_no) = 0 THEN 'complete'
+            ELSE 'incomplete' END AS status
+FROM q GROUP BY batch_id
+"""
+
+_CHOSEN_RECORDS_SQL = f"""
+WITH status AS ({FLIGHT_CRAWL_STATUS_SQL}),
+chosen AS (
+  SELECT batch_id FROM (
+    SELECT batch_id, row_number() OVER (PARTITION BY region, flight_date
+                                        ORDER BY last_fetched_at DESC, batch_id DESC) AS rn
+    FROM status WHERE status = 'complete') WHERE rn = 1
+),
+rec AS ({JSON_RECORDS_SQL})
+SELECT rec.* FROM rec JOIN chosen USING (batch_id)
+WHERE BOARDING_KOR IN ('김포', '인천', '제주') OR ARRIVED_KOR IN ('김포', '인천', '제주')
+"""
+
+FLIGHT_LANDING_SQL = (
+    "SELECT " + ", ".join(f"coalesce({f}, '') AS {f}" for f in FIELDS)
+    + f" FROM ({_CHOSEN_RECORDS_SQL})"
+)
+
+RAW_FLIGHTS_SQL = f"""
+SELECT nullif(AIRLINE_KOREAN, '') AS AIRLINE_KOREAN, nullif(AIRPORT, '') AS AIRPORT,
+       nullif(ARRIVED_KOR, '') AS ARRIVED_KOR, nullif(BOARDING_KOR, '') AS BOARDING_KOR,
+       CASE WHEN regexp_full_match(substr(FLIGHT_DATE, 1, 8), '[0-9]{{8}}')
+            THEN CAST(try_strptime(substr(FLIGHT_DATE, 1, 8), '%Y%m%d') AS DATE) END AS FLIGHT_DATE,
+       nullif(IO, '') AS IO, nullif(LINE, '') AS LINE, nullif(RMK_KOR, '') AS RMK_KOR,
+       coalesce(CAST(trunc(TRY_CAST(STD AS DOUBLE)) AS BIGINT), 0) AS STD,
+       coalesce(CAST(trunc(TRY_CAST(ETD AS DOUBLE)) AS BIGINT), 0) AS ETD,
+       nullif(UFID, '') AS UFID, CAST(NULL AS DOUBLE) AS DELAY_TIME, h AS target_airport
+FROM ({_CHOSEN_RECORDS_SQL}) rec, (VALUES ('인천'), ('서울/김포'), ('제주')) hubs(h)
+WHERE BOARDING_KOR = h OR ARRIVED_KOR = h
+"""

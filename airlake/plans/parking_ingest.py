@@ -127,3 +127,16 @@ def first_poll_per_hour(polls: DataFrame) -> DataFrame:
 
 def first_poll_per_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_poll_per_hour(read_table(spark, data_dir, "parking_polls"))
+
+
+FIRST_POLL_PER_HOUR_SQL = """
+SELECT airport_code, region, kst_hour, request_id, polled_at, polls FROM (
+  SELECT airport_code, region, date_trunc('hour', timezone('Asia/Seoul', polled_at)) AS kst_hour,
+         request_id, polled_at,
+         row_number() OVER w AS rn, count(*) OVER (PARTITION BY airport_code, region,
+             date_trunc('hour', timezone('Asia/Seoul', polled_at))) AS polls
+  FROM parking_polls
+  WINDOW w AS (PARTITION BY airport_code, region, date_trunc('hour', timezone('Asia/Seoul', polled_at))
+               ORDER BY polled_at, request_id)
+) WHERE rn = 1
+"""

@@ -171,3 +171,33 @@ def unmatched_cities_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "city_codes"),
         read_table(spark, data_dir, "airport_coords"),
     )
+
+
+FLIGHT_MAP_CANDIDATES_SQL = """
+SELECT f.UFID, f.ARRIVED_KOR, f.BOARDING_KOR,
+       o.latitude_deg AS origin_lat, o.longitude_deg AS origin_lon,
+       d.latitude_deg AS destination_lat, d.longitude_deg AS destination_lon,
+       CASE WHEN f.ETD BETWEEN 0 AND 2359 AND f.ETD % 100 <= 59
+                 AND regexp_full_match(substr(f.UFID, 1, 8), '[0-9]{8}')
+            THEN try_strptime(substr(f.UFID, 1, 8) || lpad(CAST(f.ETD AS VARCHAR), 4, '0'), '%Y%m%d%H%M')
+                 AT TIME ZONE 'UTC' END AS ETD,
+       f.FLIGHT_DATE, f.target_airport
+FROM flight_records f
+LEFT JOIN city_codes a ON f.ARRIVED_KOR = a.cityKor
+LEFT JOIN city_codes b ON f.BOARDING_KOR = b.cityKor
+LEFT JOIN airport_coords o ON a.cityCode = o.iata_code
+LEFT JOIN airport_coords d ON b.cityCode = d.iata_code
+"""
+
+FLIGHT_MAP_SQL = f"""
+SELECT UFID, ARRIVED_KOR, BOARDING_KOR, origin_lat, origin_lon, destination_lat, destination_lon,
+       ETD, FLIGHT_DATE, target_airport
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY UFID, target_airport
+    ORDER BY ETD DESC NULLS LAST, origin_lat ASC NULLS LAST, origin_lon ASC NULLS LAST,
+             destination_lat ASC NULLS LAST, destination_lon ASC NULLS LAST,
+             ARRIVED_KOR ASC NULLS LAST, BOARDING_KOR ASC NULLS LAST, FLIGHT_DATE ASC NULLS LAST) AS rn
+  FROM ({FLIGHT_MAP_CANDIDATES_SQL})
+) WHERE rn = 1
+"""

@@ -167,3 +167,63 @@ def weather_pull_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_pull_gaps(
         spark, read_table(spark, data_dir, "station_airports"), read_table(spark, data_dir, "weather_pulls")
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+_STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+_LINES_SQL = (
+    "CASE WHEN len(string_split(" + _STRIP.format(x="body") + ", chr(10))) > 4 "
+    "THEN string_split(" + _STRIP.format(x="body") + ", chr(10))"
+    "[4:len(string_split(" + _STRIP.format(x="body") + ", chr(10))) - 1] "
+    "ELSE CAST([] AS VARCHAR[]) END"
+)
+_FIELDS_SQL = (
+    "list_filter(regexp_split_to_array(" + _STRIP.format(x="kept[i + 1]") + r", '\s+'), lambda s: s <> '')"
+)
+
+FRAMED_TEXT_RECORDS_SQL = f"""
+SELECT request_id, i AS line_no, {_FIELDS_SQL} AS fields
+FROM (SELECT request_id, {_LINES_SQL} AS kept FROM weather_pulls) k, range(0, len(kept)) r(i)
+"""
+
+_LATEST_LINES_SQL = f"""
+SELECT request_id, run_at, fetched_at, i AS line_no, {_FIELDS_SQL} AS f
+FROM (
+  SELECT *, {_LINES_SQL} AS kept FROM (
+    SELECT *, row_number() OVER (PARTITION BY S, run_at ORDER BY fetched_at DESC, request_id DESC) AS rn
+    FROM weather_pulls) WHERE rn = 1
+) k, range(0, len(kept)) r(i)
+"""
+
+WEATHER_LANDING_SQL = (
+    "SELECT run_at, line_no, "
+    + ", ".join(f"f[{i + 1}] AS {c}" for i, c in enumerate(TEXT_FIELDS))
+    + f" FROM ({_LATEST_LINES_SQL}) WHERE len(f) = {N_FIELDS}"
+)
+
+_IDX = {c: i + 1 for i, c in enumerate(TEXT_FIELDS)}
+RAW_WEATHER_SQL = (
+    f"SELECT CAST(f[{_IDX['S']}] AS BIGINT) AS S, f[{_IDX['TM']}] AS TM, "
+    + ", ".join(f"TRY_CAST(f[{_IDX[m]}] AS DOUBLE) AS {m}" for m in MEASURES)
+    + f" FROM ({_LATEST_LINES_SQL}) WHERE len(f) = {N_FIELDS}"
+    + f" AND TRY_CAST(f[{_IDX['S']}] AS BIGINT) IN (110, 113, 182)"
+    + "".join(f" AND TRY_CAST(f[{_IDX[m]}] AS DOUBLE) IS NOT NULL" for m in MEASURES)
+)
+
+WEATHER_REQUEST_PLAN_SQL = """
+WITH b AS (SELECT CAST(floor(min(epoch(run_at)) / 3600) AS BIGINT) AS lo,
+                  CAST(floor(max(epoch(run_at)) / 3600) AS BIGINT) AS hi FROM weather_pulls),
+h AS (SELECT to_timestamp(x * 3600) AS run_at FROM b, range(lo, hi + 1) r(x))
+SELECT s.S, h.run_at,
+       strftime(timezone('Asia/Seoul', h.run_at) - INTERVAL 5 MINUTE, '%Y%m%d%H%M') AS tm,
+       strftime(timezone('Asia/Seoul', h.run_at) - INTERVAL 64 MINUTE, '%Y%m%d%H%M') AS first_tm
+FROM station_airports s, h
+"""
+
+WEATHER_PULL_GAPS_SQL = f"""
+SELECT p.* FROM ({WEATHER_REQUEST_PLAN_SQL}) p
+WHERE NOT EXISTS (
+  SELECT 1 FROM (SELECT S, run_at, {_LINES_SQL} AS kept FROM weather_pulls) w
+  WHERE w.S = p.S AND w.run_at = p.run_at AND len(w.kept) > 0)
+"""
