@@ -105,13 +105,15 @@ def type_flight_records(rec: DataFrame) -> DataFrame:
         F.lit(None).cast("double").alias("DELAY_TIME"),
         "target_airport",
         F.col("page_day").alias("request_day"),
+        F.col("region").alias("request_region"),
     )
 
 
 def raw_flight_rows(pages: DataFrame) -> DataFrame:
     """Chosen-crawl records touching a hub, once per raw-layer hub, typed.
 
-    Keeps the requested day as ``request_day`` (the partition of the row).
+    Keeps the requested day and feed region as ``request_day`` and
+    ``request_region`` (the partition of the row).
     """
     return type_flight_records(hub_fanout(landing_records(pages), schemas.HUBS_RAW))
 
