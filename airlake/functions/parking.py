@@ -25,7 +25,7 @@ def percent_degree(text: ColumnOrName, compat: bool = False) -> Column:
     else:
         digits = F.regexp_extract(t, r"^([0-9]+)", 1)
         value = F.when(digits != "", digits.try_cast("long"))
-    return F.least(value, F.lit(100).cast("long"))
+    return F.when(value.isNotNull(), F.least(value, F.lit(100).cast("long")))
 
 
 def occupancy_percent(occupied: ColumnOrName, capacity: ColumnOrName) -> Column:

@@ -37,7 +37,8 @@ def grouped_correlation(
     for m in measures:
         x = nan_to_null(F.col(m).cast("double"))
         r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-        aggs.append(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias(m))
+        clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        aggs.append(F.when(r.isNotNull(), clamped).alias(m))
     return df.groupBy(group).agg(*aggs)
 
 
