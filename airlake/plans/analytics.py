@@ -253,16 +253,18 @@ def lookback_pairs(
 
 
 def lookback_interval_join(flights: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
-    j = lookback_pairs(
-        flights.select("UFID", "target_airport", "AIRPORT", "FLIGHT_DATE", "ETD"),
-        stations,
-        weather.select("S", "TM"),
+    """Pairs with departure and observation minute as timestamps.
+
+    Per-row values are computed before the join, on each side, so the pair
+    rows only carry columns.
+    """
+    f = flights.select("UFID", "target_airport", "AIRPORT", "FLIGHT_DATE", "ETD").withColumn(
+        "departure", C.departure_datetime("FLIGHT_DATE", "ETD")
     )
+    w = weather.select("S", "TM").withColumn("weather_minute", C.packed_minute_ntz("TM"))
+    j = lookback_pairs(f, stations, w)
     return j.select(
-        "l.UFID", "l.target_airport", "l.AIRPORT",
-        C.minute_to_ntz("l._dep").alias("departure"),
-        "l.S", "r.TM",
-        C.minute_to_ntz("r._obs").alias("weather_minute"),
+        "l.UFID", "l.target_airport", "l.AIRPORT", "l.departure", "l.S", "r.TM", "r.weather_minute"
     )
 
 
@@ -296,20 +298,23 @@ def lookback_interval_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_weather(flights: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """Flight and observation pairs with delay minutes and band, for statistics.
 
-    Pairs whose airline is null or the text ``nan`` are dropped.
+    Pairs whose airline is null or the text ``nan`` are dropped. The delay and
+    its band depend only on the flight and the minute only on the
+    observation, so both are computed before the join.
     """
     airline = F.col("AIRLINE_KOREAN")
-    f = flights.select("AIRLINE_KOREAN", "AIRPORT", "FLIGHT_DATE", "STD", "ETD").filter(
-        airline.isNotNull() & (airline != "nan")
+    dm = C.delay_minutes("STD", "ETD")
+    f = (
+        flights.select("AIRLINE_KOREAN", "AIRPORT", "FLIGHT_DATE", "STD", "ETD")
+        .filter(airline.isNotNull() & (airline != "nan"))
+        .select("AIRLINE_KOREAN", "AIRPORT", "FLIGHT_DATE", "ETD", dm.alias("DELAY_TIME"))
+        .withColumn("DELAY_CATEGORY", C.delay_category("DELAY_TIME"))
     )
-    j = lookback_pairs(f, stations, weather.select("S", "TM", "WS10", "HM", "PA", "TA"))
-    dm = C.delay_minutes("l.STD", "l.ETD")
+    w = weather.select("S", "TM", "WS10", "HM", "PA", "TA").withColumn("_tm", C.packed_minute_ntz("TM"))
+    j = lookback_pairs(f, stations, w)
     return j.select(
-        C.delay_category(dm).alias("DELAY_CATEGORY"),
-        dm.alias("DELAY_TIME"),
-        "r.WS10", "r.HM", "r.PA", "r.TA",
-        "l.AIRLINE_KOREAN",
-        C.minute_to_ntz("r._obs").alias("TM"),
+        "l.DELAY_CATEGORY", "l.DELAY_TIME", "r.WS10", "r.HM", "r.PA", "r.TA", "l.AIRLINE_KOREAN",
+        F.col("r._tm").alias("TM"),
     )
 
 
@@ -331,11 +336,7 @@ def publish_flight_weather(spark: SparkSession, data_dir: str, run_date: str | N
     """Write the dated flight_weather snapshot, replace the table from it and
     return the table, which both statistics jobs read."""
     wh = warehouse_for(spark, data_dir)
-    out = flight_weather(
-        read_table(spark, data_dir, "flight_records"),
-        read_table(spark, data_dir, "station_airports"),
-        read_table(spark, data_dir, "weather_obs"),
-    )
+    out = flight_weather_rows(spark, data_dir)
     snap = write_snapshot(out, wh.snapshots("flight_weather"), run_date or _today())
     return replace_table(spark, snap, wh.analytics("flight_weather"))
 
@@ -381,14 +382,34 @@ def _publish(spark: SparkSession, df: DataFrame, data_dir: str, table: str, run_
     return replace_table(spark, snap, wh.analytics(table))
 
 
-def airline_weather_corr_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
-    fw = publish_flight_weather(spark, data_dir, run_date)
-    return _publish(spark, airline_weather_corr(fw), data_dir, "airline_weather_corr", run_date)
+def flight_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flight_weather rows as a plan over the raw tables (not written)."""
+    return flight_weather(
+        read_table(spark, data_dir, "flight_records"),
+        read_table(spark, data_dir, "station_airports"),
+        read_table(spark, data_dir, "weather_obs"),
+    )
+
+
+def airline_weather_corr_job(
+    spark: SparkSession, data_dir: str, run_date: str | None = None, pairs: DataFrame | None = None
+) -> DataFrame:
+    """Correlation table: dated snapshot, then table replacement.
+
+    ``pairs`` is the published flight_weather table when the daily refresh
+    runs; alone, the job aggregates straight off the join, so the pair rows
+    are combined map-side and never written.
+    """
+    rows = pairs if pairs is not None else flight_weather_rows(spark, data_dir)
+    return _publish(spark, airline_weather_corr(rows), data_dir, "airline_weather_corr", run_date)
 
 
-def airline_weather_regr_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
-    fw = publish_flight_weather(spark, data_dir, run_date)
-    return _publish(spark, airline_weather_regr(fw), data_dir, "airline_weather_regr", run_date)
+def airline_weather_regr_job(
+    spark: SparkSession, data_dir: str, run_date: str | None = None, pairs: DataFrame | None = None
+) -> DataFrame:
+    """Regression table: dated snapshot, then table replacement (see corr)."""
+    rows = pairs if pairs is not None else flight_weather_rows(spark, data_dir)
+    return _publish(spark, airline_weather_regr(rows), data_dir, "airline_weather_regr", run_date)
 
 
 def airline_weather_regr_text_job(spark: SparkSession, data_dir: str) -> DataFrame:

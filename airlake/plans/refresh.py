@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from airlake.plans import analytics as A
 from airlake.plans.routes import flight_map_job
-from airlake.sinks.files import replace_table, write_snapshot
 from airlake.sources.tables import read_table
-from airlake.warehouse import warehouse_for
 
 
 def latest_flight_date(spark: SparkSession, data_dir: str) -> str:
@@ -25,19 +23,14 @@ def latest_flight_date(spark: SparkSession, data_dir: str) -> str:
 
 def analytics_daily_refresh_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
     run_date = run_date or latest_flight_date(spark, data_dir)
-    wh = warehouse_for(spark, data_dir)
     tables: dict[str, DataFrame] = {}
     tables["flight_data"] = A.flight_delays_job(spark, data_dir)
     tables["up_30m_with_weather"] = A.delayed_30m_weather_job(spark, data_dir)
     tables["flight_map"] = flight_map_job(spark, data_dir, run_date)
     fw = A.publish_flight_weather(spark, data_dir, run_date)
     tables["flight_weather"] = fw
-    for name, build in (
-        ("airline_weather_corr", A.airline_weather_corr),
-        ("airline_weather_regr", A.airline_weather_regr),
-    ):
-        snap = write_snapshot(build(fw), wh.snapshots(name), run_date)
-        tables[name] = replace_table(spark, snap, wh.analytics(name))
+    tables["airline_weather_corr"] = A.airline_weather_corr_job(spark, data_dir, run_date, pairs=fw)
+    tables["airline_weather_regr"] = A.airline_weather_regr_job(spark, data_dir, run_date, pairs=fw)
     out = None
     for name, df in tables.items():
         row = df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
