@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airlake.functions.clocks import text_int
 from airlake.operators.dims import checked_broadcast
+from airlake.sinks.files import writer_tasks
 
 
 def station_lookup(
@@ -40,6 +41,7 @@ def lookback_interval_join(
     right_time: str,
     lookback: int,
     bucket_width: int = 30,
+    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """Pair each left row with every right row of the same keys whose time lies
     in ``[left_time - lookback, left_time]``, both ends included.
@@ -53,14 +55,25 @@ def lookback_interval_join(
     test. A left row has a single bucket, so no pair is produced twice. Rows
     with a null time pair with nothing.
 
+    Each left row pairs with up to ``lookback + 1`` minutes of right rows, so
+    the output is much larger than the left input. When the right side is
+    proven small it is broadcast and the left side is hash-spread over the
+    cluster first: the copies of the small side reach every task and no key
+    can pile up in one task. Otherwise both sides are shuffled on
+    (keys, bucket) and adaptive execution splits skewed buckets.
+
     The result exposes the inputs under the aliases ``l`` and ``r``.
     """
     w = bucket_width
     rt = F.col(right_time)
     lo = F.floor(rt / w).cast("long")
     hi = F.floor((rt + lookback) / w).cast("long")
-    lft = left.withColumn("_bucket", F.floor(F.col(left_time) / w).cast("long")).alias("l")
-    rgt = right.withColumn("_bucket", F.explode(F.sequence(lo, hi))).alias("r")
+    lft = left.withColumn("_bucket", F.floor(F.col(left_time) / w).cast("long"))
+    rgt = right.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
+    small = checked_broadcast(rgt, broadcast_rows)
+    if small is not rgt:
+        lft = lft.repartition(writer_tasks(left.sparkSession), *[F.col(c) for c in lft.columns])
+    lft, rgt = lft.alias("l"), small.alias("r")
     cond: list[Column] = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys]
     cond.append(F.col("l._bucket") == F.col("r._bucket"))
     cond.append(

@@ -24,6 +24,16 @@ CSV_TEXT_OPTIONS = {
 }
 
 
+def writer_tasks(spark: SparkSession) -> int:
+    """Tasks for a write that must keep one file per partition value.
+
+    An explicit count keeps adaptive execution from coalescing the shuffle
+    into a single task, which would then create every file by itself.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def land_csv(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Headed UTF-8 CSV, exactly one file per partition value.
 
@@ -32,7 +42,7 @@ def land_csv(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """
     cols = list(partition_by)
     (
-        df.repartition(*[F.col(c) for c in cols])
+        df.repartition(writer_tasks(df.sparkSession), *[F.col(c) for c in cols])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_TEXT_OPTIONS)
@@ -52,7 +62,7 @@ def write_parquet_partitions(
     """Parquet dataset partitioned by ``partition_by``; reruns replace partitions."""
     cols = list(partition_by)
     if one_file_per_partition:
-        df = df.repartition(*[F.col(c) for c in cols])
+        df = df.repartition(writer_tasks(df.sparkSession), *[F.col(c) for c in cols])
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
