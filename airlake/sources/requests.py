@@ -1,0 +1,96 @@
+"""Resolve request tables to response bodies on the executors.
+
+A request table (one row per URL and parameters, e.g. the page plan or the
+weather request plan) is spread over a fixed number of tasks, which caps the
+load on the remote API; each task opens its own transport and fetches its
+rows. The result has the shape of the landed response tables, so it can be
+written as landing before anything parses it (a retried task repeats its
+requests, and landing first keeps parsing independent of that).
+
+``transport_factory`` is any picklable callable returning a function
+``(url, params) -> (http_status, body)``; tests pass a fake one.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Transport = Callable[[str, dict], tuple[int, str]]
+
+RESPONSE_DDL = "request_id long, http_status long, body string, fetched_at timestamp"
+PAGE_DDL = (
+    "batch_id long, region string, flight_date string, page_no long, per_page long, "
+    "fetched_at timestamp, http_status long, body string"
+)
+
+
+def fetch_responses(
+    requests: DataFrame, transport_factory: Callable[[], Transport], tasks: int
+) -> DataFrame:
+    """One response per request row (``request_id``, ``url``, ``params`` map)."""
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        call = transport_factory()
+        for pdf in batches:
+            out = []
+            for rid, url, params in zip(pdf["request_id"], pdf["url"], pdf["params"]):
+                status, body = call(url, dict(params or {}))
+                out.append((rid, status, body, dt.datetime.now(dt.timezone.utc)))
+            yield pd.DataFrame(out, columns=["request_id", "http_status", "body", "fetched_at"])
+
+    return requests.select("request_id", "url", "params").repartition(tasks).mapInPandas(fetch, RESPONSE_DDL)
+
+
+def _has_records(body: str) -> bool | None:
+    """True if the page holds records, False if its data is empty, None if unusable."""
+    import json
+
+    try:
+        doc = json.loads(body)
+    except (TypeError, ValueError):
+        return None
+    if not isinstance(doc, dict) or not isinstance(doc.get("data"), list):
+        return None
+    return len(doc["data"]) > 0
+
+
+def crawl_paged_json(
+    days: DataFrame,
+    url: str,
+    transport_factory: Callable[[], Transport],
+    tasks: int,
+    per_page: int = 50,
+    max_pages: int = 10_000,
+) -> DataFrame:
+    """Crawl each (batch_id, region, flight_date) row page by page.
+
+    Pages of ``per_page`` records are asked for in order until a page has an
+    empty or absent ``data`` array, or the page is unusable (not HTTP 200 or
+    not a JSON object with ``data``); every page fetched is returned, so a
+    crawl that stops on an error page is visibly incomplete. Days are crawled
+    in parallel, one task per slice of days.
+    """
+
+    def crawl(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        call = transport_factory()
+        for pdf in batches:
+            out = []
+            for batch_id, region, day in zip(pdf["batch_id"], pdf["region"], pdf["flight_date"]):
+                for page in range(1, max_pages + 1):
+                    params = {"region": region, "flight_date": day, "page": str(page), "perPage": str(per_page)}
+                    status, body = call(url, params)
+                    out.append((batch_id, region, day, page, per_page, dt.datetime.now(dt.timezone.utc), status, body))
+                    if status != 200 or not _has_records(body):
+                        break
+            yield pd.DataFrame(
+                out, columns=["batch_id", "region", "flight_date", "page_no", "per_page", "fetched_at",
+                              "http_status", "body"],
+            )
+
+    pages = days.select("batch_id", "region", "flight_date").repartition(tasks).mapInPandas(crawl, PAGE_DDL)
+    return pages.withColumn("request_id", F.xxhash64("batch_id", "page_no"))

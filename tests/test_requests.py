@@ -1,0 +1,55 @@
+"""Request sources against a fake transport serving recorded pages."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from airlake.sources import json_pages as J
+from airlake.sources.requests import crawl_paged_json, fetch_responses
+from airlake.sources.tables import read_table
+
+
+class RecordedPages:
+    """Serves the bodies of one complete crawl per region and day, by page."""
+
+    def __init__(self, pages: dict):
+        self.pages = pages
+
+    def __call__(self):
+        pages = self.pages
+
+        def call(url: str, params: dict) -> tuple[int, str]:
+            key = (params["region"], params["flight_date"], int(params["page"]))
+            if key not in pages:
+                # Made-up error envelope for pages the recording does not hold.
+                return 200, '{"code": -4, "msg": "NO_PAGE"}'
+            return 200, pages[key]
+
+        return call
+
+
+def test_crawl_reproduces_complete_crawls(spark, sf01):
+    recorded = read_table(spark, sf01, "flight_pages")
+    chosen = J.chosen_crawls(J.crawl_status(recorded))
+    bodies = recorded.join(chosen.select("batch_id"), "batch_id", "left_semi")
+    served = {(r.region, r.flight_date, r.page_no): r.body for r in bodies.collect()}
+    days = chosen.select("batch_id", "region", "flight_date")
+    pages = crawl_paged_json(days, "https://example.invalid/flights", RecordedPages(served), tasks=4)
+    status = J.crawl_status(pages.withColumn("fetched_at", F.current_timestamp()))
+    assert {r.status for r in status.collect()} == {"complete"}
+    got = sorted((r.region, r.flight_date, r.page_no) for r in pages.collect())
+    assert got == sorted(served)
+
+
+def test_fetch_responses_keeps_every_request(spark):
+    reqs = spark.createDataFrame(
+        [(i, "https://example.invalid/x", {"page": str(i)}) for i in range(20)],
+        "request_id long, url string, params map<string,string>",
+    )
+
+    def factory():
+        return lambda url, params: (200 if int(params["page"]) % 7 else 503, f"<p>{params['page']}</p>")
+
+    out = fetch_responses(reqs, factory, tasks=3).collect()
+    assert sorted(r.request_id for r in out) == list(range(20))
+    assert sum(r.http_status == 503 for r in out) == 3
