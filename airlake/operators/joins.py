@@ -41,7 +41,7 @@ def lookback_interval_join(
     right_time: str,
     lookback: int,
     bucket_width: int = 30,
-    broadcast_rows: int = 2_000_000,
+    broadcast_rows: int = 500_000,
 ) -> DataFrame:
     """Pair each left row with every right row of the same keys whose time lies
     in ``[left_time - lookback, left_time]``, both ends included.

@@ -19,7 +19,7 @@ from airlake import schemas
 from airlake.functions import parking as P
 from airlake.functions.timezones import to_kst
 from airlake.plans.quarantine import xml_problems
-from airlake.sinks.files import land_csv, read_landed_csv, write_parquet_partitions
+from airlake.sinks.files import land_csv, write_parquet_partitions
 from airlake.sources.parking import LOT_COLUMNS, parking_lots
 from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
@@ -40,7 +40,11 @@ LANDING_SCHEMA = schemas._struct(
 
 
 def parking_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One headed CSV per poll, under airport and Korean poll minute."""
+    """One headed CSV per poll, under airport and Korean poll minute.
+
+    Returns the landed rows as parsed (the landing holds thousands of small
+    files, so reading it back would cost more than parsing again).
+    """
     wh = warehouse_for(spark, data_dir)
     polls = read_table(spark, data_dir, "parking_polls")
     lots = parking_lots(polls).withColumn(
@@ -49,8 +53,7 @@ def parking_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = wh.landing("parking")
     land_csv(lots.select(*LANDING_COLUMNS, "poll_minute"), path, ["airport_code", "poll_minute"])
     xml_problems(polls, "parking_polls").write.mode("overwrite").parquet(wh.quarantine("parking_polls"))
-    back = read_landed_csv(spark, path, LANDING_SCHEMA)
-    return back.select(*LANDING_COLUMNS)
+    return lots.select(*LANDING_COLUMNS)
 
 
 def earliest_snapshots(lots: DataFrame) -> DataFrame:

@@ -14,8 +14,30 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table with its declared schema; no inference."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    """Scan one table with its declared schema; no inference.
+
+    Response tables (one API body per row) are spread for parsing.
+    """
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    return spread(df, "request_id") if name in RESPONSE_TABLES else df
+
+
+# Landed API responses: one body per row, parsed on the executors.
+RESPONSE_TABLES = ("flight_pages", "xml_pages", "weather_pulls", "parking_polls")
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread rows over the cluster when the scan gives fewer partitions
+    than there are cores (a small file of large bodies is one row group).
+
+    Parsing a body costs far more than moving it, so a small input is worth
+    one shuffle; a large input already has a partition per file split and is
+    left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
