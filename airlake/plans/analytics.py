@@ -8,7 +8,8 @@
 * ``lookback_interval_join`` / ``flight_weather``: flights with every
   observation of the 30 minutes before departure.
 * ``airline_weather_corr`` / ``airline_weather_regr``: per-airline statistics
-  of delay against weather, computed from the published ``flight_weather``.
+  of delay against weather, over the published ``flight_weather`` in the
+  daily refresh, or aggregated straight off the join when run alone.
 * ``weather_daily_compaction``: the minute table rewritten one file per day.
 
 Each ``*_job(spark, data_dir)`` reads the tables, runs the steps a scheduled
@@ -190,8 +191,13 @@ def scheduled_minute_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_report_order() -> list:
-    """Report order: airport, delay descending, scheduled minute."""
-    return [F.col("DEPARTURE_AP").asc(), F.col("DELAY_TIME").desc(), F.col("STD").asc()]
+    """Report order: airport, delay descending, scheduled minute; the weather
+    values only break ties, so the order is the same on every run."""
+    ties = [F.col(c).asc_nulls_first() for c in ("WS10", "HM", "PA", "TA", "RN")]
+    return [
+        F.col("DEPARTURE_AP").asc_nulls_first(), F.col("DELAY_TIME").desc_nulls_last(),
+        F.col("STD").asc_nulls_first(), *ties,
+    ]
 
 
 def delayed_30m_weather(
@@ -218,7 +224,8 @@ SELECT DISTINCT {_TM_MINUTE.format(t='w.TM')} AS STD, f.BOARDING_KOR AS DEPARTUR
        w.TA / 10 AS TA, w.RN / 10 AS RN
 {_MINUTE_JOIN_SQL}
 WHERE f.ETD - f.STD >= 30
-ORDER BY DEPARTURE_AP, DELAY_TIME DESC, STD
+ORDER BY DEPARTURE_AP ASC NULLS FIRST, DELAY_TIME DESC NULLS LAST, STD ASC NULLS FIRST,
+         WS10 ASC NULLS FIRST, HM ASC NULLS FIRST, PA ASC NULLS FIRST, TA ASC NULLS FIRST, RN ASC NULLS FIRST
 """
 
 

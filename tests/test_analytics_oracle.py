@@ -33,7 +33,7 @@ def test_scheduled_minute_join(spark, sf01, con):
 
 def test_delayed_30m_weather_ordered(spark, sf01, con):
     n = assert_same_rows(
-        A.delayed_30m_weather_job(spark, sf01), con, A.DELAYED_30M_WEATHER_SQL, ordered=False
+        A.delayed_30m_weather_job(spark, sf01), con, A.DELAYED_30M_WEATHER_SQL, ordered=True
     )
     assert n > 0
 
