@@ -16,17 +16,26 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table with its declared schema; no inference.
 
-    Response tables (one API body per row) are spread for parsing.
+    Response tables are spread when their scan is under-parallelised.
     """
     df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
-    return spread(df, "request_id") if name in RESPONSE_TABLES else df
+    keys = SPREAD_KEYS.get(name)
+    return spread(df, *keys) if keys else df
 
 
-# Landed API responses: one body per row, parsed on the executors.
-RESPONSE_TABLES = ("flight_pages", "xml_pages", "weather_pulls", "parking_polls")
+# Landed API responses (one body per row, parsed on the executors) and the
+# column they are spread on when a scan comes out under-parallelised. Fact
+# tables are not spread: their jobs are narrow or join a broadcast side, and
+# measured slower with the extra shuffle.
+SPREAD_KEYS = {
+    "flight_pages": ("request_id",),
+    "xml_pages": ("request_id",),
+    "weather_pulls": ("request_id",),
+    "parking_polls": ("request_id",),
+}
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-spread rows over the cluster when the scan gives fewer partitions
     than there are cores (a small file of large bodies is one row group).
 
@@ -37,7 +46,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key)
+    return df.repartition(cores, *keys)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
