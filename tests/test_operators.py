@@ -194,3 +194,29 @@ def test_ols_pvalues_consistent_with_jvm_beta(spark):
         pytest.skip("Commons Math not reachable through java_method")
     assert regularized_beta(x, a, b) == pytest.approx(float(jvm), abs=1e-12)
     assert math.isfinite(regularized_beta(x, a, b))
+
+
+def test_regression_on_real_pairs_matches_numpy(spark, sf001):
+    """Per airline, the distributed fit equals a direct least-squares fit."""
+    pairs = A.flight_weather_rows(spark, sf001)
+    rows = pairs.select("AIRLINE_KOREAN", "DELAY_TIME", "TA", "HM", "PA", "WS10").dropna().collect()
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r.AIRLINE_KOREAN, []).append([float(r.DELAY_TIME), r.TA, r.HM, r.PA, r.WS10])
+    out = {(r.AIRLINE_KOREAN, r.x): r for r in A.airline_weather_regr(pairs).collect()}
+    checked = 0
+    for airline, vals in groups.items():
+        m = np.array(vals)
+        y, X_ = m[:, 0], np.column_stack([np.ones(len(m)), m[:, 1:]])
+        if len(m) <= 5 or np.linalg.matrix_rank(X_) < 5:
+            continue
+        b, *_ = np.linalg.lstsq(X_, y, rcond=None)
+        resid = y - X_ @ b
+        se = np.sqrt(np.diag(resid @ resid / (len(m) - 5) * np.linalg.inv(X_.T @ X_)))
+        for i, name in enumerate(["const", "TA", "HM", "PA", "WS10"]):
+            row = out[(airline, name)]
+            assert row.coef == pytest.approx(b[i], rel=1e-6, abs=1e-6)
+            assert row.std_err == pytest.approx(se[i], rel=1e-6)
+        assert out[(airline, "const")].No_Observations == len(m)
+        checked += 1
+    assert checked > 0
