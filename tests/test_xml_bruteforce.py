@@ -173,3 +173,44 @@ def test_bad_response_quarantine(spark, sf01):
     got = [tuple(r) for r in quarantine.bad_response_quarantine_job(spark, sf01).collect()]
     assert len(got) == len(set(got))
     assert set(got) == want and want
+
+
+def test_page_plan_on_data(spark, sf01, xml_rows):
+    latest = {}
+    for r in xml_rows:
+        if r.page_no != 1 or r.http_status != 200:
+            continue
+        root = _parse(r.body)
+        body = root.find("body") if root is not None else None
+        if body is None:
+            continue
+        total, size = _int(body.findtext("totalCount")), _int(body.findtext("numOfRows"))
+        if total is None or size is None or size <= 0:
+            continue
+        key = (r.feed, r.region, r.sch_date)
+        if key not in latest or (r.fetched_at, r.request_id) > latest[key][0]:
+            latest[key] = ((r.fetched_at, r.request_id), total, size)
+    want = sorted(
+        (*key, p) for key, (_, total, size) in latest.items() for p in range(2, -(-total // size) + 1)
+    )
+    got = sorted(tuple(r) for r in schedules.page_plan_job(spark, sf01).collect())
+    assert got == want and want
+
+
+def test_parking_time_keys_on_data(spark, sf01):
+    import datetime as dt
+
+    got = parking_ingest.parking_time_keys_job(spark, sf01).collect()
+    assert got
+    for r in got:
+        text = str(r.datetm) if r.datetm is not None else ""
+        try:
+            w = dt.datetime.strptime(text, "%Y%m%d%H%M%S") if len(text) == 14 else None
+        except ValueError:
+            w = None
+        if w is None:
+            assert (r.kst_date, r.kst_hour, r.kst_minute, r.slot_start, r.slot_end) == (None,) * 5
+            continue
+        start = w.replace(minute=w.minute - w.minute % 5, second=0)
+        assert (r.kst_date, r.kst_hour, r.kst_minute) == (w.strftime("%Y/%m/%d"), w.strftime("%H"), w.strftime("%M"))
+        assert (r.slot_start, r.slot_end) == (start, start + dt.timedelta(minutes=5))
