@@ -140,7 +140,7 @@ def raw_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(STAGE_SCHEMA).parquet(raw).select(*RAW_FLIGHT_COLUMNS)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------ the same results stated in SQL
 
 _GOOD_PAGE_SQL = (
     "coalesce(http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' "

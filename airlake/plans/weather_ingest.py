@@ -169,7 +169,7 @@ def weather_pull_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------ the same results stated in SQL
 
 _STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
 _LINES_SQL = (

@@ -27,8 +27,8 @@ from airlake.plans.weather_ingest import weather_request_plan
 def test_lookback_window_ends_included_and_midnight(spark):
     stations = spark.createDataFrame([(110, "김포공항", "GMP")], "S long, AIRPORT_NAME string, AIRPORT_CODE string")
     flights = spark.createDataFrame(
-        [("F1", "h", "GMP", dt.date(2024, 6, 1), 1000), ("F2", "h", "GMP", dt.date(2024, 6, 2), 10),
-         ("F3", "h", "XXX", dt.date(2024, 6, 1), 1000), ("F4", "h", "GMP", dt.date(2024, 6, 1), 2400)],
+        [("UF1", "h", "GMP", dt.date(2024, 6, 1), 1000), ("UF2", "h", "GMP", dt.date(2024, 6, 2), 10),
+         ("UF3", "h", "XXX", dt.date(2024, 6, 1), 1000), ("UF4", "h", "GMP", dt.date(2024, 6, 1), 2400)],
         "UFID string, target_airport string, AIRPORT string, FLIGHT_DATE date, ETD long",
     )
     weather = spark.createDataFrame(
@@ -38,7 +38,7 @@ def test_lookback_window_ends_included_and_midnight(spark):
     )
     got = A.lookback_interval_join(flights, stations, weather).select("UFID", "TM").collect()
     assert sorted(map(tuple, got)) == [
-        ("F1", "202406010930"), ("F1", "202406010930"), ("F1", "202406011000"), ("F2", "202406012345"),
+        ("UF1", "202406010930"), ("UF1", "202406010930"), ("UF1", "202406011000"), ("UF2", "202406012345"),
     ]
 
 
