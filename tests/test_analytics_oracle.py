@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+
 from airlake.plans import analytics as A
 from tests.oracle import assert_same_rows, duck
 
@@ -53,3 +54,11 @@ def test_airline_weather_corr(spark, sf01, con):
 
 def test_weather_daily_compaction(spark, sf01, con):
     assert_same_rows(A.weather_daily_compaction_job(spark, sf01), con, A.WEATHER_DAILY_COMPACTION_SQL)
+
+
+def test_flight_map_second_run_changes_nothing(spark, sf001):
+    from airlake.plans import routes as R
+
+    first = sorted(tuple(r) for r in R.flight_map_job(spark, sf001, run_date="2024-06-29").collect())
+    second = sorted(tuple(r) for r in R.flight_map_job(spark, sf001, run_date="2024-06-30").collect())
+    assert first == second and first
