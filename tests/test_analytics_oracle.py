@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 
-
 from airlake.plans import analytics as A
 from tests.oracle import assert_same_rows, duck
 
