@@ -65,3 +65,18 @@ def test_backfill_batches_replay(spark, sf001):
     run(second, 1)
     got = read_backfill_output(spark, f"{base}/out")
     assert _rows(got) == _rows(flight_ingest.raw_flights_job(spark, sf001))
+
+
+def test_weather_lateness_bound_drops_only_late_pulls(spark, sf01):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pulls = read_table(spark, sf01, "weather_pulls")
+    first, second = _halves(pulls, F.col("fetched_at"))
+    run = weather_batch(f"{base}/weather", max_lateness_minutes=120)
+    run(first, 0)
+    run(second, 1)
+    got = read_weather_table(spark, f"{base}/weather")
+    on_time = pulls.filter(F.col("fetched_at") <= F.timestamp_add("MINUTE", F.lit(120), F.col("run_at")))
+    lines = framed_text_records(on_time, keep=("request_id", "run_at", "fetched_at"))
+    want = earliest_minutes(type_weather_lines(lines)).select(*got.columns)
+    assert _rows(got) == _rows(want)
+    assert on_time.count() < pulls.count()
