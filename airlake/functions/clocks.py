@@ -167,6 +167,12 @@ def packed_date(text: ColumnOrName) -> Column:
     return F.when(t.rlike("^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
 
 
+def date_text(text: ColumnOrName) -> Column:
+    """Text that is exactly ``yyyyMMdd`` as a DATE, or null if it is not a real date."""
+    t = _c(text)
+    return F.when(t.rlike("^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+
+
 def text_int(text: ColumnOrName, pos: int, length: int) -> Column:
     """The integer spelled by characters pos..pos+length-1, or null."""
     return F.substring(_c(text), pos, length).try_cast("long")

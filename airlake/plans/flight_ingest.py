@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake import schemas
-from airlake.functions.clocks import coerce_clock, packed_date
+from airlake.functions.clocks import coerce_clock, date_text
 from airlake.operators.filters import endpoint_filter, hub_fanout
 from airlake.sinks.files import land_csv, read_landed_csv, write_parquet_partitions
 from airlake.sources import json_pages as J
@@ -95,7 +95,7 @@ def type_flight_records(rec: DataFrame) -> DataFrame:
         txt("AIRPORT").alias("AIRPORT"),
         txt("ARRIVED_KOR").alias("ARRIVED_KOR"),
         txt("BOARDING_KOR").alias("BOARDING_KOR"),
-        packed_date(F.col("FLIGHT_DATE")).alias("FLIGHT_DATE"),
+        date_text("FLIGHT_DATE").alias("FLIGHT_DATE"),
         txt("IO").alias("IO"),
         txt("LINE").alias("LINE"),
         txt("RMK_KOR").alias("RMK_KOR"),
@@ -202,8 +202,8 @@ FLIGHT_LANDING_SQL = (
 RAW_FLIGHTS_SQL = f"""
 SELECT nullif(AIRLINE_KOREAN, '') AS AIRLINE_KOREAN, nullif(AIRPORT, '') AS AIRPORT,
        nullif(ARRIVED_KOR, '') AS ARRIVED_KOR, nullif(BOARDING_KOR, '') AS BOARDING_KOR,
-       CASE WHEN regexp_full_match(substr(FLIGHT_DATE, 1, 8), '[0-9]{{8}}')
-            THEN CAST(try_strptime(substr(FLIGHT_DATE, 1, 8), '%Y%m%d') AS DATE) END AS FLIGHT_DATE,
+       CASE WHEN regexp_full_match(FLIGHT_DATE, '[0-9]{{8}}')
+            THEN CAST(try_strptime(FLIGHT_DATE, '%Y%m%d') AS DATE) END AS FLIGHT_DATE,
        nullif(IO, '') AS IO, nullif(LINE, '') AS LINE, nullif(RMK_KOR, '') AS RMK_KOR,
        coalesce(CAST(trunc(TRY_CAST(STD AS DOUBLE)) AS BIGINT), 0) AS STD,
        coalesce(CAST(trunc(TRY_CAST(ETD AS DOUBLE)) AS BIGINT), 0) AS ETD,

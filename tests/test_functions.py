@@ -109,3 +109,9 @@ def test_korean_wall_clock_ignores_session_zone(spark, session_zone):
         assert df.select(to_kst("t")).first()[0] == dt.datetime(2024, 6, 1, 1, 4)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_flight_date_text_is_strict(spark):
+    df = spark.createDataFrame([("20240601",), ("20240601X",), ("20240631",), ("",), (None,)], "t string")
+    got = [r[0] for r in df.select(C.date_text("t")).collect()]
+    assert got == [dt.date(2024, 6, 1), None, None, None, None]
