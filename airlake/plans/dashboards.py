@@ -5,9 +5,13 @@
   the share of snapshots labelled full.
 * ``airline_delay_bands``: per airline and delay band, flight rows and their
   share of the airline's rows.
+* ``route_delays``: per boarding city, arrival city and day, flight rows, how
+  many have both clocks valid, their mean delay minutes and an approximate
+  median (a bounded-memory sketch, so a busy route never gathers its rows in
+  one task).
 
-Both are single aggregations with map-side combine; the second uses a window
-over the (small) aggregated result only.
+Each is a single aggregation with map-side combine; the delay bands add a
+window over their (small) aggregated result only.
 """
 
 from __future__ import annotations
@@ -77,3 +81,38 @@ FROM b
 
 def airline_delay_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return airline_delay_bands(read_table(spark, data_dir, "flight_records"))
+
+
+# Relative rank error of the approximate median is 1 / MEDIAN_ACCURACY.
+MEDIAN_ACCURACY = 10_000
+
+
+def route_delays(flights: DataFrame) -> DataFrame:
+    dm = C.delay_minutes("STD", "ETD")
+    return (
+        flights.select("BOARDING_KOR", "ARRIVED_KOR", "FLIGHT_DATE", dm.alias("_dm"))
+        .groupBy("BOARDING_KOR", "ARRIVED_KOR", "FLIGHT_DATE")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("_dm").alias("timed_rows"),
+            F.avg("_dm").alias("mean_delay_minutes"),
+            F.percentile_approx("_dm", 0.5, MEDIAN_ACCURACY).alias("median_delay_minutes"),
+        )
+    )
+
+
+ROUTE_DELAY_COUNTS_SQL = """
+SELECT BOARDING_KOR, ARRIVED_KOR, FLIGHT_DATE, count(*) AS rows, count(dm) AS timed_rows,
+       avg(dm) AS mean_delay_minutes
+FROM (
+  SELECT BOARDING_KOR, ARRIVED_KOR, FLIGHT_DATE,
+         CASE WHEN STD BETWEEN 0 AND 2359 AND STD % 100 <= 59 AND ETD BETWEEN 0 AND 2359 AND ETD % 100 <= 59
+              THEN ((ETD - ETD % 100) // 100 * 60 + ETD % 100) - ((STD - STD % 100) // 100 * 60 + STD % 100)
+         END AS dm
+  FROM flight_records)
+GROUP BY ALL
+"""
+
+
+def route_delays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_delays(read_table(spark, data_dir, "flight_records"))

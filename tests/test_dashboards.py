@@ -52,3 +52,23 @@ def test_parking_occupancy_brute_force(spark, odd):
             assert math.isclose(row.peak_occupancy_pct, max(pcts), rel_tol=1e-12)
         if fulls:
             assert math.isclose(row.full_share, sum(fulls) / len(fulls), rel_tol=1e-12)
+
+
+def test_route_delays(spark, sf01):
+    out = D.route_delays_job(spark, sf01)
+    assert_same_rows(out.drop("median_delay_minutes"), duck(sf01), D.ROUTE_DELAY_COUNTS_SQL)
+    con = duck(sf01)
+    exact = {
+        tuple(r[:3]): (r[3], r[4])
+        for r in con.execute(
+            "SELECT BOARDING_KOR, ARRIVED_KOR, FLIGHT_DATE, quantile_disc(dm, 0.5), count(dm) FROM ("
+            + D.ROUTE_DELAY_COUNTS_SQL.split("FROM (", 1)[1].rsplit(")", 1)[0]
+            + ") GROUP BY ALL"
+        ).fetchall()
+    }
+    for r in out.collect():
+        med, n = exact[(r.BOARDING_KOR, r.ARRIVED_KOR, r.FLIGHT_DATE)]
+        if n == 0:
+            assert r.median_delay_minutes is None
+        elif n <= 50:
+            assert r.median_delay_minutes == med
