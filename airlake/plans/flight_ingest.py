@@ -27,7 +27,7 @@ from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
 
 FIELDS = list(schemas.FLIGHT_FIELDS)
-LANDING_SCHEMA = schemas._struct(*[(f, schemas.S) for f in FIELDS])
+LANDING_SCHEMA = schemas.struct_type(*[(f, schemas.S) for f in FIELDS])
 
 
 def json_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def raw_flight_rows(pages: DataFrame) -> DataFrame:
 
 
 RAW_FLIGHT_COLUMNS = schemas.RAW_FLIGHTS.fieldNames()
-STAGE_SCHEMA = schemas._struct(*[(f.name, f.dataType) for f in schemas.RAW_FLIGHTS.fields], ("request_day", schemas.S))
+STAGE_SCHEMA = schemas.struct_type(*[(f.name, f.dataType) for f in schemas.RAW_FLIGHTS.fields], ("request_day", schemas.S))
 
 
 def raw_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def parking_landing(polls: DataFrame) -> DataFrame:
     return parking_lots(polls).select(*LANDING_COLUMNS)
 
 
-LANDING_SCHEMA = schemas._struct(
+LANDING_SCHEMA = schemas.struct_type(
     ("request_id", schemas.L), ("airport_code", schemas.S),
     *[(f.name, f.dataType) for f in schemas.PARKING_LOT.fields],
 )
@@ -76,7 +76,7 @@ def _event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("dt", F.date_format(P.snapshot_wall_clock("datetm"), "yyyy-MM-dd"))
 
 
-STAGE_SCHEMA = schemas._struct(
+STAGE_SCHEMA = schemas.struct_type(
     *[(f.name, f.dataType) for f in schemas.PARKING_LOT.fields], ("airport_code", schemas.S), ("dt", schemas.S)
 )
 

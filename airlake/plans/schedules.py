@@ -68,7 +68,7 @@ def _schedule_job(spark: SparkSession, data_dir: str, feed: str, build, fields:
     xml_problems(feed_pages, "xml_pages").write.mode("overwrite").parquet(wh.quarantine(f"{feed}_pages"))
     path = wh.landing(f"{feed}_schedule")
     land_csv(build(pages), path, ["sch_date"])
-    schema = schemas._struct(*[(f, schemas.S) for f in fields], ("sch_date", schemas.S))
+    schema = schemas.struct_type(*[(f, schemas.S) for f in fields], ("sch_date", schemas.S))
     return read_landed_csv(spark, path, schema).select("sch_date", *fields)
 
 

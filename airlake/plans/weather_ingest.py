@@ -64,7 +64,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-LANDING_SCHEMA = schemas._struct(
+LANDING_SCHEMA = schemas.struct_type(
     ("run_at", schemas.TS), ("line_no", schemas.L), *[(c, schemas.S) for c in TEXT_FIELDS]
 )
 
@@ -108,7 +108,7 @@ def raw_weather(pulls: DataFrame) -> DataFrame:
     return type_weather_lines(lines).select(*schemas.RAW_WEATHER.fieldNames())
 
 
-RAW_WEATHER_STAGE = schemas._struct(*[(f.name, f.dataType) for f in schemas.RAW_WEATHER.fields], ("dt", schemas.S))
+RAW_WEATHER_STAGE = schemas.struct_type(*[(f.name, f.dataType) for f in schemas.RAW_WEATHER.fields], ("dt", schemas.S))
 
 
 def raw_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:

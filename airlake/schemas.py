@@ -19,7 +19,8 @@ S, L, D, DT, TS, TSN = (
 )
 
 
-def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+def struct_type(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A schema of nullable fields from (name, type) pairs."""
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
@@ -49,37 +50,37 @@ WEATHER_MEASURES = (
     "WS02_MIN", "WS10", "WS10_MAX", "WS10_MIN",
 )
 
-FLIGHT_RECORDS = _struct(
+FLIGHT_RECORDS = struct_type(
     ("AIRLINE_KOREAN", S), ("AIRPORT", S), ("ARRIVED_KOR", S), ("BOARDING_KOR", S),
     ("FLIGHT_DATE", DT), ("IO", S), ("LINE", S), ("RMK_KOR", S), ("STD", L),
     ("ETD", L), ("UFID", S), ("DELAY_TIME", D), ("target_airport", S),
 )
 
-WEATHER_OBS = _struct(("S", L), ("TM", S), *[(m, D) for m in WEATHER_MEASURES])
+WEATHER_OBS = struct_type(("S", L), ("TM", S), *[(m, D) for m in WEATHER_MEASURES])
 
-STATION_AIRPORTS = _struct(("S", L), ("AIRPORT_NAME", S), ("AIRPORT_CODE", S))
+STATION_AIRPORTS = struct_type(("S", L), ("AIRPORT_NAME", S), ("AIRPORT_CODE", S))
 
-CITY_CODES = _struct(("cityCode", S), ("cityEng", S), ("cityKor", S))
+CITY_CODES = struct_type(("cityCode", S), ("cityEng", S), ("cityKor", S))
 
-AIRPORT_COORDS = _struct(("iata_code", S), ("latitude_deg", D), ("longitude_deg", D))
+AIRPORT_COORDS = struct_type(("iata_code", S), ("latitude_deg", D), ("longitude_deg", D))
 
-FLIGHT_PAGES = _struct(
+FLIGHT_PAGES = struct_type(
     ("request_id", L), ("batch_id", L), ("region", S), ("flight_date", S),
     ("page_no", L), ("per_page", L), ("fetched_at", TS), ("http_status", L),
     ("body", S),
 )
 
-XML_PAGES = _struct(
+XML_PAGES = struct_type(
     ("request_id", L), ("feed", S), ("region", S), ("sch_date", S), ("page_no", L),
     ("fetched_at", TS), ("http_status", L), ("body", S),
 )
 
-WEATHER_PULLS = _struct(
+WEATHER_PULLS = struct_type(
     ("request_id", L), ("S", L), ("run_at", TS), ("fetched_at", TS), ("tm", S),
     ("body", S),
 )
 
-PARKING_POLLS = _struct(
+PARKING_POLLS = struct_type(
     ("request_id", L), ("airport_code", S), ("region", S), ("polled_at", TS),
     ("http_status", L), ("body", S),
 )
@@ -97,14 +98,14 @@ TABLES: dict[str, T.StructType] = {
 }
 
 # Route map rows, one per (UFID, target_airport).
-FLIGHT_MAP = _struct(
+FLIGHT_MAP = struct_type(
     ("UFID", S), ("ARRIVED_KOR", S), ("BOARDING_KOR", S), ("origin_lat", D),
     ("origin_lon", D), ("destination_lat", D), ("destination_lon", D),
     ("ETD", TS), ("FLIGHT_DATE", DT), ("target_airport", S),
 )
 
 # Seven lot fields of the raw parking tables.
-PARKING_LOT = _struct(
+PARKING_LOT = struct_type(
     ("airportKor", S), ("parkingAirportCodeName", S), ("parkingCongestion", S),
     ("parkingCongestionDegree", L), ("parkingOccupiedSpace", L),
     ("parkingTotalSpace", L), ("datetm", L),
@@ -112,7 +113,7 @@ PARKING_LOT = _struct(
 
 RAW_WEATHER = WEATHER_OBS
 
-RAW_FLIGHTS = _struct(
+RAW_FLIGHTS = struct_type(
     ("AIRLINE_KOREAN", S), ("AIRPORT", S), ("ARRIVED_KOR", S), ("BOARDING_KOR", S),
     ("FLIGHT_DATE", DT), ("IO", S), ("LINE", S), ("RMK_KOR", S), ("STD", L),
     ("ETD", L), ("UFID", S), ("DELAY_TIME", D), ("target_airport", S),

@@ -34,8 +34,8 @@ from airlake.streaming.common import (
 )
 
 DAY_KEYS = ["region", "flight_date"]
-PAGE_STORE_SCHEMA = schemas._struct(*[(f.name, f.dataType) for f in schemas.FLIGHT_PAGES.fields], (EPOCH, schemas.L))
-PROGRESS_SCHEMA = schemas._struct(("region", schemas.S), ("flight_date", schemas.S), (EPOCH, schemas.L))
+PAGE_STORE_SCHEMA = schemas.struct_type(*[(f.name, f.dataType) for f in schemas.FLIGHT_PAGES.fields], (EPOCH, schemas.L))
+PROGRESS_SCHEMA = schemas.struct_type(("region", schemas.S), ("flight_date", schemas.S), (EPOCH, schemas.L))
 
 
 def backfill_batch(page_store: str, output: str, progress: str):
@@ -81,7 +81,7 @@ def start_backfill(
     )
 
 
-OUTPUT_SCHEMA = schemas._struct(
+OUTPUT_SCHEMA = schemas.struct_type(
     *[(f.name, f.dataType) for f in STAGE_SCHEMA.fields], ("request_region", schemas.S)
 )
 

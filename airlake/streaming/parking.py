@@ -29,7 +29,7 @@ from airlake.streaming.common import (
     written_before,
 )
 
-TABLE_SCHEMA = schemas._struct(
+TABLE_SCHEMA = schemas.struct_type(
     *[(f.name, f.dataType) for f in schemas.PARKING_LOT.fields], ("dt", schemas.S), (EPOCH, schemas.L)
 )
 

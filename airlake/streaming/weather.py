@@ -33,7 +33,7 @@ from airlake.streaming.common import (
 
 KEYS = ["S", "TM"]
 COLUMNS = schemas.RAW_WEATHER.fieldNames()
-TABLE_SCHEMA = schemas._struct(
+TABLE_SCHEMA = schemas.struct_type(
     *[(f.name, f.dataType) for f in schemas.RAW_WEATHER.fields], ("kst_hour", schemas.S), (EPOCH, schemas.L)
 )
 
