@@ -61,3 +61,25 @@ def test_flight_map_second_run_changes_nothing(spark, sf001):
     first = sorted(tuple(r) for r in R.flight_map_job(spark, sf001, run_date="2024-06-29").collect())
     second = sorted(tuple(r) for r in R.flight_map_job(spark, sf001, run_date="2024-06-30").collect())
     assert first == second and first
+
+
+def test_daily_refresh_publishes_the_same_tables(spark, sf001):
+    from airlake.plans import routes as R
+    from airlake.plans.refresh import analytics_daily_refresh_job
+    from airlake.warehouse import warehouse_for
+
+    def rows(df):
+        def norm(v):
+            return float(f"{v:.10g}") if isinstance(v, float) else v
+
+        return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
+
+    summary = {r.table: r.rows for r in analytics_daily_refresh_job(spark, sf001, "2024-06-30").collect()}
+    wh = warehouse_for(spark, sf001)
+    published = {name: rows(spark.read.parquet(wh.analytics(name))) for name in summary}
+    assert {k: len(v) for k, v in published.items()} == summary
+    assert published["flight_weather"] == rows(A.flight_weather_rows(spark, sf001))
+    # Sums over the published table and over the join add in different orders.
+    assert published["airline_weather_corr"] == rows(A.airline_weather_corr(A.flight_weather_rows(spark, sf001)))
+    assert published["flight_data"] == rows(A.flight_delays(A.read_table(spark, sf001, "flight_records")))
+    assert published["flight_map"] == rows(R.flight_map_job(spark, sf001, "2024-06-30"))
