@@ -25,7 +25,7 @@ def _tagged(df: DataFrame, source: str, reason) -> DataFrame:
 
 
 def json_problems(pages: DataFrame, source: str = "flight_pages") -> DataFrame:
-    p = J.parse_pages(pages)
+    p = J.parse_pages(pages, J.STATUS_DDL)
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http"))
         .when(J.is_malformed(), F.lit("malformed"))

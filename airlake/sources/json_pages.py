@@ -18,12 +18,16 @@ from airlake.operators.merge import first_per_key
 CORRUPT = "_corrupt_record"
 RECORD_DDL = ", ".join(f"{f}: STRING" for f in FLIGHT_FIELDS)
 PAGE_DDL = f"data ARRAY<STRUCT<{RECORD_DDL}>>, {CORRUPT} STRING"
+# Enough to tell whether a page is usable and how many records it holds: an
+# element must still be a JSON object, so validity is the same as with the
+# full record schema, but the record fields are not materialised.
+STATUS_DDL = f"data ARRAY<STRUCT<UFID: STRING>>, {CORRUPT} STRING"
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, ddl: str = PAGE_DDL) -> DataFrame:
     """Add ``_page``: the parsed body (null fields when it does not parse)."""
-    return pages.withColumn("_page", F.from_json("body", PAGE_DDL, JSON_OPTIONS))
+    return pages.withColumn("_page", F.from_json("body", ddl, JSON_OPTIONS))
 
 
 def is_malformed() -> Column:
@@ -81,7 +85,7 @@ def crawl_status(pages: DataFrame) -> DataFrame:
     occur once, pages before n hold records and page n holds none; else
     ``incomplete``. A single aggregation with partial (map-side) combine.
     """
-    p = parse_pages(pages).select(
+    p = parse_pages(pages, STATUS_DDL).select(
         "batch_id", "region", "flight_date", "page_no", "fetched_at",
         is_good_page().alias("_good"),
         F.when(is_good_page(), F.size("_page.data")).alias("_n"),
