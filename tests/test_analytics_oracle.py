@@ -83,3 +83,21 @@ def test_daily_refresh_publishes_the_same_tables(spark, sf001):
     assert published["airline_weather_corr"] == rows(A.airline_weather_corr(A.flight_weather_rows(spark, sf001)))
     assert published["flight_data"] == rows(A.flight_delays(A.read_table(spark, sf001, "flight_records")))
     assert published["flight_map"] == rows(R.flight_map_job(spark, sf001, "2024-06-30"))
+
+
+ODD_CASES = [
+    ("flight_delays", A.flight_delays_job, A.FLIGHT_DELAYS_SQL),
+    ("flight_clock_fields", A.flight_clock_fields_job, A.FLIGHT_CLOCK_FIELDS_SQL),
+    ("hub_weather_minutes", A.hub_weather_minutes_job, A.HUB_WEATHER_MINUTES_SQL),
+    ("scheduled_minute_join", A.scheduled_minute_join_job, A.SCHEDULED_MINUTE_JOIN_SQL),
+    ("delayed_30m_weather", A.delayed_30m_weather_job, A.DELAYED_30M_WEATHER_SQL),
+    ("lookback_interval_join", A.lookback_interval_join_job, A.LOOKBACK_INTERVAL_JOIN_SQL),
+    ("flight_weather", A.flight_weather_job, A.FLIGHT_WEATHER_SQL),
+    ("airline_weather_corr", A.airline_weather_corr_job, A.AIRLINE_WEATHER_CORR_SQL),
+    ("weather_daily_compaction", A.weather_daily_compaction_job, A.WEATHER_DAILY_COMPACTION_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_odd_tables_match_duckdb(spark, odd, name, job, sql):
+    assert_same_rows(job(spark, odd), duck(odd), sql)
