@@ -16,7 +16,8 @@ def percent_degree(text: ColumnOrName, compat: bool = False) -> Column:
 
     All leading digits are read (``100%`` gives 100, ``87.5%`` gives 87); no
     leading digit gives null. ``compat=True`` reads only the first two
-    characters, the older behaviour (``100%`` gives 10, ``5%`` gives null).
+    characters, for degrees kept in that form (``100%`` gives 10, ``5%``
+    gives null).
     """
     t = _c(text)
     if compat:
