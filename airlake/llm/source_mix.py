@@ -15,6 +15,7 @@ import random
 import zlib
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -76,31 +77,54 @@ def fly(chances: list[float], sizes: list[int], rng: random.Random) -> list[floa
     return chances
 
 
-def land(chances: list[float], sizes: list[int]) -> list[float]:
-    """Settle the last two probabilities or fewer so that the expected words are met best."""
-    open_at = [i for i, c in enumerate(chances) if 0 < c < 1]
-    wanted = sum(chances[i] * sizes[i] for i in open_at)
-    picks = [[k >> i & 1 for i in range(len(open_at))] for k in range(1 << len(open_at))]
-    best = min(picks, key=lambda pick: (abs(sum(p * sizes[i] for p, i in zip(pick, open_at, strict=True)) - wanted), pick))
-    out = list(chances)
-    for i, pick in zip(open_at, best, strict=True):
-        out[i] = pick
-    return out
+def land(chances: list[float], sizes: list[int], wanted: float) -> list[float]:
+    """Settle the last two probabilities or fewer so that the words taken come nearest to ``wanted``.
+
+    Then one document taken may change places with one left out, if that comes
+    nearer still.
+    """
+    out, last = np.array(chances, float), [i for i, c in enumerate(chances) if 0 < c < 1]
+    sizes = np.array(sizes, float)
+    out[last] = 0
+    short = wanted - out @ sizes
+    picks = [[k >> i & 1 for i in range(len(last))] for k in range(1 << len(last))]
+    out[last] = min(picks, key=lambda pick: (abs(short - np.dot(pick, sizes[last])), pick))
+    short = wanted - out @ sizes
+    taken, left = np.flatnonzero(out == 1), np.flatnonzero(out == 0)
+    if len(taken) and len(left):
+        taken = taken[np.argsort(sizes[taken], kind="stable")]
+        near = np.searchsorted(sizes[taken], sizes[left] - short)  # what a taken one should hold
+        near = np.stack([np.maximum(near - 1, 0), np.minimum(near, len(taken) - 1)])
+        after = np.abs(short - sizes[left] + sizes[taken[near]])
+        side, i = np.unravel_index(after.argmin(), after.shape)
+        if after[side, i] < abs(short):
+            out[left[i]], out[taken[near[side, i]]] = 1, 0
+    return out.tolist()
 
 
 UNIT = "id long, content long, source string, size long, source_size long, target double, copies long, chance double"
 
 
+def settle_last(drawn: list[float], chances: list[float], sizes: list[int]) -> list[float]:
+    """``land`` over the units whose chances were open."""
+    units = [i for i, c in enumerate(chances) if 0 < c < 1]
+    landed = land([drawn[i] for i in units], [sizes[i] for i in units], sum(chances[i] * sizes[i] for i in units))
+    for i, value in zip(units, landed, strict=True):
+        drawn[i] = value
+    return drawn
+
+
 def draw_group(table: pa.Table, last: bool) -> pa.Table:
     """Draw the chances of one group; the ``last`` draw leaves none open."""
     # Long documents first: what stays open at the end tends to be short.
     table = table.sort_by([("size", "descending"), ("id", "ascending"), ("content", "ascending")])
     sizes, chances = table.column("size").to_pylist(), table.column("chance").to_pylist()
     seed = repr((table.column("source")[0].as_py(), table.column("group")[0].as_py(), len(sizes), sum(sizes)))
-    chances = fly(chances, sizes, random.Random(zlib.crc32(seed.encode())))
-    chances = land(chances, sizes) if last else chances
+    drawn = fly(chances, sizes, random.Random(zlib.crc32(seed.encode())))
+    if last:
+        drawn = settle_last(drawn, chances, sizes)
     place = table.schema.get_field_index("chance")
-    return table.set_column(place, table.schema.field(place), pa.array(chances, pa.float64())).drop_columns(["group"])
+    return table.set_column(place, table.schema.field(place), pa.array(drawn, pa.float64())).drop_columns(["group"])
 
 
 def draw_some(table: pa.Table) -> pa.Table:
