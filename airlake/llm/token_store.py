@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 from airlake.llm.common import in_id_order, new_folder, scan, text_slices
 from airlake.llm.encoding import encoder_for, tokenizer_path, with_end
 
+# Text that a task encodes at a time.
+ENCODED_BYTES = 1 << 23
+
 BLOCK_SCHEMA = (
     "part int, before_block long, first_id long, last_id long, block_tokens long, doc_ids array<long>, "
     "n_tokens array<long>, frame_ends array<long>, frames binary, id_bytes int, dictionary_sha256 string"
@@ -71,13 +74,13 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
 
 def write_token_store(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text",
-    block_bytes: int = 1 << 20,
+    block_docs: int = 256,
 ) -> None:
     """Write the ids of every whole text, ``end_id`` after each, in ascending id order.
 
     A null text counts as empty: its document is the end id alone. Repeated
     ids stay separate documents, ordered by text; a null id comes first.
-    ``block_bytes`` is about how much text a block holds.
+    A block holds ``block_docs`` documents at most.
     """
     spark = docs.sparkSession
     data = train_dictionary(docs, tokenizer_file, end_id, id_col, text_col)
@@ -96,17 +99,19 @@ def write_token_store(
             ("frame_ends", pa.list_(pa.int64())), ("frames", pa.binary()), ("id_bytes", pa.int32()), ("dictionary_sha256", pa.string()),
         ])
         part, before = TaskContext.get().partitionId(), 0
-        for rows in text_slices(batches, "text", block_bytes):
+        for rows in text_slices(batches, "text", ENCODED_BYTES):
             flat, ends = with_end(*encoder.encode(rows.column("text")), end_id)
-            frames = [compressor.compress(x.tobytes()) for x in np.split(flat.astype(kind), ends[:-1])]
-            keys = rows.column("id").to_pylist()
-            present = [k for k in keys if k is not None]
-            yield pa.RecordBatch.from_pylist([{
-                "part": part, "before_block": before, "first_id": min(present, default=None), "last_id": max(present, default=None),
-                "block_tokens": len(flat), "doc_ids": keys, "n_tokens": np.diff(ends, prepend=0), "frame_ends": np.cumsum([len(f) for f in frames]),
-                "frames": b"".join(frames), "id_bytes": int(kind[-1]), "dictionary_sha256": sha,
-            }], schema=schema)
-            before += len(flat)
+            documents, all_keys = np.split(flat.astype(kind), ends[:-1]), rows.column("id").to_pylist()
+            for first in range(0, len(documents), block_docs):
+                some, keys = documents[first : first + block_docs], all_keys[first : first + block_docs]
+                frames, counts = [compressor.compress(x.tobytes()) for x in some], [len(x) for x in some]
+                present = [k for k in keys if k is not None]
+                yield pa.RecordBatch.from_pylist([{
+                    "part": part, "before_block": before, "first_id": min(present, default=None), "last_id": max(present, default=None),
+                    "block_tokens": sum(counts), "doc_ids": keys, "n_tokens": counts, "frame_ends": np.cumsum([len(f) for f in frames]),
+                    "frames": b"".join(frames), "id_bytes": int(kind[-1]), "dictionary_sha256": sha,
+                }], schema=schema)
+                before += sum(counts)
 
     in_id_order(docs, id_col, text_col).mapInArrow(blocks, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
 
