@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +103,7 @@ class TextEncoder:
         for piece in pieces:
             own = []
             for k, line in enumerate(piece.split("\n")):
-                word = line.rstrip(".,!?;:")
+                word = line.rstrip(string.punctuation)
                 if not word[word[:1] == " " :].isalpha():
                     own = [piece]
                     break
@@ -132,7 +133,7 @@ class TextEncoder:
 
     def _piece_slots(self, pieces: pa.StringArray) -> np.ndarray:
         """Two slots for each different piece after a space: its word and one mark behind it, or all of it and nothing."""
-        heads = pc.utf8_rtrim(pieces, characters=".,!?;:")
+        heads = pc.utf8_rtrim(pieces, characters=string.punctuation)
         marks = pc.subtract(pc.utf8_length(pieces), pc.utf8_length(heads)).to_numpy()
         plain = pc.utf8_is_alpha(heads).to_numpy(zero_copy_only=False) & (marks <= 1)
         slots = np.zeros((len(pieces), 2), np.int64)

@@ -33,12 +33,16 @@ def cut_windows(points: np.ndarray, costs: np.ndarray, length: int) -> np.ndarra
     two, and each window costs ``WINDOW`` besides, which keeps windows long.
     """
     at, extra = points.tolist(), costs.tolist()
-    exact: dict[int, list[int]] = {}  # points that end a window of a power of two, with its start
+    # Windows of a power of two near the stream's end, by their last point; elsewhere full windows cost less.
+    exact: dict[int, list[int]] = {}
+    index = np.full(at[-1] + 1, -1)
+    index[points] = np.arange(len(points))
     power = 1
     while power < length:
-        start = np.searchsorted(points, points - power)
-        for j in np.flatnonzero((points >= power) & (points[start] == points - power)).tolist():
-            exact.setdefault(j, []).append(int(start[j]))
+        later = np.searchsorted(points, max(power, at[-1] - length))
+        start = index[points[later:] - power]
+        for j in np.flatnonzero(start >= 0).tolist():
+            exact.setdefault(later + j, []).append(int(start[j]))
         power *= 2
     best, came = [0.0] * len(at), [0] * len(at)
     queue = deque([0])  # starts within reach, their best + at ascending
@@ -83,7 +87,7 @@ def cut_points(flat: np.ndarray, ends: np.ndarray, closes: np.ndarray, opens: np
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text",
-    stream_bytes: int = 1 << 22,
+    stream_bytes: int = 1 << 23,
 ) -> DataFrame:
     """The pieces of documents that fill each sequence.
 
