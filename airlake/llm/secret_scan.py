@@ -81,7 +81,7 @@ def find_secrets(text: str, meter: NoveltyMeter, around: int = 256, reach: int =
             if start > word.end() + reach:
                 break
             value = m.group()
-            if start in seen or any(a < end and start < b for a, b in taken) or value.isalpha() or not any(map(str.isalpha, value)):
+            if start in seen or any(a < end and start < b for a, b in taken) or not (any(map(str.isdigit, value)) and any(map(str.isalpha, value))):
                 continue
             seen.add(start)
             if meter.added_bytes(text, start, end, around) >= least_share * (end - start):
