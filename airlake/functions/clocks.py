@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airlake.functions.numbers import decimal_number
+
 ColumnOrName = Column | str
 
 
@@ -47,8 +49,8 @@ def coerce_clock(text: ColumnOrName) -> Column:
     ``0605`` and ``605.0`` give 605; empty, absent, non-finite or unparseable
     text (``06:05``) gives 0.
     """
-    d = _c(text).try_cast("double")
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(9.2e18))
+    d = decimal_number(_c(text))
+    finite = d.isNotNull() & (F.abs(d) < F.lit(9.2e18))
     return F.coalesce(F.when(finite, d).try_cast("long"), F.lit(0).cast("long"))
 
 

@@ -66,7 +66,7 @@ def snapshot_time_prefix(text: ColumnOrName) -> Column:
 def snapshot_wall_clock(datetm: ColumnOrName) -> Column:
     """Integer ``yyyyMMddHHmmss`` to TIMESTAMP_NTZ, null unless a real time."""
     t = _c(datetm).cast("string")
-    ok = t.rlike("^[0-9]{14}$")
+    ok = t.rlike("^[0-9]{12}[0-5][0-9]$")  # second 60 would count as the next minute
     return F.when(
         ok,
         F.try_make_timestamp_ntz(

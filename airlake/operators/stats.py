@@ -60,30 +60,27 @@ def ols_moments(df: DataFrame, group: str, target: str, predictors: Sequence[str
     return clean.groupBy(group).agg(*aggs)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 20000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """1 / (1 + d1 / (1 + d2 / (1 + ...))), the continued fraction of the incomplete beta function.
+
+    Successive numerators and denominators follow one recurrence; dividing
+    both by the newest denominator keeps them in range. The steps needed grow
+    with the square root of the parameters.
+    """
+    above, below = (0.0, 1.0), (1.0, 1.0)
+    for n in range(1, 1000 + int(20 * math.sqrt(max(a, b)))):
+        m, odd = divmod(n, 2)
+        if odd:
+            term = -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))
+        else:
+            term = m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m))
+        up, down = above[1] + term * above[0], below[1] + term * below[0]
+        if down == 0.0:
+            down = 1e-300
+        before, above, below = above[1] / below[1], (above[1] / down, up / down), (below[1] / down, 1.0)
+        if abs(above[1] - before) <= 1e-15 * abs(above[1]):
+            return above[1]
+    raise ArithmeticError(f"the beta function's fraction does not converge at x={x}, a={a}, b={b}")
 
 
 def regularized_beta(x: float, a: float, b: float) -> float:
@@ -95,8 +92,8 @@ def regularized_beta(x: float, a: float, b: float) -> float:
     ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
     front = math.exp(ln_front)
     if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+        return front * _beta_fraction(a, b, x) / a
+    return 1.0 - front * _beta_fraction(b, a, 1.0 - x) / b
 
 
 def t_two_sided_p(t: float, df: float) -> float:

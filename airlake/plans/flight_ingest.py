@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from airlake import schemas
 from airlake.functions.clocks import coerce_clock, date_text
 from airlake.operators.filters import endpoint_filter, hub_fanout
-from airlake.sinks.files import land_csv, read_landed_csv, write_parquet_partitions
+from airlake.sinks.files import land_csv, read_landed_csv, stage_run, write_parquet_partitions
 from airlake.sources import json_pages as J
 from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
@@ -119,25 +119,22 @@ def raw_flight_rows(pages: DataFrame) -> DataFrame:
 
 
 RAW_FLIGHT_COLUMNS = schemas.RAW_FLIGHTS.fieldNames()
-STAGE_SCHEMA = schemas.struct_type(*[(f.name, f.dataType) for f in schemas.RAW_FLIGHTS.fields], ("request_day", schemas.S))
+STAGE_SCHEMA = schemas.struct_type(*[(f.name, f.dataType) for f in schemas.RAW_FLIGHTS.fields], ("request_day", schemas.S), ("request_region", schemas.S))
 
 
 def raw_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage Parquet by day, then append the day to the raw flight table.
+    """Stage this run's rows, then put them into the raw flight table.
 
-    Both writes overwrite only the days they hold, so a rerun of a day
-    replaces it instead of duplicating it.
+    The table is partitioned by day and region, and a run replaces only those
+    it has a complete crawl for. Returns the rows of this run.
     """
     wh = warehouse_for(spark, data_dir)
     pages = read_table(spark, data_dir, "flight_pages")
     rows = raw_flight_rows(pages)
-    stage = wh.stage("flight_data")
-    write_parquet_partitions(rows, stage, ["request_day"])
-    raw = wh.raw("flight_data")
-    staged = spark.read.schema(STAGE_SCHEMA).parquet(stage)
-    write_parquet_partitions(staged, raw, ["request_day"])
+    staged = stage_run(rows, wh.stage("flight_data"), ["request_day", "request_region"])
+    write_parquet_partitions(staged, wh.raw("flight_data"), ["request_day", "request_region"])
     report_failed_days(spark, pages, wh.reports("flight_crawl_failures"))
-    return spark.read.schema(STAGE_SCHEMA).parquet(raw).select(*RAW_FLIGHT_COLUMNS)
+    return staged.select(*RAW_FLIGHT_COLUMNS)
 
 
 # ------------------------------------------ the same results stated in SQL

@@ -19,7 +19,7 @@ from airlake import schemas
 from airlake.functions import parking as P
 from airlake.functions.timezones import to_kst
 from airlake.plans.quarantine import xml_problems
-from airlake.sinks.files import land_csv, write_parquet_partitions
+from airlake.sinks.files import land_csv, stage_run, write_parquet_partitions
 from airlake.sources.parking import LOT_COLUMNS, parking_lots
 from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
@@ -76,26 +76,18 @@ def _event_date(df: DataFrame) -> DataFrame:
     return df.withColumn("dt", F.date_format(P.snapshot_wall_clock("datetm"), "yyyy-MM-dd"))
 
 
-STAGE_SCHEMA = schemas.struct_type(
-    *[(f.name, f.dataType) for f in schemas.PARKING_LOT.fields], ("airport_code", schemas.S), ("dt", schemas.S)
-)
-
-
 def raw_parking_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage by airport and Korean event date, then append to each airport's table."""
+    """Stage this run's rows by airport and Korean event date, then put them into
+    each airport's table, which replaces only these dates. Returns the rows of this run."""
     wh = warehouse_for(spark, data_dir)
     snaps = earliest_snapshots(parking_lots(read_table(spark, data_dir, "parking_polls")))
-    stage = wh.stage("parking_data")
-    write_parquet_partitions(_event_date(snaps).select(*LOT_COLUMNS, "airport_code", "dt"), stage, ["airport_code", "dt"])
-    staged = spark.read.schema(STAGE_SCHEMA).parquet(stage)
-    out = None
+    rows = _event_date(snaps).select(*LOT_COLUMNS, "airport_code", "dt")
+    staged = stage_run(rows, wh.stage("parking_data"), ["airport_code", "dt"])
     for code in AIRPORT_CODES:
         table = wh.raw(f"parking_data_{code.lower()}")
         rows = staged.filter(F.col("airport_code") == code).select(*LOT_COLUMNS, "dt")
         write_parquet_partitions(rows, table, ["dt"])
-        t = spark.read.schema(STAGE_SCHEMA).parquet(table).select(*LOT_COLUMNS)
-        out = t if out is None else out.unionByName(t)
-    return out
+    return staged.filter(F.col("airport_code").isin(*AIRPORT_CODES)).select(*LOT_COLUMNS)
 
 
 def parking_time_keys(raw_rows: DataFrame) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake import schemas
+from airlake.functions.numbers import decimal_number
 from airlake.functions.timezones import epoch_hour, to_kst
 from airlake.operators.merge import first_per_key
-from airlake.sinks.files import land_csv, read_landed_csv, write_parquet_partitions
+from airlake.sinks.files import land_csv, read_landed_csv, stage_run, write_parquet_partitions
 from airlake.sources import text_pulls as TP
 from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
@@ -50,15 +51,15 @@ def weather_landing(pulls: DataFrame) -> DataFrame:
     return lines.select("run_at", "line_no", *TP.fields_to_columns(F.col("fields")))
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """Lines with a wrong field count, or a non-numeric station or measure."""
+def malformed_lines(lines: DataFrame, typed: bool = True) -> DataFrame:
+    """Lines with a wrong field count or, if they are to be ``typed``, a non-numeric station or measure."""
     f = F.col("fields")
     idx = {name: i for i, name in enumerate(TEXT_FIELDS)}
     bad_count = F.size(f) != N_FIELDS
     not_numeric = f[idx["S"]].try_cast("long").isNull()
     for m in MEASURES:
-        not_numeric = not_numeric | f[idx[m]].try_cast("double").isNull()
-    reason = F.when(bad_count, F.lit("field_count")).when(not_numeric, F.lit("not_numeric"))
+        not_numeric = not_numeric | decimal_number(f[idx[m]]).isNull()
+    reason = F.when(bad_count, F.lit("field_count")).when(not_numeric & typed, F.lit("not_numeric"))
     return lines.select("request_id", "run_at", "line_no", "fields", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )
@@ -83,7 +84,7 @@ def weather_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     path = wh.landing("weather")
     land_csv(out, path, ["yyyy", "MM", "dd", "HH"])
-    malformed_lines(pull_lines(pulls)).write.mode("overwrite").parquet(wh.quarantine("weather_lines"))
+    malformed_lines(pull_lines(pulls), typed=False).write.mode("overwrite").parquet(wh.quarantine("weather_landing"))
     return read_landed_csv(spark, path, LANDING_SCHEMA).select("run_at", "line_no", *TEXT_FIELDS)
 
 
@@ -94,7 +95,7 @@ def type_weather_lines(lines: DataFrame, stations=schemas.HUB_STATIONS) -> DataF
     s = f[idx["S"]].try_cast("long")
     ok = (F.size(f) == N_FIELDS) & s.isNotNull()
     for m in MEASURES:
-        ok = ok & f[idx[m]].try_cast("double").isNotNull()
+        ok = ok & decimal_number(f[idx[m]]).isNotNull()
     typed = lines.filter(ok).select(
         "request_id", "run_at", "fetched_at",
         s.alias("S"), f[idx["TM"]].alias("TM"),
@@ -108,21 +109,16 @@ def raw_weather(pulls: DataFrame) -> DataFrame:
     return type_weather_lines(lines).select(*schemas.RAW_WEATHER.fieldNames())
 
 
-RAW_WEATHER_STAGE = schemas.struct_type(*[(f.name, f.dataType) for f in schemas.RAW_WEATHER.fields], ("dt", schemas.S))
-
-
 def raw_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact each Korean day to one Parquet partition, then append it to the
-    raw table; both overwrite only the days they hold."""
+    """Stage this run's rows by Korean day, then put them into the raw table,
+    which replaces only these days. Returns the rows of this run."""
     wh = warehouse_for(spark, data_dir)
     pulls = read_table(spark, data_dir, "weather_pulls")
     rows = raw_weather(pulls).withColumn("dt", F.substring("TM", 1, 8))
-    stage = wh.stage("weather_infor")
-    write_parquet_partitions(rows, stage, ["dt"], one_file_per_partition=True)
-    raw = wh.raw("weather_infor")
-    write_parquet_partitions(spark.read.schema(RAW_WEATHER_STAGE).parquet(stage), raw, ["dt"])
+    staged = stage_run(rows, wh.stage("weather_infor"), ["dt"], one_file_per_partition=True)
+    write_parquet_partitions(staged, wh.raw("weather_infor"), ["dt"])
     malformed_lines(pull_lines(pulls)).write.mode("overwrite").parquet(wh.quarantine("weather_lines"))
-    return spark.read.schema(RAW_WEATHER_STAGE).parquet(raw).select(*schemas.RAW_WEATHER.fieldNames())
+    return staged.select(*schemas.RAW_WEATHER.fieldNames())
 
 
 # ------------------------------------------------------------- request planning

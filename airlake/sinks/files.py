@@ -71,6 +71,19 @@ def write_parquet_partitions(
     )
 
 
+def stage_run(df: DataFrame, path: str, partition_by: Sequence[str], one_file_per_partition: bool = False) -> DataFrame:
+    """Write one run's rows to its stage, in place of the run before, and read them back.
+
+    Publishing from the stage then touches the partitions of this run only.
+    """
+    cols = list(partition_by)
+    schema = T.StructType([*(f for f in df.schema.fields if f.name not in cols), *(df.schema[c] for c in cols)])
+    if one_file_per_partition:
+        df = df.repartition(writer_tasks(df.sparkSession), *[F.col(c) for c in cols])
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, snapshots_path: str, snapshot_dt: str) -> str:
     """Dated Parquet copy under ``snapshot_dt=<date>``; returns its folder."""
     out = f"{snapshots_path}/snapshot_dt={snapshot_dt}"

@@ -86,10 +86,13 @@ def xml_items(pages: DataFrame) -> DataFrame:
 
 
 def feed_items(pages: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Typed items of counted pages: ``keep`` page columns plus ``fields``."""
-    p = parse_xml(pages, fields).filter(is_counted_page())
+    """Items of counted pages: ``keep`` page columns plus ``fields``.
+
+    Items are read as maps, because their keys keep the case of child names.
+    """
+    p = parse_xml(pages).filter(is_counted_page())
     items = p.select(*keep, F.explode("_xml.body.items.item").alias("item"))
-    return items.select(*keep, *[empty_to_null(F.col(f"item.`{f}`")).alias(f) for f in fields])
+    return items.select(*keep, *[empty_to_null(F.col("item")[f]).alias(f) for f in fields])
 
 
 def page_counts(pages: DataFrame) -> DataFrame:
@@ -127,14 +130,15 @@ def page_plan(pages: DataFrame) -> DataFrame:
 
 
 def xml_fragments(body: Column, tag: str) -> Column:
-    """Every ``<tag>...</tag>`` element of a body, at any depth, as XML text."""
-    return F.regexp_extract_all(body, F.lit(rf"(<{tag}(?:\s[^>]*)?>.*?</{tag}>)"), 1)
+    """Every ``<tag/>`` and ``<tag>...</tag>`` element of a body, at any depth and over any lines, as XML text."""
+    attributes = r"""(?:\s(?:[^>"']|"[^"]*"|'[^']*')*?)?"""
+    return F.regexp_extract_all(body, F.lit(rf"(?s)(<{tag}{attributes}/>|<{tag}{attributes}>.*?</{tag}\s*>)"), 1)
 
 
 def items_at_any_depth(pages: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Typed ``item`` elements found anywhere in well-formed HTTP 200 bodies."""
+    """``fields`` of the ``item`` elements found anywhere in well-formed HTTP 200 bodies."""
     ok = parse_xml(pages, fields=[]).filter((F.col("http_status") == 200) & ~is_malformed())
     frags = ok.select(*keep, F.explode(xml_fragments(F.col("body"), "item")).alias("_frag"))
-    ddl = ", ".join(f"`{f}` STRING" for f in fields) + f", {CORRUPT} STRING"
-    parsed = frags.withColumn("_it", F.from_xml("_frag", ddl, XML_OPTIONS))
-    return parsed.select(*keep, *[empty_to_null(F.col(f"_it.`{f}`")).alias(f) for f in fields])
+    ddl = f"item MAP<STRING, STRING>, {CORRUPT} STRING"
+    parsed = frags.withColumn("_it", F.from_xml(F.concat(F.lit("<r>"), "_frag", F.lit("</r>")), ddl, XML_OPTIONS))
+    return parsed.select(*keep, *[empty_to_null(F.col("_it.item")[f]).alias(f) for f in fields])

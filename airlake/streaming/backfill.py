@@ -81,11 +81,6 @@ def start_backfill(
     )
 
 
-OUTPUT_SCHEMA = schemas.struct_type(
-    *[(f.name, f.dataType) for f in STAGE_SCHEMA.fields], ("request_region", schemas.S)
-)
-
-
 def read_backfill_output(spark, output: str) -> DataFrame:
-    t = read_or_none(spark, output, OUTPUT_SCHEMA)
+    t = read_or_none(spark, output, STAGE_SCHEMA)
     return t.select(*RAW_FLIGHT_COLUMNS) if t is not None else spark.createDataFrame([], schemas.RAW_FLIGHTS)

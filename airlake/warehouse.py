@@ -20,8 +20,6 @@ def shared_root(spark: SparkSession) -> str:
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
