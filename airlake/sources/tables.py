@@ -49,14 +49,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a Parquet snapshot or stage dataset back."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Scan a Parquet table, or give an empty one with the same columns.
 
@@ -65,5 +57,7 @@ def table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
