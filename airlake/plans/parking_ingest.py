@@ -40,7 +40,7 @@ LANDING_SCHEMA = schemas.struct_type(
 
 
 def parking_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One headed CSV per poll, under airport and Korean poll minute.
+    """One headed CSV per poll, under airport, Korean poll minute and request.
 
     Returns the landed rows as parsed (the landing holds thousands of small
     files, so reading it back would cost more than parsing again).
@@ -51,7 +51,8 @@ def parking_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "poll_minute", F.date_format(to_kst(F.col("polled_at")), "yyyyMMddHHmm")
     )
     path = wh.landing("parking")
-    land_csv(lots.select(*LANDING_COLUMNS, "poll_minute"), path, ["airport_code", "poll_minute"])
+    files = lots.select(*LANDING_COLUMNS, "poll_minute", F.col("request_id").alias("poll"))
+    land_csv(files, path, ["airport_code", "poll_minute", "poll"])
     xml_problems(polls, "parking_polls").write.mode("overwrite").parquet(wh.quarantine("parking_polls"))
     return lots.select(*LANDING_COLUMNS)
 
