@@ -6,7 +6,7 @@ The two fact-to-fact joins are equi-joins that Spark can hash-partition:
   compares every flight of a station with every observation of it;
 * the scheduled-minute join compares computed keys (name, date, clock).
 
-Dimension lookups broadcast the dimension after a size check.
+Spark broadcasts a side by its size in bytes, so no join asks for it.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake.functions.clocks import text_int
-from airlake.operators.dims import checked_broadcast
-from airlake.sinks.files import writer_tasks
 
 
 def station_lookup(
@@ -24,13 +22,13 @@ def station_lookup(
 ) -> DataFrame:
     """Add the weather station ``S`` of each flight's reporting airport."""
     dim = stations.select(F.col("AIRPORT_CODE").alias("_code"), F.col("S"))
-    out = flights.join(checked_broadcast(dim), F.col(airport_col) == F.col("_code"), how)
+    out = flights.join(dim, F.col(airport_col) == F.col("_code"), how)
     return out.drop("_code")
 
 
 def weather_with_station(weather: DataFrame, stations: DataFrame) -> DataFrame:
     """Observations of stations in the dimension, with airport name and code."""
-    return weather.join(checked_broadcast(stations), "S", "inner")
+    return weather.join(stations, "S", "inner")
 
 
 def lookback_interval_join(
@@ -41,7 +39,6 @@ def lookback_interval_join(
     right_time: str,
     lookback: int,
     bucket_width: int = 30,
-    broadcast_rows: int = 500_000,
 ) -> DataFrame:
     """Pair each left row with every right row of the same keys whose time lies
     in ``[left_time - lookback, left_time]``, both ends included.
@@ -55,11 +52,9 @@ def lookback_interval_join(
     test. A left row has a single bucket, so no pair is produced twice. Rows
     with a null time pair with nothing.
 
-    Each left row pairs with up to ``lookback + 1`` minutes of right rows, so
-    the output is much larger than the left input. When the right side is
-    proven small it is broadcast and the left side is hash-spread over the
-    cluster first: the copies of the small side reach every task and no key
-    can pile up in one task. Otherwise both sides are shuffled on
+    Give the right side as a written table without rows that cannot match:
+    Spark then knows its size and broadcasts it if it is small, so the left
+    rows stay where they are. Otherwise both sides are shuffled on
     (keys, bucket) and adaptive execution splits skewed buckets.
 
     The result exposes the inputs under the aliases ``l`` and ``r``.
@@ -70,10 +65,7 @@ def lookback_interval_join(
     hi = F.floor((rt + lookback) / w).cast("long")
     lft = left.withColumn("_bucket", F.floor(F.col(left_time) / w).cast("long"))
     rgt = right.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
-    small = checked_broadcast(rgt, broadcast_rows)
-    if small is not rgt:
-        lft = lft.repartition(writer_tasks(left.sparkSession), *[F.col(c) for c in lft.columns])
-    lft, rgt = lft.alias("l"), small.alias("r")
+    lft, rgt = lft.alias("l"), rgt.alias("r")
     cond: list[Column] = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys]
     cond.append(F.col("l._bucket") == F.col("r._bucket"))
     cond.append(

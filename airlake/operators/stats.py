@@ -237,10 +237,17 @@ def regression_schema(group: str) -> T.StructType:
 def grouped_ols(df: DataFrame, group: str, target: str, predictors: Sequence[str]) -> DataFrame:
     """Per group, OLS of ``target`` on an intercept and ``predictors``.
 
+    Groups without a complete row are omitted.
+    """
+    return fit_ols(ols_moments(df, group, target, predictors), group, target, predictors)
+
+
+def fit_ols(moments: DataFrame, group: str, target: str, predictors: Sequence[str]) -> DataFrame:
+    """The least-squares fit of each row of moments (see ``ols_moments``).
+
     One row per group and term (``const`` first), with the fit statistics
-    repeated on each row. Groups without a complete row are omitted.
+    repeated on each row.
     """
-    moments = ols_moments(df, group, target, predictors)
     schema = regression_schema(group)
     columns = [f.name for f in schema.fields]
     preds = list(predictors)

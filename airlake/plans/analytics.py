@@ -9,7 +9,7 @@
   observation of the 30 minutes before departure.
 * ``airline_weather_corr`` / ``airline_weather_regr``: per-airline statistics
   of delay against weather, over the published ``flight_weather`` in the
-  daily refresh, or aggregated straight off the join when run alone.
+  daily refresh, or from the moments of each side when run alone.
 * ``weather_daily_compaction``: the minute table rewritten one file per day.
 
 Each ``*_job(spark, data_dir)`` reads the tables, runs the steps a scheduled
@@ -33,9 +33,10 @@ from airlake.operators.joins import (
     station_lookup,
     weather_with_station,
 )
-from airlake.operators.stats import grouped_correlation, grouped_ols, nonfinite_to_text
+from airlake.operators.pair_stats import column_means, pair_correlation, pair_moments
+from airlake.operators.stats import fit_ols, grouped_correlation, grouped_ols, nonfinite_to_text
 from airlake.sinks.files import replace_table, write_parquet_partitions, write_snapshot
-from airlake.sources.tables import read_table
+from airlake.sources.tables import read_table, spread
 from airlake.warehouse import warehouse_for
 
 WEATHER_MEASURES_FOR_DELAY = ["TA", "HM", "PA", "WS10"]
@@ -292,16 +293,38 @@ LOOKBACK_INTERVAL_JOIN_SQL = (
 )
 
 
+def lookback_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Flights, stations and the observations that any flight can meet.
+
+    The observations are written first, as Spark broadcasts a side whose size
+    it knows to be small. Flights are spread, because each makes many rows.
+    """
+    stations = read_table(spark, data_dir, "station_airports")
+    path = warehouse_for(spark, data_dir).stage("station_weather")
+    station_weather(read_table(spark, data_dir, "weather_obs"), stations).write.mode("overwrite").parquet(path)
+    weather = spark.read.schema(schemas.WEATHER_OBS).parquet(path)
+    return spread(read_table(spark, data_dir, "flight_records")), stations, weather
+
+
+def station_weather(weather: DataFrame, stations: DataFrame) -> DataFrame:
+    """The observations of stations that serve an airport."""
+    return weather.join(stations.filter(F.col("AIRPORT_CODE").isNotNull()), "S", "left_semi")
+
+
 def lookback_interval_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookback_interval_join(
-        read_table(spark, data_dir, "flight_records"),
-        read_table(spark, data_dir, "station_airports"),
-        read_table(spark, data_dir, "weather_obs"),
-    )
+    return lookback_interval_join(*lookback_inputs(spark, data_dir))
 
 
 # --------------------------------------------------------------- flight_weather
 
+def named_airline_delays(flights: DataFrame) -> DataFrame:
+    """Delay minutes of the flights whose airline is known."""
+    airline = F.col("AIRLINE_KOREAN")
+    return flights.filter(airline.isNotNull() & (airline != "nan")).select(
+        "AIRLINE_KOREAN", "AIRPORT", "FLIGHT_DATE", "ETD", C.delay_minutes("STD", "ETD").alias("DELAY_TIME")
+    )
+
+
 def flight_weather(flights: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """Flight and observation pairs with delay minutes and band, for statistics.
 
@@ -309,14 +332,7 @@ def flight_weather(flights: DataFrame, stations: DataFrame, weather: DataFrame)
     its band depend only on the flight and the minute only on the
     observation, so both are computed before the join.
     """
-    airline = F.col("AIRLINE_KOREAN")
-    dm = C.delay_minutes("STD", "ETD")
-    f = (
-        flights.select("AIRLINE_KOREAN", "AIRPORT", "FLIGHT_DATE", "STD", "ETD")
-        .filter(airline.isNotNull() & (airline != "nan"))
-        .select("AIRLINE_KOREAN", "AIRPORT", "FLIGHT_DATE", "ETD", dm.alias("DELAY_TIME"))
-        .withColumn("DELAY_CATEGORY", C.delay_category("DELAY_TIME"))
-    )
+    f = named_airline_delays(flights).withColumn("DELAY_CATEGORY", C.delay_category("DELAY_TIME"))
     w = weather.select("S", "TM", "WS10", "HM", "PA", "TA").withColumn("_tm", C.packed_minute_ntz("TM"))
     j = lookback_pairs(f, stations, w)
     return j.select(
@@ -383,6 +399,38 @@ def airline_weather_regr(flight_weather_rows: DataFrame) -> DataFrame:
     )
 
 
+def delay_weather_moments(
+    flights: DataFrame, stations: DataFrame, weather: DataFrame, sets: dict[str, list[str]], lookback: int = LOOKBACK_MINUTES
+) -> DataFrame:
+    """Per airline, moments of delay and weather over the rows of :func:`flight_weather`.
+
+    All flights of a station and minute meet the same observations, so each
+    side is summed per station and minute and no pair is made.
+    """
+    f = station_lookup(named_airline_delays(flights), stations, "AIRPORT", how="inner").withColumn(
+        "_minute", C.departure_minute("FLIGHT_DATE", "ETD")
+    )
+    known = station_weather(weather, stations)
+    seen = known.withColumn("_tm", C.packed_minute_number("TM")).withColumn(
+        "_minute", F.explode(F.sequence(F.col("_tm"), F.col("_tm") + lookback))
+    )
+    centre = column_means(known, WEATHER_MEASURES_FOR_DELAY)
+    return pair_moments(f, seen, ["S", "_minute"], "AIRLINE_KOREAN", "DELAY_TIME", sets, centre)
+
+
+def delay_weather_corr(flights: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
+    """:func:`airline_weather_corr` without the pairs."""
+    moments = delay_weather_moments(flights, stations, weather, {m: [m] for m in WEATHER_MEASURES_FOR_DELAY})
+    return pair_correlation(moments, "AIRLINE_KOREAN", "DELAY_TIME", WEATHER_MEASURES_FOR_DELAY)
+
+
+def delay_weather_regr(flights: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
+    """:func:`airline_weather_regr` without the pairs."""
+    moments = delay_weather_moments(flights, stations, weather, {"all": WEATHER_MEASURES_FOR_DELAY})
+    complete = moments.select("AIRLINE_KOREAN", "all.*").filter(F.col("n") > 0)
+    return fit_ols(complete, "AIRLINE_KOREAN", "DELAY_TIME", WEATHER_MEASURES_FOR_DELAY)
+
+
 def _publish(spark: SparkSession, df: DataFrame, data_dir: str, table: str, run_date: str | None) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     snap = write_snapshot(df, wh.snapshots(table), run_date or _today())
@@ -391,11 +439,11 @@ def _publish(spark: SparkSession, df: DataFrame, data_dir: str, table: str, run_
 
 def flight_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight_weather rows as a plan over the raw tables (not written)."""
-    return flight_weather(
-        read_table(spark, data_dir, "flight_records"),
-        read_table(spark, data_dir, "station_airports"),
-        read_table(spark, data_dir, "weather_obs"),
-    )
+    return flight_weather(*lookback_inputs(spark, data_dir))
+
+
+def _delay_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, t) for t in ("flight_records", "station_airports", "weather_obs")]
 
 
 def airline_weather_corr_job(
@@ -404,19 +452,18 @@ def airline_weather_corr_job(
     """Correlation table: dated snapshot, then table replacement.
 
     ``pairs`` is the published flight_weather table when the daily refresh
-    runs; alone, the job aggregates straight off the join, so the pair rows
-    are combined map-side and never written.
+    runs; alone, the job makes no pairs.
     """
-    rows = pairs if pairs is not None else flight_weather_rows(spark, data_dir)
-    return _publish(spark, airline_weather_corr(rows), data_dir, "airline_weather_corr", run_date)
+    out = airline_weather_corr(pairs) if pairs is not None else delay_weather_corr(*_delay_tables(spark, data_dir))
+    return _publish(spark, out, data_dir, "airline_weather_corr", run_date)
 
 
 def airline_weather_regr_job(
     spark: SparkSession, data_dir: str, run_date: str | None = None, pairs: DataFrame | None = None
 ) -> DataFrame:
     """Regression table: dated snapshot, then table replacement (see corr)."""
-    rows = pairs if pairs is not None else flight_weather_rows(spark, data_dir)
-    return _publish(spark, airline_weather_regr(rows), data_dir, "airline_weather_regr", run_date)
+    out = airline_weather_regr(pairs) if pairs is not None else delay_weather_regr(*_delay_tables(spark, data_dir))
+    return _publish(spark, out, data_dir, "airline_weather_regr", run_date)
 
 
 def airline_weather_regr_text_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every flight row is looked up twice in the city code dimension (arrival and
 boarding city) and each code in the coordinate dimension. Both dimensions are
-small, fixed tables and are broadcast after a size check, so the flight table
-is scanned once and shuffled once, on the map key.
+small, fixed tables that Spark broadcasts, so the flight table is scanned once
+and shuffled once, on the map key.
 
 Naming follows the published map: ``origin_*`` holds the coordinates of the
 arrival city and ``destination_*`` those of the boarding city.
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from airlake import schemas
 from airlake.functions.clocks import route_etd
-from airlake.operators.dims import checked_broadcast
 from airlake.operators.merge import upsert_new_wins
 from airlake.sinks.files import replace_table, write_snapshot
 from airlake.sources.tables import read_table, table_or_empty
@@ -48,8 +47,8 @@ def route_candidates(flights: DataFrame, city_codes: DataFrame, coords: DataFram
 
     Several matches multiply candidates; misses give nulls.
     """
-    codes = checked_broadcast(city_codes.select("cityKor", "cityCode"))
-    xy = checked_broadcast(coords.select("iata_code", "latitude_deg", "longitude_deg"))
+    codes = city_codes.select("cityKor", "cityCode")
+    xy = coords.select("iata_code", "latitude_deg", "longitude_deg")
     f = flights.select("UFID", "ARRIVED_KOR", "BOARDING_KOR", "FLIGHT_DATE", "target_airport", "ETD")
     arr = codes.select(F.col("cityKor").alias("_a_city"), F.col("cityCode").alias("_a_code"))
     dep = codes.select(F.col("cityKor").alias("_b_city"), F.col("cityCode").alias("_b_code"))
@@ -133,7 +132,7 @@ def unmatched_cities(flights: DataFrame, city_codes: DataFrame, coords: DataFram
         .groupBy("city")
         .agg(F.max(F.coalesce(F.col("_ok"), F.lit(0))).alias("_placed"))
     )
-    out = usage.join(checked_broadcast(status), "city", "left").select(
+    out = usage.join(status, "city", "left").select(
         "city",
         F.when(F.col("_placed").isNull(), F.lit("no_code"))
         .when(F.col("_placed") == 0, F.lit("no_coordinates"))

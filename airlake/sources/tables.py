@@ -24,9 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 # Landed API responses (one body per row, parsed on the executors) and the
-# column they are spread on when a scan comes out under-parallelised. Fact
-# tables are not spread: their jobs are narrow or join a broadcast side, and
-# measured slower with the extra shuffle.
+# column they are spread on when a scan comes out under-parallelised. Of the jobs
+# over fact tables, only those that multiply their rows spread them.
 SPREAD_KEYS = {
     "flight_pages": ("request_id",),
     "xml_pages": ("request_id",),
