@@ -24,7 +24,7 @@ from airlake.operators.filters import endpoint_filter, hub_fanout
 from airlake.sinks.files import land_csv, read_landed_csv, stage_run, write_parquet_partitions
 from airlake.sources import json_pages as J
 from airlake.sources.tables import read_table
-from airlake.warehouse import warehouse_for
+from airlake.warehouse import Warehouse, warehouse_for
 
 FIELDS = list(schemas.FLIGHT_FIELDS)
 LANDING_SCHEMA = schemas.struct_type(*[(f, schemas.S) for f in FIELDS])
@@ -48,20 +48,28 @@ def hub_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hub_fanout_records(J.page_records(read_table(spark, data_dir, "flight_pages")))
 
 
-def landing_records(pages: DataFrame) -> DataFrame:
-    """Records of the chosen crawls that touch a hub, with region and day."""
-    rec = J.records_of_chosen_crawls(pages)
+def landing_records(pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
+    """Records of the chosen crawls that touch a hub, with region and day.
+
+    ``status`` is the pages' crawl status, if it is at hand.
+    """
+    rec = J.records_of_chosen_crawls(pages, J.crawl_status(pages) if status is None else status)
     return endpoint_filter(rec, schemas.HUBS_SHORT)
 
 
-def flight_landing(pages: DataFrame) -> DataFrame:
+def flight_landing(pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Eleven fields as text; an absent key or JSON null becomes ''."""
-    rec = landing_records(pages)
+    rec = landing_records(pages, status)
     return rec.select("region", "page_day", *[F.coalesce(F.col(f), F.lit("")).alias(f) for f in FIELDS])
 
 
-def report_failed_days(spark: SparkSession, pages: DataFrame, path: str) -> None:
-    J.days_without_complete_crawl(J.crawl_status(pages)).write.mode("overwrite").parquet(path)
+def report_crawls(pages: DataFrame, wh: Warehouse, job: str) -> DataFrame:
+    """Write each crawl's status and the days to crawl again; returns the status."""
+    path = wh.reports(f"{job}_crawls")
+    J.crawl_status(pages).write.mode("overwrite").parquet(path)
+    status = pages.sparkSession.read.parquet(path)
+    J.days_without_complete_crawl(status).write.mode("overwrite").parquet(wh.reports("flight_crawl_failures"))
+    return status
 
 
 def _day_path_columns(day_text: str) -> list:
@@ -77,10 +85,10 @@ def flight_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land one headed CSV per region and day under yyyy/MM/dd; report bad days."""
     wh = warehouse_for(spark, data_dir)
     pages = read_table(spark, data_dir, "flight_pages")
-    out = flight_landing(pages).select("*", *_day_path_columns("page_day")).drop("page_day")
+    status = report_crawls(pages, wh, "flight_landing")
+    out = flight_landing(pages, status).select("*", *_day_path_columns("page_day")).drop("page_day")
     path = wh.landing("flight_status")
     land_csv(out, path, ["yyyy", "MM", "dd", "region"])
-    report_failed_days(spark, pages, wh.reports("flight_crawl_failures"))
     back = read_landed_csv(spark, path, LANDING_SCHEMA)
     return back.select(*[F.coalesce(F.col(f), F.lit("")).alias(f) for f in FIELDS])
 
@@ -109,13 +117,13 @@ def type_flight_records(rec: DataFrame) -> DataFrame:
     )
 
 
-def raw_flight_rows(pages: DataFrame) -> DataFrame:
+def raw_flight_rows(pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Chosen-crawl records touching a hub, once per raw-layer hub, typed.
 
     Keeps the requested day and feed region as ``request_day`` and
     ``request_region`` (the partition of the row).
     """
-    return type_flight_records(hub_fanout(landing_records(pages), schemas.HUBS_RAW))
+    return type_flight_records(hub_fanout(landing_records(pages, status), schemas.HUBS_RAW))
 
 
 RAW_FLIGHT_COLUMNS = schemas.RAW_FLIGHTS.fieldNames()
@@ -130,10 +138,9 @@ def raw_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wh = warehouse_for(spark, data_dir)
     pages = read_table(spark, data_dir, "flight_pages")
-    rows = raw_flight_rows(pages)
+    rows = raw_flight_rows(pages, report_crawls(pages, wh, "raw_flights"))
     staged = stage_run(rows, wh.stage("flight_data"), ["request_day", "request_region"])
     write_parquet_partitions(staged, wh.raw("flight_data"), ["request_day", "request_region"])
-    report_failed_days(spark, pages, wh.reports("flight_crawl_failures"))
     return staged.select(*RAW_FLIGHT_COLUMNS)
 
 

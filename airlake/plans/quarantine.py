@@ -25,11 +25,12 @@ def _tagged(df: DataFrame, source: str, reason) -> DataFrame:
 
 
 def json_problems(pages: DataFrame, source: str = "flight_pages") -> DataFrame:
-    p = J.parse_pages(pages, J.STATUS_DDL)
+    p = J.parse_pages(pages)
     reason = (
         F.when(F.col("http_status") != 200, F.lit("http"))
-        .when(J.is_malformed(), F.lit("malformed"))
-        .when(F.col("_page.data").isNull(), F.lit("error_envelope"))
+        .when(J.has_data_array(), F.lit(None))
+        .when(J.is_json(), F.lit("error_envelope"))
+        .otherwise(F.lit("malformed"))
     )
     return _tagged(p, source, reason)
 

@@ -2,7 +2,7 @@
 
 A page body is ``{"currentCount", "data": [...], "matchCount", "page",
 "perPage", "totalCount"}``. ``from_json`` parses it on the executors with
-the record fields typed as text; a body that does not parse lands in the
+the records kept as text; a body that does not parse lands in the
 corrupt-record column instead of failing the job, which separates malformed
 bodies, error envelopes without ``data`` and genuinely empty pages.
 """
@@ -17,26 +17,37 @@ from airlake.operators.merge import first_per_key
 
 CORRUPT = "_corrupt_record"
 RECORD_DDL = ", ".join(f"{f}: STRING" for f in FLIGHT_FIELDS)
-PAGE_DDL = f"data ARRAY<STRUCT<{RECORD_DDL}>>, {CORRUPT} STRING"
-# Enough to tell whether a page is usable and how many records it holds: an
-# element must still be a JSON object, so validity is the same as with the
-# full record schema, but the record fields are not materialised.
-STATUS_DDL = f"data ARRAY<STRUCT<UFID: STRING>>, {CORRUPT} STRING"
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
+# A record field whose value is a number outside quotes. Quotes inside JSON text
+# are escaped, so this never matches within a value.
+BARE_NUMBER = rf'"({"|".join(FLIGHT_FIELDS)})"(\s*:\s*)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}}])'
 
 
-def parse_pages(pages: DataFrame, ddl: str = PAGE_DDL) -> DataFrame:
-    """Add ``_page``: the parsed body (null fields when it does not parse)."""
-    return pages.withColumn("_page", F.from_json("body", ddl, JSON_OPTIONS))
+def _parse_one(body: Column, value_type: str) -> Column:
+    """``value``: the body's JSON values, which must be one of ``value_type``; null otherwise.
 
+    The parser stops after the first value, so the body is put into an
+    array: whatever follows the value then breaks the array.
+    """
+    ddl = f"value ARRAY<{value_type}>, {CORRUPT} STRING"
+    p = F.from_json(F.concat(F.lit('{"value": ['), body, F.lit("]}")), ddl, JSON_OPTIONS)
+    return F.when(p[CORRUPT].isNull() & (F.size(p["value"]) == 1), p["value"])
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Add ``_page``, whose ``data`` holds each record's JSON text (null if the body has no such array)."""
+    return pages.withColumn("_page", _parse_one(F.col("body"), "STRUCT<data: ARRAY<STRING>>")[0])
 
-def is_malformed() -> Column:
-    p = F.col("_page")
-    return p.isNull() | p[CORRUPT].isNotNull()
+
+def is_json() -> Column:
+    return _parse_one(F.col("body"), "STRING").isNotNull()
 
 
 def has_data_array() -> Column:
-    return F.col("_page.data").isNotNull() & ~is_malformed()
+    return F.col("_page.data").isNotNull()
 
 
 def is_good_page() -> Column:
@@ -48,15 +59,17 @@ def page_records(pages: DataFrame) -> DataFrame:
     """One row per element of ``data`` of every good page, fields as text.
 
     The requested day of the page is ``page_day`` (the record carries its own
-    ``FLIGHT_DATE``). ``rec_index`` is the element's 0-based position. An
-    absent key or a JSON null gives null; other keys are dropped; empty pages
-    give no rows.
+    ``FLIGHT_DATE``). ``rec_index`` is the element's 0-based position. Numbers
+    keep their spelling. An absent key or a JSON null gives null; other keys
+    are dropped; an element that is no object gives nulls; empty pages give no
+    rows.
     """
-    good = parse_pages(pages).filter(is_good_page())
+    spelled = pages.withColumn("body", F.regexp_replace("body", BARE_NUMBER, '"$1"$2"$3"'))
+    good = parse_pages(spelled).filter(is_good_page())
     rec = good.select(
         "request_id", "batch_id", "region", F.col("flight_date").alias("page_day"), "page_no",
         F.posexplode("_page.data").alias("rec_index", "rec"),
-    )
+    ).withColumn("rec", F.from_json("rec", f"STRUCT<{RECORD_DDL}>", JSON_OPTIONS))
     return rec.select(
         "request_id", "batch_id", "region", "page_day", "page_no",
         F.col("rec_index").cast("long").alias("rec_index"),
@@ -85,7 +98,7 @@ def crawl_status(pages: DataFrame) -> DataFrame:
     occur once, pages before n hold records and page n holds none; else
     ``incomplete``. A single aggregation with partial (map-side) combine.
     """
-    p = parse_pages(pages, STATUS_DDL).select(
+    p = parse_pages(pages).select(
         "batch_id", "region", "flight_date", "page_no", "fetched_at",
         is_good_page().alias("_good"),
         F.when(is_good_page(), F.size("_page.data")).alias("_n"),
@@ -146,7 +159,7 @@ def days_without_complete_crawl(status: DataFrame) -> DataFrame:
     )
 
 
-def records_of_chosen_crawls(pages: DataFrame) -> DataFrame:
+def records_of_chosen_crawls(pages: DataFrame, status: DataFrame) -> DataFrame:
     """Records of the one complete crawl chosen per region and day."""
-    chosen = chosen_crawls(crawl_status(pages)).select("batch_id")
+    chosen = chosen_crawls(status).select("batch_id")
     return page_records(pages).join(chosen, "batch_id", "left_semi")

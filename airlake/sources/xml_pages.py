@@ -48,7 +48,19 @@ def body_ddl(fields: Sequence[str] | None = None, counts: bool = False) -> str:
 
 def parse_xml(df: DataFrame, fields: Sequence[str] | None = None, counts: bool = False,
               column: str = "body", into: str = "_xml") -> DataFrame:
-    return df.withColumn(into, F.from_xml(F.col(column), body_ddl(fields, counts), XML_OPTIONS))
+    """Add ``into``, the parsed document; null if anything but comments follows the root element."""
+    parsed = F.from_xml(F.col(column), body_ddl(fields, counts), XML_OPTIONS)
+    return df.withColumn(into, F.when(ends_with_root(F.col(column)), parsed))
+
+
+def ends_with_root(body: Column) -> Column:
+    """Whether only comments and white space follow the last closing tag of the root's name.
+
+    The parser stops at the end of the root element and does not see more.
+    """
+    root = F.regexp_extract(body, r"(?s)^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<![^>]*>\s*)*<([^\s/>]+)", 1)
+    tail = F.call_function("substring_index", body, F.concat(F.lit("</"), root), F.lit(-1))
+    return (tail == body) | tail.rlike(r"(?s)^\s*>(?:\s|<!--.*?-->|<\?.*?\?>)*$")
 
 
 def is_malformed(into: str = "_xml") -> Column:

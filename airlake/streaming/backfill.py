@@ -27,15 +27,15 @@ from airlake.sources.json_pages import chosen_crawls, crawl_status
 from airlake.streaming.common import (
     EPOCH,
     null_safe_anti_join,
-    partition_filter,
     read_or_none,
     start_available_now,
     write_epoch,
+    written_before,
 )
 
-DAY_KEYS = ["region", "flight_date"]
+DAY_KEYS = ["flight_date", "region"]
 PAGE_STORE_SCHEMA = schemas.struct_type(*[(f.name, f.dataType) for f in schemas.FLIGHT_PAGES.fields], (EPOCH, schemas.L))
-PROGRESS_SCHEMA = schemas.struct_type(("region", schemas.S), ("flight_date", schemas.S), (EPOCH, schemas.L))
+PROGRESS_SCHEMA = schemas.struct_type(("flight_date", schemas.S), ("region", schemas.S), (EPOCH, schemas.L))
 
 
 def backfill_batch(page_store: str, output: str, progress: str):
@@ -51,22 +51,22 @@ def backfill_batch(page_store: str, output: str, progress: str):
         days = [tuple(r) for r in touched.collect()]
         if not days:
             return
-        dates = sorted({d for _, d in days})
-        store = spark.read.schema(PAGE_STORE_SCHEMA).parquet(page_store)
-        pages = store.filter(partition_filter("flight_date", dates) & (F.col(EPOCH) <= epoch))
-        pages = pages.join(spark.createDataFrame(days, "region string, flight_date string"), DAY_KEYS, "left_semi")
-        rows = raw_flight_rows(pages.drop(EPOCH)).persist()
+        dates = list({date for date, _ in days})
+        store = written_before(spark, page_store, PAGE_STORE_SCHEMA, "flight_date", dates, epoch + 1)
+        pages = store.join(spark.createDataFrame(days, "flight_date string, region string"), DAY_KEYS, "left_semi").drop(EPOCH)
+        status = crawl_status(pages).persist()
         try:
-            finished = chosen_crawls(crawl_status(pages.drop(EPOCH))).select(*DAY_KEYS)
+            finished = chosen_crawls(status).select(*DAY_KEYS)
             (
-                rows.write.mode("overwrite")
+                raw_flight_rows(pages, status)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("request_day", "request_region")
                 .parquet(output)
             )
             write_epoch(finished, progress, [], epoch)
         finally:
-            rows.unpersist()
+            status.unpersist()
 
     return run
 

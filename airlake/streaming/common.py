@@ -7,12 +7,13 @@ with ``foreachBatch``. Exactly-once output comes from two rules:
   dynamic partition overwrite, so a batch replayed after a failure replaces
   what its first attempt wrote instead of adding to it;
 * duplicates across batches are found by an anti-join against the rows
-  already written, read only from the partitions the batch touches and only
-  from earlier epochs (never the epoch being replayed).
+  already written, listed and read only in the partitions the batch touches
+  and only from earlier epochs (never the epoch being replayed).
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,9 +25,25 @@ from pyspark.sql.streaming import StreamingQuery
 EPOCH = "epoch"
 
 
-def read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_or_none(
+    spark: SparkSession, path: str, schema: T.StructType, partition_col: str | None = None, values: Sequence = ()
+) -> DataFrame | None:
+    """The table at ``path``, or None if there is none.
+
+    With ``partition_col`` only the folders of the given values are listed
+    and read, however many others the table has.
+    """
+    reader = spark.read.schema(schema)
     try:
-        return spark.read.schema(schema).parquet(path)
+        if partition_col is None:
+            return reader.parquet(path)
+        # Characters that a folder name may hold in escaped form match anything here; the filter is exact.
+        names = {NULL_PARTITION if v is None else re.sub(r"[^A-Za-z0-9_-]", "*", str(v)) for v in values}
+        found = reader.option("basePath", path).parquet(f"{path}/{partition_col}={{{','.join(sorted(names))}}}")
+        return found.filter(partition_filter(partition_col, values))
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -58,14 +75,18 @@ def written_before(
     epoch: int,
 ) -> DataFrame | None:
     """Rows already written to ``path`` in the given partitions by earlier epochs."""
-    df = read_or_none(spark, path, schema)
-    if df is None:
-        return None
-    return df.filter(partition_filter(partition_col, values) & (F.col(EPOCH) < epoch))
+    df = read_or_none(spark, path, schema, partition_col, values)
+    return None if df is None else df.filter(F.col(EPOCH) < epoch)
 
 
 def write_epoch(df: DataFrame, path: str, partition_by: Sequence[str], epoch: int) -> None:
-    """Write a batch into its own epoch partitions (a replay overwrites them)."""
+    """Write a batch into its own epoch partitions (a replay overwrites them).
+
+    Rows are gathered by partition first, so a partition gets few files;
+    Spark splits a partition that is too large for one task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     (
         df.withColumn(EPOCH, F.lit(epoch).cast("long"))
         .write.mode("overwrite")

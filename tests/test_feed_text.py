@@ -13,9 +13,11 @@ from airlake.functions.numbers import decimal_number
 from airlake.functions.parking import snapshot_wall_clock
 from airlake.operators.stats import regularized_beta
 from airlake.plans import flight_ingest
+from airlake.plans.quarantine import json_problems, xml_problems
+from airlake.sources.json_pages import page_records
 from airlake.sources.parking import derived_lots
 from airlake.sources.tables import read_table
-from airlake.sources.xml_pages import feed_items
+from airlake.sources.xml_pages import feed_items, xml_items
 
 
 def test_items_of_every_form_give_a_row(spark):
@@ -70,3 +72,33 @@ def test_rerun_of_one_region_keeps_the_others(spark, sf001, monkeypatch):
     assert 0 < some < everything
     assert spark.read.parquet(warehouse_for(spark, folder).raw("flight_data")).count() == everything
     assert run(pages.withColumn("http_status", F.lit(500).cast("long"))) == 0
+
+
+def test_json_bodies_are_read_strictly(spark):
+    # Each made-up body with the reason it is unusable for (None: usable) and its records' first clock.
+    cases = {
+        '{"data": [{"STD": 1.50E3, "ETD": 0.12345678901234567890123}, {"STD": "say \\"STD\\": 5,"}]}': (None, ["1.50E3", 'say "STD": 5,']),
+        '{"data": ["x", {"STD": null}]}\n': (None, [None, None]),
+        '{"data": []}': (None, []),
+        '{"data": {}}': ("error_envelope", []), "[]": ("error_envelope", []), "123": ("error_envelope", []),
+        "null": ("error_envelope", []), '{"data": null}': ("error_envelope", []),
+        "{'data': []}": ("malformed", []), '{"data": []} more': ("malformed", []), '{"data": []} }': ("malformed", []),
+        '{"data": []}, {"data": []}': ("malformed", []), "": ("malformed", []), "<html>": ("malformed", []),
+    }
+    pages = spark.createDataFrame(
+        [(i, 1, "R", "20240601", 1, 200, b) for i, b in enumerate(cases)],
+        "request_id long, batch_id long, region string, flight_date string, page_no long, http_status long, body string",
+    )
+    reasons = {r.request_id: r.reason for r in json_problems(pages).collect()}
+    assert [reasons.get(i) for i in range(len(cases))] == [reason for reason, _ in cases.values()]
+    records = page_records(pages).orderBy("request_id", "rec_index").collect()
+    assert [r.STD for r in records] == [std for _, stds in cases.values() for std in stds]
+    assert records[0].ETD == "0.12345678901234567890123"
+
+
+def test_text_after_the_xml_root_is_malformed(spark):
+    good = "<response><body><items><item><a>1</a></item></items></body></response>"
+    bodies = [good, f'<?xml version="1.0"?>\n<!-- made up -->{good}\n<!-- end -->\n', f"{good} more", f"{good}<x/>", f"{good}&amp;"]
+    pages = spark.createDataFrame([(i, "f", 200, b) for i, b in enumerate(bodies)], "request_id long, feed string, http_status long, body string")
+    assert sorted(r.request_id for r in xml_items(pages).collect()) == [0, 1]
+    assert sorted((r.request_id, r.reason) for r in xml_problems(pages, "f").collect()) == [(i, "malformed") for i in (2, 3, 4)]
