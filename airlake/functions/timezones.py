@@ -19,20 +19,6 @@ def to_kst(instant: ColumnOrName) -> Column:
     return F.convert_timezone(None, F.lit(KST), _c(instant))
 
 
-def kst_to_instant(wall_clock: ColumnOrName) -> Column:
-    """Korean wall clock (TIMESTAMP_NTZ) to the TIMESTAMP instant it names."""
-    w = _c(wall_clock)
-    return F.try_make_timestamp(
-        F.year(w), F.month(w), F.dayofmonth(w), F.hour(w), F.minute(w),
-        F.second(w).cast("decimal(16,6)"), F.lit(KST),
-    )
-
-
 def epoch_hour(instant: ColumnOrName) -> Column:
     """Whole UTC hours since the epoch of an instant."""
     return F.floor(F.unix_seconds(_c(instant)) / 3600).cast("long")
-
-
-def truncate_to_utc_hour(instant: ColumnOrName) -> Column:
-    """Instant truncated to its whole UTC hour, independent of the session zone."""
-    return F.timestamp_seconds(epoch_hour(instant) * 3600)

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from airlake import schemas
 from airlake.functions import clocks as C
 from airlake.functions.weather import whole_unit_weather
+from airlake.operators.filters import sentinel_to_null
 from airlake.operators.joins import (
     lookback_interval_join as _interval_join,
     scheduled_minute_join as _minute_join,
@@ -319,8 +320,7 @@ def lookback_interval_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_airline_delays(flights: DataFrame) -> DataFrame:
     """Delay minutes of the flights whose airline is known."""
-    airline = F.col("AIRLINE_KOREAN")
-    return flights.filter(airline.isNotNull() & (airline != "nan")).select(
+    return flights.filter(sentinel_to_null("AIRLINE_KOREAN").isNotNull()).select(
         "AIRLINE_KOREAN", "AIRPORT", "FLIGHT_DATE", "ETD", C.delay_minutes("STD", "ETD").alias("DELAY_TIME")
     )
 

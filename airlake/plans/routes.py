@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from airlake import schemas
 from airlake.functions.clocks import route_etd
 from airlake.operators.merge import upsert_new_wins
-from airlake.sinks.files import replace_table, write_snapshot
+from airlake.sinks.files import finish_replacement, replace_table, write_snapshot
 from airlake.sources.tables import read_table, table_or_empty
 from airlake.warehouse import warehouse_for
 
@@ -92,11 +92,13 @@ def flight_map_job(spark: SparkSession, data_dir: str, run_date: str | None = No
 
     Reads the existing map (empty on the first run), writes the merged map as
     a dated snapshot first and then replaces the map table from that snapshot,
-    so the table is never overwritten by a plan that is still reading it.
+    so the table is never overwritten by a plan that is still reading it, and
+    a run that stops in between loses no route.
     Running it again over the same inputs changes nothing.
     """
     wh = warehouse_for(spark, data_dir)
     table = wh.analytics("flight_map")
+    finish_replacement(spark, wh.snapshots("flight_map"), table)
     existing = table_or_empty(spark, table, schemas.FLIGHT_MAP)
     merged = flight_map(
         read_table(spark, data_dir, "flight_records"),

@@ -115,7 +115,7 @@ def raw_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     pulls = read_table(spark, data_dir, "weather_pulls")
     rows = raw_weather(pulls).withColumn("dt", F.substring("TM", 1, 8))
-    staged = stage_run(rows, wh.stage("weather_infor"), ["dt"], one_file_per_partition=True)
+    staged = stage_run(rows, wh.stage("weather_infor"), ["dt"])
     write_parquet_partitions(staged, wh.raw("weather_infor"), ["dt"])
     malformed_lines(pull_lines(pulls)).write.mode("overwrite").parquet(wh.quarantine("weather_lines"))
     return staged.select(*schemas.RAW_WEATHER.fieldNames())

@@ -71,15 +71,15 @@ def write_parquet_partitions(
     )
 
 
-def stage_run(df: DataFrame, path: str, partition_by: Sequence[str], one_file_per_partition: bool = False) -> DataFrame:
+def stage_run(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     """Write one run's rows to its stage, in place of the run before, and read them back.
 
     Publishing from the stage then touches the partitions of this run only.
+    A partition gets few files; Spark splits one that is too large for a task.
     """
     cols = list(partition_by)
     schema = T.StructType([*(f for f in df.schema.fields if f.name not in cols), *(df.schema[c] for c in cols)])
-    if one_file_per_partition:
-        df = df.repartition(writer_tasks(df.sparkSession), *[F.col(c) for c in cols])
+    df = df.hint("rebalance", *[F.col(c) for c in cols])
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*cols).parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path)
 
@@ -101,9 +101,17 @@ def replace_table(spark: SparkSession, source_path: str, table_path: str) -> Dat
     return spark.read.parquet(table_path)
 
 
-def append_table(df: DataFrame, table_path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a table (no key: callers overwrite by partition to rerun)."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(table_path)
+def finish_replacement(spark: SparkSession, snapshots_path: str, table_path: str) -> None:
+    """Replace a table again if the run before stopped while it did so.
+
+    A complete write leaves its mark last. A table without the mark gets the
+    newest complete snapshot, which holds all that the table should.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(table_path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(f"{table_path}/_SUCCESS")):
+        return
+    marks = list(files.globStatus(path(f"{snapshots_path}/snapshot_dt=*/_SUCCESS")) or [])
+    if marks:
+        newest = max(marks, key=lambda mark: mark.getModificationTime())
+        replace_table(spark, newest.getPath().getParent().toString(), table_path)

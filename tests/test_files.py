@@ -8,9 +8,11 @@ import tempfile
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airlake.plans import parking_ingest, routes
 from airlake.sinks.files import land_csv, read_landed_csv, write_parquet_partitions, write_snapshot
 from airlake.sources.files import csv_folder_scan, csv_scan, file_pattern_rows, first_file_rows, with_file_name
-from airlake.sources.tables import table_or_empty
+from airlake.sources.tables import read_table, table_or_empty
+from airlake.warehouse import warehouse_for
 
 SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("day", "a", "b")])
 
@@ -81,3 +83,21 @@ def test_table_or_empty_and_snapshot(spark):
     snap = write_snapshot(spark.createDataFrame([("d", "a", "b")], SCHEMA), f"{base}/snap", "2024-06-30")
     assert snap.endswith("snapshot_dt=2024-06-30")
     assert table_or_empty(spark, snap, SCHEMA).select(F.count("*")).first()[0] == 1
+
+
+def test_route_map_survives_a_run_that_stops_before_the_table_is_replaced(spark, sf001, monkeypatch):
+    folder = f"{sf001}-stopped"  # names the warehouse only
+    monkeypatch.setattr(routes, "read_table", lambda _, __, name: read_table(spark, sf001, name))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(routes, "replace_table", lambda *_: None)
+        routes.flight_map_job(spark, folder, "2024-06-01")
+    monkeypatch.setattr(routes, "read_table", lambda _, __, name: read_table(spark, sf001, name).limit(0))
+    keys = read_table(spark, sf001, "flight_records").select("UFID", "target_airport").distinct().count()
+    assert routes.flight_map_job(spark, folder, "2024-06-01").count() == keys > 0
+
+
+def test_one_landed_file_per_usable_poll(spark, sf001):
+    parking_ingest.parking_landing_job(spark, sf001)
+    landed = spark.read.text(warehouse_for(spark, sf001).landing("parking"), recursiveFileLookup=True).inputFiles()
+    polls = parking_ingest.parking_lots(read_table(spark, sf001, "parking_polls"))
+    assert len(landed) == polls.select("request_id").distinct().count() > 0

@@ -15,6 +15,7 @@ from airlake.plans.weather_ingest import type_weather_lines
 from airlake.sources.tables import read_table
 from airlake.sources.text_pulls import framed_text_records
 from airlake.streaming.backfill import backfill_batch, read_backfill_output
+from airlake.streaming.common import read_or_none, write_epoch
 from airlake.streaming.parking import parking_batch, read_parking_tables
 from airlake.streaming.weather import earliest_minutes, read_weather_table, weather_batch
 
@@ -80,3 +81,14 @@ def test_weather_lateness_bound_drops_only_late_pulls(spark, sf01):
     want = earliest_minutes(type_weather_lines(lines)).select(*got.columns)
     assert _rows(got) == _rows(want)
     assert on_time.count() < pulls.count()
+
+
+def test_a_batch_lists_only_the_partitions_it_touches(spark):
+    table = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/table"
+    schema = "v long, day string, epoch long"
+    for epoch, day in enumerate(["a", "b", None, "c:d", "e"]):
+        write_epoch(spark.createDataFrame([(epoch, day)], "v long, day string"), table, ["day"], epoch)
+    found = read_or_none(spark, table, schema, "day", [None, "c:d", "unknown"])
+    assert len(found.inputFiles()) == 2
+    assert sorted(r.v for r in found.collect()) == [2, 3]
+    assert read_or_none(spark, table, schema, "day", ["unknown"]) is None
