@@ -92,7 +92,8 @@ def test_t_and_f_tails():
 def test_ols_matches_numpy(spark):
     rng = np.random.default_rng(7)
     rows = []
-    fits = {}
+    fits, statistics = {}, {}
+    t_975 = {"A": 1.972204, "B": 2.004045}  # Student t with 195 and 55 degrees of freedom, from tables
     for g, n in (("A", 200), ("B", 60)):
         X_ = np.column_stack([rng.normal(20, 5, n), rng.uniform(10, 90, n), rng.normal(10100, 3, n), rng.gamma(2, 3, n)])
         y = 3 + X_ @ np.array([0.5, -0.2, 1.5, 0.8]) + rng.normal(0, 4, n)
@@ -104,6 +105,12 @@ def test_ols_matches_numpy(spark):
         s2 = resid @ resid / (n - 5)
         se = np.sqrt(np.diag(s2 * np.linalg.inv(D.T @ D)))
         fits[g] = (b, se, 1 - resid @ resid / ((y - y.mean()) @ (y - y.mean())))
+        sse, sst = resid @ resid, (y - y.mean()) @ (y - y.mean())
+        llf = -n / 2 * (np.log(2 * np.pi) + np.log(sse / n) + 1)
+        statistics[g] = {
+            "Adj_R_squared": 1 - (sse / (n - 5)) / (sst / (n - 1)), "F_statistic": (sst - sse) / 4 / s2,
+            "Log_Likelihood": llf, "AIC": 10 - 2 * llf, "BIC": 5 * np.log(n) - 2 * llf, "Df_Model": 4,
+        }
     rows += [("tiny", 1, 1.0, 2.0, 3.0, 4.0), ("tiny", 2, 2.0, 3.0, 4.0, 5.0)]
     rows += [("constant_x", i, 5.0, float(i), float(i * i), 1.0 + i % 3) for i in range(10)]
     df = spark.createDataFrame(rows, "g string, y long, TA double, HM double, PA double, WS10 double")
@@ -112,7 +119,13 @@ def test_ols_matches_numpy(spark):
     for g, (b, se, r2) in fits.items():
         for i, name in enumerate(["const", "TA", "HM", "PA", "WS10"]):
             assert by[(g, name)].coef == pytest.approx(b[i], rel=1e-7, abs=1e-7)
-            assert by[(g, name)].std_err == pytest.approx(se[i], rel=1e-7)
+            row = by[(g, name)]
+            assert row.std_err == pytest.approx(se[i], rel=1e-7)
+            assert row.t == pytest.approx(b[i] / se[i], rel=1e-6)
+            assert (row.p_value < 0.05) == (abs(row.t) > t_975[g])
+            assert (row.conf_low, row.conf_high) == pytest.approx((b[i] - t_975[g] * se[i], b[i] + t_975[g] * se[i]), rel=1e-4)
+            for column, value in statistics[g].items():
+                assert row[column] == pytest.approx(value, rel=1e-7), column
         assert by[(g, "TA")].R_squared == pytest.approx(r2, abs=1e-10)
         assert by[(g, "TA")].Df_Residuals == by[(g, "TA")].No_Observations - 5
     assert len([k for k in by if k[0] == "tiny"]) == 5
