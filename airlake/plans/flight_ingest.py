@@ -117,13 +117,18 @@ def type_flight_records(rec: DataFrame) -> DataFrame:
     )
 
 
+def raw_rows_of_landed(landed: DataFrame) -> DataFrame:
+    """Landed records, with ``region`` and ``page_day``, as raw flight rows: one for each raw-layer hub they touch."""
+    return type_flight_records(hub_fanout(landed, schemas.HUBS_RAW))
+
+
 def raw_flight_rows(pages: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Chosen-crawl records touching a hub, once per raw-layer hub, typed.
 
     Keeps the requested day and feed region as ``request_day`` and
     ``request_region`` (the partition of the row).
     """
-    return type_flight_records(hub_fanout(landing_records(pages, status), schemas.HUBS_RAW))
+    return raw_rows_of_landed(landing_records(pages, status))
 
 
 RAW_FLIGHT_COLUMNS = schemas.RAW_FLIGHTS.fieldNames()

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from airlake import schemas
 from airlake.functions import parking as P
+from airlake.functions.clocks import packed_date
 from airlake.functions.timezones import to_kst
 from airlake.plans.quarantine import xml_problems
 from airlake.sinks.files import land_csv, stage_run, write_parquet_partitions
 from airlake.sources.parking import LOT_COLUMNS, parking_lots
 from airlake.sources.tables import read_table
-from airlake.warehouse import warehouse_for
+from airlake.warehouse import Warehouse, warehouse_for
 
 AIRPORT_CODES = ("GMP", "CJU", "INT")
 LANDING_COLUMNS = ["request_id", "airport_code", *LOT_COLUMNS]
@@ -73,8 +74,20 @@ def raw_parking(polls: DataFrame) -> DataFrame:
     return earliest_snapshots(parking_lots(polls)).select(*LOT_COLUMNS)
 
 
-def _event_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("dt", F.date_format(P.snapshot_wall_clock("datetm"), "yyyy-MM-dd"))
+def with_event_date(df: DataFrame) -> DataFrame:
+    """Add ``dt``, the day of each snapshot; null if its first eight digits are no date."""
+    return df.withColumn("dt", F.date_format(packed_date(F.col("datetm").cast("string")), "yyyy-MM-dd"))
+
+
+def airport_table(wh: Warehouse, code: str) -> str:
+    return wh.raw(f"parking_data_{code.lower()}")
+
+
+def publish_by_airport(staged: DataFrame, wh: Warehouse) -> None:
+    """Put staged snapshots into each airport's raw table, in place of the same days."""
+    for code in AIRPORT_CODES:
+        rows = staged.filter(F.col("airport_code") == code).select(*LOT_COLUMNS, "dt")
+        write_parquet_partitions(rows, airport_table(wh, code), ["dt"])
 
 
 def raw_parking_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +95,9 @@ def raw_parking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     each airport's table, which replaces only these dates. Returns the rows of this run."""
     wh = warehouse_for(spark, data_dir)
     snaps = earliest_snapshots(parking_lots(read_table(spark, data_dir, "parking_polls")))
-    rows = _event_date(snaps).select(*LOT_COLUMNS, "airport_code", "dt")
+    rows = with_event_date(snaps).select(*LOT_COLUMNS, "airport_code", "dt")
     staged = stage_run(rows, wh.stage("parking_data"), ["airport_code", "dt"])
-    for code in AIRPORT_CODES:
-        table = wh.raw(f"parking_data_{code.lower()}")
-        rows = staged.filter(F.col("airport_code") == code).select(*LOT_COLUMNS, "dt")
-        write_parquet_partitions(rows, table, ["dt"])
+    publish_by_airport(staged, wh)
     return staged.filter(F.col("airport_code").isin(*AIRPORT_CODES)).select(*LOT_COLUMNS)
 
 

@@ -52,14 +52,11 @@ def weather_landing(pulls: DataFrame) -> DataFrame:
 
 
 def malformed_lines(lines: DataFrame, typed: bool = True) -> DataFrame:
-    """Lines with a wrong field count or, if they are to be ``typed``, a non-numeric station or measure."""
-    f = F.col("fields")
-    idx = {name: i for i, name in enumerate(TEXT_FIELDS)}
-    bad_count = F.size(f) != N_FIELDS
-    not_numeric = f[idx["S"]].try_cast("long").isNull()
-    for m in MEASURES:
-        not_numeric = not_numeric | decimal_number(f[idx[m]]).isNull()
-    reason = F.when(bad_count, F.lit("field_count")).when(not_numeric & typed, F.lit("not_numeric"))
+    """Lines with a wrong field count or, if they are to be ``typed``, hub-station lines with a non-numeric measure."""
+    text = F.struct(*TP.fields_to_columns(F.col("fields")))
+    hub = text["S"].try_cast("long").isin(*schemas.HUB_STATIONS)
+    not_numeric = hub & F.exists(F.array(*[text[m] for m in MEASURES]), lambda x: decimal_number(x).isNull())
+    reason = F.when(F.size("fields") != N_FIELDS, F.lit("field_count")).when(not_numeric & typed, F.lit("not_numeric"))
     return lines.select("request_id", "run_at", "line_no", "fields", reason.alias("reason")).filter(
         F.col("reason").isNotNull()
     )
@@ -88,20 +85,20 @@ def weather_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed_csv(spark, path, LANDING_SCHEMA).select("run_at", "line_no", *TEXT_FIELDS)
 
 
-def type_weather_lines(lines: DataFrame, stations=schemas.HUB_STATIONS) -> DataFrame:
-    """Well-formed hub-station lines as raw weather rows (values unchanged)."""
-    f = F.col("fields")
-    idx = {name: i for i, name in enumerate(TEXT_FIELDS)}
-    s = f[idx["S"]].try_cast("long")
-    ok = (F.size(f) == N_FIELDS) & s.isNotNull()
-    for m in MEASURES:
-        ok = ok & decimal_number(f[idx[m]]).isNotNull()
-    typed = lines.filter(ok).select(
-        "request_id", "run_at", "fetched_at",
-        s.alias("S"), f[idx["TM"]].alias("TM"),
-        *[f[idx[m]].try_cast("double").alias(m) for m in MEASURES],
-    )
-    return typed.filter(F.col("S").isin(*stations))
+def type_weather_text(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Hub-station lines of 27 text fields as raw weather rows (values unchanged), after the ``keep`` columns.
+
+    Lines with a measure that is not a decimal number are left out.
+    """
+    typed = text.select(*keep, F.col("S").try_cast("long").alias("S"), "TM", *[decimal_number(F.col(m)).alias(m) for m in MEASURES])
+    return typed.filter(F.col("S").isin(*schemas.HUB_STATIONS)).dropna(subset=MEASURES)
+
+
+def type_weather_lines(lines: DataFrame) -> DataFrame:
+    """Well-formed hub-station lines as raw weather rows, with their request."""
+    keep = ("request_id", "run_at", "fetched_at")
+    well_formed = lines.filter(F.size("fields") == N_FIELDS)
+    return type_weather_text(well_formed.select(*keep, *TP.fields_to_columns(F.col("fields"))), keep)
 
 
 def raw_weather(pulls: DataFrame) -> DataFrame:

@@ -84,6 +84,12 @@ def stage_run(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFram
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+def append_table(df: DataFrame, path: str) -> DataFrame:
+    """Add rows to a table, replacing nothing, and read the table back."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_snapshot(df: DataFrame, snapshots_path: str, snapshot_dt: str) -> str:
     """Dated Parquet copy under ``snapshot_dt=<date>``; returns its folder."""
     out = f"{snapshots_path}/snapshot_dt={snapshot_dt}"
