@@ -11,6 +11,8 @@ the quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,8 +40,11 @@ def airport_table(tables_root: str, code: str) -> str:
     return f"{tables_root}/parking_data_{code.lower()}"
 
 
-def parking_batch(tables_root: str, quarantine_path: str):
-    """The ``foreachBatch`` function of the parking stream."""
+def parking_batch(tables_root: str, quarantine_path: str, then: Callable[[list[str | None]], None] | None = None):
+    """The ``foreachBatch`` function of the parking stream.
+
+    ``then`` is called after each batch with the days whose tables it may have changed.
+    """
 
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -64,6 +69,8 @@ def parking_batch(tables_root: str, quarantine_path: str):
                 rows = fresh.filter(F.col("airport_code") == code).select(*LOT_COLUMNS, "dt")
                 write_epoch(rows, airport_table(tables_root, code), ["dt"], epoch)
             fresh.unpersist()
+            if then:
+                then(days)
         finally:
             snaps.unpersist()
 
@@ -80,11 +87,11 @@ def start_parking_stream(
     )
 
 
-def read_parking_tables(spark, tables_root: str) -> DataFrame:
-    """The raw parking tables of all airports, lot columns only."""
+def read_parking_tables(spark, tables_root: str, days: Sequence[str] | None = None) -> DataFrame:
+    """The raw parking tables of all airports: lot columns only; on request only some days."""
     out = None
     for code in AIRPORT_CODES:
-        t = read_or_none(spark, airport_table(tables_root, code), TABLE_SCHEMA)
+        t = read_or_none(spark, airport_table(tables_root, code), TABLE_SCHEMA, None if days is None else "dt", days or ())
         if t is None:
             continue
         t = t.select(*LOT_COLUMNS)
