@@ -16,6 +16,7 @@ from airlake.sources.tables import read_table
 from airlake.sources.text_pulls import framed_text_records
 from airlake.streaming.backfill import backfill_batch, read_backfill_output
 from airlake.streaming.common import read_or_none, write_epoch
+from airlake.streaming.full_lots import full_spells, read_full_lots, runs_of_days, start_full_lots_stream
 from airlake.streaming.parking import parking_batch, read_parking_tables
 from airlake.streaming.weather import earliest_minutes, read_weather_table, weather_batch
 
@@ -92,3 +93,14 @@ def test_a_batch_lists_only_the_partitions_it_touches(spark):
     assert len(found.inputFiles()) == 2
     assert sorted(r.v for r in found.collect()) == [2, 3]
     assert read_or_none(spark, table, schema, "day", ["unknown"]) is None
+
+
+def test_full_lots_with_late_polls_and_restart(spark, sf001):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    polls = read_table(spark, sf001, "parking_polls")
+    third = F.pmod("request_id", F.lit(3))  # each start finds polls from between those before
+    for k in range(3):
+        polls.filter(third == k).write.mode("append").parquet(f"{base}/polls")
+        start_full_lots_stream(spark, f"{base}/polls", f"{base}/raw", f"{base}/quarantine", f"{base}/runs", f"{base}/checkpoint").awaitTermination()
+    want = full_spells(runs_of_days(parking_ingest.raw_parking(polls)))
+    assert _rows(read_full_lots(spark, f"{base}/runs")) == _rows(want) != []
