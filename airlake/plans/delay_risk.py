@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.functions import clocks as C
-from airlake.plans.operations import LATE_MINUTES, hour_of, weather_by_hour
+from airlake.plans.operations import LATE_MINUTES, weather_by_hour, with_hour
 from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
 
@@ -34,14 +34,13 @@ CAUTION = 20.0
 
 def known_before(flights: DataFrame, weather: DataFrame, stations: DataFrame) -> DataFrame:
     """``FEATURES`` as text for flight rows with a scheduled clock, beside their columns; what is missing is ''."""
-    due = hour_of(C.departure_minute("FLIGHT_DATE", "STD"))
     hourly = weather_by_hour(weather, stations).select(
-        F.col("AIRPORT_CODE").alias("AIRPORT"), F.timestamp_add("HOUR", F.lit(1), F.col("hour")).alias("due"),
+        F.col("AIRPORT_CODE").alias("AIRPORT"), F.timestamp_add("HOUR", F.lit(1), F.col("hour")).alias("hour"),
         F.least(F.round("WS10"), F.lit(15)).cast("int").alias("wind"), (F.col("RN") > 0).alias("rain"),
     )
-    rows = flights.withColumn("due", due).join(hourly, ["AIRPORT", "due"], "left")
+    rows = with_hour(flights, C.departure_datetime("FLIGHT_DATE", "STD")).join(hourly, ["AIRPORT", "hour"], "left")
     rows = rows.withColumns({"weekday": F.weekday("FLIGHT_DATE"), "due_hour": C.clock_hour("STD")})
-    return rows.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in FEATURES}).drop("due")
+    return rows.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in FEATURES}).drop("hour")
 
 
 def flights_with_outcome(flights: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def fit_delay_model(counts: DataFrame) -> PipelineModel:
     rows = counts.select(*FEATURES, F.col("late").cast("double").alias("label"), F.col("flights").cast("double")).unionByName(prior)
     total = rows.agg(F.sum("flights")).first()[0]
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=1 << 14)
-    regression = LogisticRegression(weightCol="flights", regParam=CAUTION / total, standardization=False, maxIter=50)
+    regression = LogisticRegression(weightCol="flights", regParam=CAUTION / total, standardization=False, maxIter=50, tol=1e-4)
     return PipelineModel([hasher, regression.fit(hasher.transform(rows))])
 
 

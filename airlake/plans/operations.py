@@ -47,18 +47,20 @@ def parking_peak_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parking_peak_hours(raw_parking(read_table(spark, data_dir, "parking_polls")))
 
 
-def hour_of(minute_number: Column) -> Column:
-    """The start of the hour that holds a number of minutes since 1970."""
-    return C.minute_to_ntz(minute_number - F.pmod(minute_number, F.lit(60)))
+def with_hour(rows: DataFrame, minute: Column) -> DataFrame:
+    """Add ``hour``, the start of the hour of a wall-clock ``minute``.
+
+    The minute gets a column of its own, so that it is worked out once a row.
+    """
+    timed = rows.withColumn("minute", minute)
+    return timed.withColumn("hour", F.timestamp_add("MINUTE", -F.minute("minute"), F.col("minute"))).drop("minute")
 
 
 def flights_by_hour(flights: DataFrame) -> DataFrame:
     """Different flights, and late ones among them, per airport and scheduled hour."""
     late = (F.col("ETD") != 0) & (C.delay_minutes("STD", "ETD") >= LATE_MINUTES)
-    rows = flights.filter(F.col("UFID").isNotNull() & (F.col("STD") != 0)).select(
-        F.col("AIRPORT").alias("AIRPORT_CODE"), hour_of(C.departure_minute("FLIGHT_DATE", "STD")).alias("hour"), "UFID",
-        F.coalesce(late, F.lit(False)).alias("late"),
-    )
+    rows = with_hour(flights.filter(F.col("UFID").isNotNull() & (F.col("STD") != 0)), C.departure_datetime("FLIGHT_DATE", "STD"))
+    rows = rows.select(F.col("AIRPORT").alias("AIRPORT_CODE"), "hour", "UFID", F.coalesce(late, F.lit(False)).alias("late"))
     each = rows.filter("hour is not null").groupBy("AIRPORT_CODE", "hour", "UFID").agg(F.max("late").alias("late"))
     return each.groupBy("AIRPORT_CODE", "hour").agg(F.count("*").alias("flights"), F.count_if("late").alias("late_flights"))
 
@@ -67,17 +69,14 @@ def weather_by_hour(weather: DataFrame, stations: DataFrame) -> DataFrame:
     """Mean temperature, wind and rain per airport and hour, in whole units; repeated rows count once."""
     rows = weather.join(stations.select("S", "AIRPORT_CODE").distinct(), "S").distinct()
     mean = lambda c: (F.avg(F.when(F.col(c) != MISSING, F.col(c))) / 10).alias(c)
-    rows = rows.withColumn("hour", hour_of(C.packed_minute_number("TM"))).filter("hour is not null")
-    return rows.groupBy("AIRPORT_CODE", "hour").agg(mean("TA"), mean("WS10"), mean("RN"))
+    return with_hour(rows, C.packed_minute_ntz("TM")).filter("hour is not null").groupBy("AIRPORT_CODE", "hour").agg(mean("TA"), mean("WS10"), mean("RN"))
 
 
 def parking_by_hour(polls: DataFrame) -> DataFrame:
     """Occupied share of all spaces per airport and hour, from lots with known counts."""
     code = F.when(F.col("airport_code") == "INT", "ICN").otherwise(F.col("airport_code"))
-    taken = F.when(snapshot_wall_clock("datetm").isNotNull(), C.packed_minute_number(F.col("datetm").cast("string")))
-    lots = earliest_snapshots(parking_lots(polls)).select(
-        code.alias("AIRPORT_CODE"), hour_of(taken).alias("hour"), "parkingOccupiedSpace", "parkingTotalSpace"
-    )
+    taken = F.when(snapshot_wall_clock("datetm").isNotNull(), C.packed_minute_ntz(F.col("datetm").cast("string")))
+    lots = with_hour(earliest_snapshots(parking_lots(polls)), taken).withColumn("AIRPORT_CODE", code)
     known = lots.filter("hour is not null and parkingOccupiedSpace is not null and parkingTotalSpace != 0")
     use = F.try_divide(F.sum("parkingOccupiedSpace").cast("double"), F.sum("parkingTotalSpace").cast("double"))
     return known.groupBy("AIRPORT_CODE", "hour").agg(use.alias("parking_use"))
