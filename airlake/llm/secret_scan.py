@@ -3,8 +3,10 @@
 Patterns find assignments of passwords and tokens, cloud access keys and long
 hexadecimal runs. Beyond them, any long string near a word that announces a
 secret is a candidate. Zstandard compresses its surroundings with and without
-it, primed with ordinary identifiers; names, paths and repeated values cost few
-more bytes, random keys nearly their whole length.
+it, primed with ordinary identifiers; names and paths cost few more bytes,
+random keys nearly their whole length. What a candidate shares with its
+surroundings is blanked there first, so copies of a key don't explain each
+other. Wherever else the value of a secret stands in the text, it is one too.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 # Words that announce a secret, and the long strings that may be one.
 ANNOUNCED = re.compile(r"password|passwd|passphrase|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credential|authorization|bearer", re.ASCII | re.IGNORECASE)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{20,}")
+# The fewest characters of a value, and of a run that counts as a copy.
+LEAST = 12
 
 # Words that identifiers in source code and configuration are made of.
 IDENTIFIER_WORDS = (
@@ -50,6 +54,18 @@ def identifier_dictionary(words: list[str]) -> bytes:
     return " ".join([*forms, "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]).encode()
 
 
+def without_copies(text: str, value: str) -> str:
+    """``text`` with blanks for every run of ``LEAST`` characters or more that ``value`` holds too."""
+    runs = {value[i : i + LEAST] for i in range(len(value) - LEAST + 1)}
+    out, done = [], 0
+    for at in range(len(text) - LEAST + 1):
+        if text[at : at + LEAST] in runs:
+            first = max(at, done)
+            out += [text[done:first], " " * (at + LEAST - first)]
+            done = at + LEAST
+    return "".join([*out, text[done:]])
+
+
 class NoveltyMeter:
     """Compressed bytes that a string adds to its surroundings."""
 
@@ -58,9 +74,33 @@ class NoveltyMeter:
         self._compress = zstandard.ZstdCompressor(level=3, dict_data=own, write_checksum=False, write_content_size=False).compress
 
     def added_bytes(self, text: str, start: int, end: int, around: int) -> int:
-        before, after = text[max(0, start - around) : start], text[end : end + around]
-        with_it = self._compress((before + text[start:end] + after).encode())
-        return len(with_it) - len(self._compress((before + after).encode()))
+        value, more = text[start:end], LEAST - 1  # a copy may reach over the edge
+        before = without_copies(text[max(0, start - around - more) : start], value)[-around:]
+        after = without_copies(text[end : end + around + more], value)[:around]
+        return len(self._compress((before + value + after).encode())) - len(self._compress((before + after).encode()))
+
+
+def find_copies(text: str, values: set[str]) -> list[tuple[int, int]]:
+    """Start and end of each run of text that copies of ``values`` cover.
+
+    Punctuation at a value's ends may belong to the sentence around it, and a
+    name with an equals sign may precede it, so copies without them count too.
+    """
+    bare = {v: v.strip("=.~/_-") for v in values}
+    wanted = {b if len(b) >= LEAST else v for v, b in bare.items() if b}
+    wanted |= {part for v in wanted if len(part := v.rpartition("=")[2]) >= LEAST}
+    sizes: dict[str, set[int]] = {}
+    for value in wanted:
+        sizes.setdefault(value[:LEAST], set()).add(len(value))
+    runs: list[tuple[int, int]] = []
+    for at in range(len(text) - LEAST + 1 if wanted else 0):
+        if head := sizes.get(text[at : at + LEAST]):
+            end = max((at + size for size in head if text[at : at + size] in wanted), default=at)
+            if runs and at < runs[-1][1]:
+                runs[-1] = runs[-1][0], max(end, runs[-1][1])
+            elif end > at:
+                runs.append((at, end))
+    return runs
 
 
 def find_secrets(text: str, meter: NoveltyMeter, around: int = 256, reach: int = 48, least_share: float = 0.6) -> list[tuple[str, int, int, int]]:
@@ -68,13 +108,15 @@ def find_secrets(text: str, meter: NoveltyMeter, around: int = 256, reach: int =
 
     A string within ``reach`` characters after an announcing word is ``novel``
     if it overlaps no pattern's span, holds digits and letters, and adds at
-    least ``least_share`` compressed bytes a character.
+    least ``least_share`` compressed bytes a character. So is every further
+    copy of an assigned or novel value, wherever it stands.
     """
-    spans = [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
+    assigned = [m for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= LEAST]
+    spans = [("assign", m.start(), m.end()) for m in assigned]
     spans += [("access", m.start(), m.end()) for m in ACCESS.finditer(text)]
     spans += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
     taken = sorted(s[1:] for s in spans)
-    seen = set()
+    seen, values = set(), {m[2] for m in assigned}
     for word in ANNOUNCED.finditer(text):
         for m in CANDIDATE.finditer(text, word.end()):
             start, end = m.span()
@@ -86,6 +128,13 @@ def find_secrets(text: str, meter: NoveltyMeter, around: int = 256, reach: int =
             seen.add(start)
             if meter.added_bytes(text, start, end, around) >= least_share * (end - start):
                 spans.append(("novel", start, end))
+                values.add(value)
+    known, reached = sorted((s[1:] for s in spans), reverse=True), 0
+    for start, end in find_copies(text, values):
+        while known and known[-1][0] <= start:
+            reached = max(reached, known.pop()[1])
+        if end > reached:
+            spans.append(("novel", start, end))
     return sorted(((k, a, b, meter.added_bytes(text, a, b, around)) for k, a, b in spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
