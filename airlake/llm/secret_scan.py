@@ -1,9 +1,9 @@
 """Credentials in text: fixed patterns, and strings that context can't explain.
 
 Patterns find assignments of passwords and tokens, cloud access keys and long
-hexadecimal runs. Beyond them, any long string near a word that announces a
+hexadecimal runs. Beyond them, any string of 12 characters or more near a word that announces a
 secret is a candidate. Zstandard compresses its surroundings with and without
-it, primed with ordinary identifiers; names and paths cost few more bytes,
+it, primed with ordinary words and identifiers; names and paths cost few more bytes,
 random keys nearly their whole length. What a candidate shares with its
 surroundings is blanked there first, so copies of a key don't explain each
 other. Wherever else the value of a secret stands in the text, it is one too.
@@ -27,9 +27,9 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-# Words that announce a secret, and the long strings that may be one.
+# Words that announce a secret, and the strings that may be one.
 ANNOUNCED = re.compile(r"password|passwd|passphrase|secret|token|api[_-]?key|private[_-]?key|access[_-]?key|credential|authorization|bearer", re.ASCII | re.IGNORECASE)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{12,}")
 # The fewest characters of a value, and of a run that counts as a copy.
 LEAST = 12
 
@@ -46,12 +46,40 @@ IDENTIFIER_WORDS = (
     "version window write"
 ).split()
 
+# Long words of ordinary text, whose parts most others share.
+LONG_WORDS = (
+    "accessibility accommodation accomplishments accountability acknowledgement administrators advertisements alphabetical alternatively "
+    "announcements anniversary appropriately approximately architecture arrangements assignments associations automatically availability "
+    "backwards-compatible bibliography characteristics circumstances collaboration combinations commercial communications comparisons compatibility "
+    "compilation completely comprehensive concatenation concentration conditionally confidentiality congratulations consequences considerably "
+    "constraints constructor contributions conventional conversations corresponding cryptographic demonstration dependencies descriptions "
+    "destination determination developments differences disappointed discussions distinguished distribution documentation effectiveness "
+    "electronically encyclopedia enhancements entertainment environmental equivalently establishment everything exceptionally experimental "
+    "explanations extraordinary fundamentally generalization governmental headquarters hexadecimal identification immediately implementation "
+    "improvements incorporated independently individually industrial inheritance initialization installation institutions instructions intellectual "
+    "international interpretation introduction investigation knowledgeable limitations manufacturers mathematical measurements microprocessor "
+    "modifications multiplication neighbourhood nevertheless normalization notifications occasionally opportunities organizations parliamentary "
+    "participants particularly performance permissions perspective philosophical photographers possibilities practically precautions preferences "
+    "presentation previously probabilities professional programming pronunciation psychological publications qualifications questionable "
+    "recommendations reconstruction registration relationships representatives requirements responsibilities restrictions revolutionary "
+    "satisfaction scholarship significantly simultaneously sophisticated specifications straightforward strengthening subsequently substitution "
+    "successfully sufficiently surroundings synchronization technological temporarily throughout traditional transactions transformation "
+    "transportation unavailable uncomfortable understanding undocumented unfortunately universities unnecessarily vulnerabilities whatsoever "
+    "withdrawal worldwide"
+)
+# Stands before short surroundings: in a few bytes alone, any word would seem novel.
+PLAIN_TEXT = (
+    "When the old boat came into the quiet harbour, nobody on the quay knew where it had been. Five men jumped off, tied it up and walked away; "
+    "just one of them looked back. He was very young, and his hat was too big. Do you think we could ask him what he saw? It is 10 or 20 miles to "
+    "the next village, by the way."
+)
+
 
 def identifier_dictionary(words: list[str]) -> bytes:
-    """Identifiers in the usual spellings, as a raw compression dictionary."""
+    """Long words, and identifiers in the usual spellings, as a raw compression dictionary."""
     pairs = list(zip(words, words[1:] + words[:1], strict=True))
     forms = [f"{a}_{b} {a}{b.title()} {a}-{b}.{a} {a.upper()}_{b.upper()} {a.title()}{b.title()}/{a}" for a, b in pairs]
-    return " ".join([*forms, "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]).encode()
+    return " ".join([LONG_WORDS, *forms, "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]).encode()
 
 
 def without_copies(text: str, value: str) -> str:
@@ -67,17 +95,23 @@ def without_copies(text: str, value: str) -> str:
 
 
 class NoveltyMeter:
-    """Compressed bytes that a string adds to its surroundings."""
+    """Compressed bytes that a string adds to its surroundings.
+
+    For short strings the figure depends on where the surroundings happen to
+    end, so it is the mean over three widths.
+    """
 
     def __init__(self, dictionary: bytes):
         own = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self._compress = zstandard.ZstdCompressor(level=3, dict_data=own, write_checksum=False, write_content_size=False).compress
+        self._compress = zstandard.ZstdCompressor(level=19, dict_data=own, write_checksum=False, write_content_size=False).compress
 
-    def added_bytes(self, text: str, start: int, end: int, around: int) -> int:
+    def added_bytes(self, text: str, start: int, end: int, around: int) -> float:
         value, more = text[start:end], LEAST - 1  # a copy may reach over the edge
-        before = without_copies(text[max(0, start - around - more) : start], value)[-around:]
+        before = PLAIN_TEXT + without_copies(text[max(0, start - around - more) : start], value)[-around:]
         after = without_copies(text[end : end + around + more], value)[:around]
-        return len(self._compress((before + value + after).encode())) - len(self._compress((before + after).encode()))
+        widths = (around, around * 3 // 4, around // 2)
+        size = lambda middle, n: len(self._compress((before[-n:] + middle + after[:n]).encode()))
+        return sum(size(value, n) - size("", n) for n in widths) / len(widths)
 
 
 def find_copies(text: str, values: set[str]) -> list[tuple[int, int]]:
@@ -103,13 +137,14 @@ def find_copies(text: str, values: set[str]) -> list[tuple[int, int]]:
     return runs
 
 
-def find_secrets(text: str, meter: NoveltyMeter, around: int = 256, reach: int = 48, least_share: float = 0.6) -> list[tuple[str, int, int, int]]:
+def find_secrets(text: str, meter: NoveltyMeter, around: int = 256, reach: int = 48, least_share: float = 0.6, least_of_letters: float = 0.7) -> list[tuple[str, int, int, int]]:
     """Kind, start, end and added bytes of each secret; spans in code points.
 
     A string within ``reach`` characters after an announcing word is ``novel``
-    if it overlaps no pattern's span, holds digits and letters, and adds at
-    least ``least_share`` compressed bytes a character. So is every further
-    copy of an assigned or novel value, wherever it stands.
+    if it overlaps no pattern's span, holds letters, and adds at least
+    ``least_share`` compressed bytes a character, or ``least_of_letters`` if it
+    holds no digits, as long words do. So is every further copy of an assigned
+    or novel value, wherever it stands.
     """
     assigned = [m for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= LEAST]
     spans = [("assign", m.start(), m.end()) for m in assigned]
@@ -123,10 +158,11 @@ def find_secrets(text: str, meter: NoveltyMeter, around: int = 256, reach: int =
             if start > word.end() + reach:
                 break
             value = m.group()
-            if start in seen or any(a < end and start < b for a, b in taken) or not (any(map(str.isdigit, value)) and any(map(str.isalpha, value))):
+            if start in seen or any(a < end and start < b for a, b in taken) or not any(map(str.isalpha, value)):
                 continue
             seen.add(start)
-            if meter.added_bytes(text, start, end, around) >= least_share * (end - start):
+            share = least_share if any(map(str.isdigit, value)) else least_of_letters
+            if meter.added_bytes(text, start, end, around) >= share * (end - start):
                 spans.append(("novel", start, end))
                 values.add(value)
     known, reached = sorted((s[1:] for s in spans), reverse=True), 0
@@ -135,7 +171,7 @@ def find_secrets(text: str, meter: NoveltyMeter, around: int = 256, reach: int =
             reached = max(reached, known.pop()[1])
         if end > reached:
             spans.append(("novel", start, end))
-    return sorted(((k, a, b, meter.added_bytes(text, a, b, around)) for k, a, b in spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+    return sorted(((k, a, b, round(meter.added_bytes(text, a, b, around))) for k, a, b in spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", dictionary: bytes | None = None) -> DataFrame:
