@@ -23,13 +23,18 @@ from pyspark.sql import functions as F
 from airlake.llm.common import scan, text_slices
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|math|iframe|title|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|annotation|annotation-xml)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*/>"""
+    r"|<(script|style|noscript|template|svg|annotation|annotation-xml|iframe|title|textarea)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
     re.IGNORECASE | re.DOTALL,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-# Elements that don't interrupt a line of text, and those without an end tag.
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+# Elements of formulas, all that don't interrupt a line of text, and those without an end tag.
+FORMULA = (
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle "
+    "msub msubsup msup mtable mtd mtext mtr munder munderover none semantics"
+)
+INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()) | frozenset(FORMULA.split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 PATH_BUCKETS, WORD_BUCKETS, PLAIN = 96, 32, 4
@@ -64,7 +69,7 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if not m[3]:
             continue
         tag = m[3].lower()
-        if tag == "br":
+        if tag in ("br", "mtd"):
             text.append(" ")
         if tag in INLINE:
             in_link = not m[2] if tag == "a" else in_link

@@ -32,6 +32,15 @@ def test_main_text(spark, labeller):
     assert texts[0] == "A title\n\nFirst & bold text.\n\nSecond one here." and texts[1] == texts[2] == texts[4] == ""
 
 
+def test_drawings_formulas_and_custom_elements_keep_the_text_around_them():
+    page = (
+        """<p>One <svg class="a>b" /> two.</p><p>Three <math/> four.</p><template-card>Five.</template-card><svg><text>drawn</text></svg>"""
+        "<p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding=tex>x = 2</annotation></semantics></math> holds.</p>"
+        "<template><p>Not shown.</p></template><title-bar>Six.</title-bar>"
+    )
+    assert [text for _, text, _ in page_text.read_blocks(page)] == ["One two.", "Three four.", "Five.", "So x=2 holds.", "Six."]
+
+
 def test_urls(spark):
     cases = {
         "http://A.Example.com/en/1?x": ("a.example.com", "/en/1", "example.com/en/", "block"),
