@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm.common import new_folder, scan
@@ -58,15 +58,21 @@ def simhash(text: str, shingle_words: int, seed: int = 42) -> int:
     return int.from_bytes(np.packbits(2 * sums > len(hashes), bitorder="little").tobytes(), "little")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``fingerprint`` (64 bits as a signed long) of every row; null counts as empty."""
+def fingerprints(docs: DataFrame, row_id: Column, shingle_words: int = 3, text_col: str = "text") -> DataFrame:
+    """``id`` and ``fingerprint`` (64 bits as a signed long) of every row; null counts as empty.
+
+    They are written to the shared folder, so texts are read once.
+    """
+    rows = docs.select(row_id.alias("id"), F.col(text_col).alias("text"))
+    schema, path = f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long", new_folder(docs.sparkSession, "fingerprints")
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((simhash(t.as_py() or "", shingle_words) for t in batch.column(1)), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["id", "fingerprint"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(hash_texts, "id long, fingerprint long")
+    rows.mapInArrow(hash_texts, schema).write.parquet(path)
+    return docs.sparkSession.read.schema(schema).parquet(path)
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -191,9 +197,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     empty, and texts without words are copies of each other. Repeated rows get
     the same component. An empty table gives no rows.
     """
-    spark, path = docs.sparkSession, new_folder(docs.sparkSession, "fingerprints")
-    fingerprints(docs, shingle_words, id_col, text_col).write.parquet(path)
-    printed = spark.read.schema("id long, fingerprint long").parquet(path)
+    return with_components(fingerprints(docs, F.col(id_col).cast("long"), shingle_words, text_col), radius)
+
+
+def with_components(printed: DataFrame, radius: int) -> DataFrame:
+    """``printed`` (``id``, ``fingerprint``) with ``component_id``; ids are of any type that has an order."""
     distinct = printed.groupBy("fingerprint").agg(F.min("id").alias("least"), F.count("*").alias("rows"))
     roots = connected(near_links(distinct.select("fingerprint"), radius))
     linked = distinct.select("fingerprint", "least").join(roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root"), "fingerprint")
@@ -205,13 +213,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the document of least id of each group of near copies.
+    """``docs`` with one document of each group of near copies, that of least id.
 
-    Rows that repeat an id share its fate; those without an id stay.
+    Documents without an id come last. Rows are told apart by all their
+    columns, so others that share the id of a copy stay, and of rows that are
+    equal in every column one does.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius, id_col, text_col)
-    others = groups.where("id != component_id").select(F.col("id").alias("_copy")).distinct()
-    return docs.join(others, docs[id_col] == others["_copy"], "left_anti")
+    spark, path = docs.sparkSession, new_folder(docs.sparkSession, "copies")
+    # Hashes pass over nulls, so where the nulls are counts too.
+    values = [v for c in docs.columns for v in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    own = F.col(id_col).cast("long")
+    key = F.struct(own.isNull().alias("no_id"), F.coalesce(own, F.lit(0)).alias("id"), F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+    groups = with_components(fingerprints(docs, key, shingle_words, text_col), radius)
+    counted = groups.groupBy("id", (F.col("id") == F.col("component_id")).alias("first")).count()
+    counted.where("not first or count > 1").select("id.a", "id.b", "first").write.parquet(path)
+    found = spark.read.schema("a long, b long, first boolean").parquet(path)
+
+    keyed = docs.select(F.struct("*").alias("row"), key["a"].alias("a"), key["b"].alias("b"))
+    single = keyed.join(found, ["a", "b"], "left_anti")
+    repeated = keyed.join(found.where("first"), ["a", "b"], "left_semi").groupBy("a", "b").agg(F.first("row").alias("row"))
+    return single.select("row.*").unionAll(repeated.select("row.*"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
