@@ -66,7 +66,7 @@ def principal_directions(vectors: DataFrame, width: int) -> np.ndarray:
 def best_of_block(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, turn: np.ndarray, k: int, run: int = 1024,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, candidate id and score of the ``k`` best of a block for each query."""
+    """Position of the query, candidate id and score of the ``k`` best of a block for each query."""
     lengths = np.linalg.norm(vectors.astype(float), axis=1)
     order = np.argsort(-lengths, kind="stable")
     ids, vectors, lengths = ids[order], vectors[order], lengths[order]
@@ -101,7 +101,7 @@ def best_of_block(
         last = np.cumsum(np.bincount(owner, minlength=len(touched)))[:, None] - np.arange(k, 0, -1)
         scores[touched], found[touched] = pool[by][last], other[by][last]
     filled = scores > none
-    return np.repeat(query_ids, k).reshape(n, k)[filled], found[filled], scores[filled]
+    return np.nonzero(filled)[0], found[filled], scores[filled]
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int, scale: int = 64, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -110,11 +110,13 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, scale: int = 64,
     ``is_query`` is a condition on the column ``id``. Components count as
     floor(``scale`` * x), and scores are whole. Ties go to the smaller id. A
     vector never meets one with its own id; vectors that are null or hold null
-    or non-finite components take no part, and shorter ones end in zeros.
+    or non-finite components take no part, and shorter ones end in zeros. Each
+    row that asks gets its own matches, also if its id is repeated.
     """
     spark, path = vectors.sparkSession, new_folder(vectors.sparkSession, "vectors")
-    whole_numbers(vectors, id_col, vector_col, scale).write.parquet(path)
-    rows = spark.read.schema("id long, vector array<long>").parquet(path)
+    # Numbered as they are written, so every later read sees the same numbers.
+    whole_numbers(vectors, id_col, vector_col, scale).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.schema("id long, vector array<long>, row long").parquet(path)
     total, width, asked = rows.agg(F.count("*"), F.max(F.size("vector")), F.count_if(is_query)).first()
     width = width or 1
     turn = principal_directions(rows, width)
@@ -123,8 +125,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, scale: int = 64,
     # Every block of queries meets every block of candidates, each pair in a group of its own.
     block = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = rows.where(is_query).select("id", "vector", F.lit(True).alias("asks"), block(query_blocks, 1).alias("query_block"), every(blocks).alias("block"))
-    right = rows.select("id", "vector", F.lit(False).alias("asks"), every(query_blocks).alias("query_block"), block(blocks, 2).alias("block"))
+    left = rows.where(is_query).select("row", "id", "vector", F.lit(True).alias("asks"), block(query_blocks, 1).alias("query_block"), every(blocks).alias("block"))
+    right = rows.select("row", "id", "vector", F.lit(False).alias("asks"), every(query_blocks).alias("query_block"), block(blocks, 2).alias("block"))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -132,10 +134,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int, scale: int = 64,
         ids = table.column("id").to_numpy()
         values = table.column("vector").combine_chunks()
         values = matrix(values.chunk(0) if isinstance(values, pa.ChunkedArray) else values, width)
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), best_of_block(ids[asks], values[asks], ids[~asks], values[~asks], turn, k), strict=True)))
+        query, found, scores = best_of_block(ids[asks], values[asks], ids[~asks], values[~asks], turn, k)
+        return pa.table({"row": table.column("row").to_numpy()[asks][query], "query_id": ids[asks][query], "vec_id": found, "score": scores})
 
-    pairs = left.unionAll(right).groupBy("query_block", "block").applyInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    pairs = left.unionAll(right).groupBy("query_block", "block").applyInArrow(search, "row long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -69,3 +69,10 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
         want += [(q, k + 1, i, -s) for k, (s, i) in enumerate(scores[:20])]
     assert sorted(map(tuple, top_products(table, F.col("id") % 20 == 0, 20).collect())) == sorted(want)
     assert top_products(table.limit(0), F.col("id") % 20 == 0, 20).count() == 0
+
+
+def test_repeated_queries_keep_all_their_matches(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(30)]
+    table = spark.createDataFrame([*rows, rows[20]], "vec_id long, embedding array<double>")
+    found = [(r["rank"], r.vec_id) for r in top_products(table, F.col("id") == 20, 5).collect()]
+    assert sorted(found) == sorted(2 * list(enumerate([29, 28, 27, 26, 25], 1)))
