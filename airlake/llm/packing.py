@@ -33,17 +33,21 @@ def cut_windows(points: np.ndarray, costs: np.ndarray, length: int) -> np.ndarra
     two, and each window costs ``WINDOW`` besides, which keeps windows long.
     """
     at, extra = points.tolist(), costs.tolist()
-    # Windows of a power of two near the stream's end, by their last point; elsewhere full windows cost less.
-    exact: dict[int, list[int]] = {}
-    index = np.full(at[-1] + 1, -1)
+    # Windows of a power of two, by their last point: the starts of those that end at j are exact[upto[j] : upto[j + 1]].
+    index = np.full(at[-1] + 1, -1, np.int32)
     index[points] = np.arange(len(points))
+    ends, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
     power = 1
     while power < length:
-        later = np.searchsorted(points, max(power, at[-1] - length))
+        later = int(np.searchsorted(points, power))
         start = index[points[later:] - power]
-        for j in np.flatnonzero(start >= 0).tolist():
-            exact.setdefault(later + j, []).append(int(start[j]))
+        allowed = np.flatnonzero(start >= 0)
+        ends.append(later + allowed)
+        starts.append(start[allowed])
         power *= 2
+    last = np.concatenate(ends)
+    exact = np.concatenate(starts)[np.argsort(last, kind="stable")].tolist()
+    upto = np.append(0, np.cumsum(np.bincount(last, minlength=len(at)))).tolist()
     best, came = [0.0] * len(at), [0] * len(at)
     queue = deque([0])  # starts within reach, their best + at ascending
     level = [0.0] * len(at)
@@ -53,7 +57,7 @@ def cut_windows(points: np.ndarray, costs: np.ndarray, length: int) -> np.ndarra
             queue.popleft()
         i = queue[0]
         cost = level[i] + length - here
-        for k in exact.get(j, ()):
+        for k in exact[upto[j] : upto[j + 1]]:
             if best[k] < cost:
                 i, cost = k, best[k]
         best[j], came[j] = cost + extra[j] + WINDOW, i

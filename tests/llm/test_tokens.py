@@ -81,9 +81,9 @@ def test_cuts_cost_least():
             sizes = np.diff([0, *ends])
             return sum((0 if s & (s - 1) == 0 else length - s) + 64 for s in sizes.tolist()) + sum(costs[np.searchsorted(points, e)] for e in ends)
 
-        # Every way to cut, where exact windows count near the end only.
-        best, last = {0: 0.0}, points[-1] - 16
+        # Every way to cut.
+        best = {0: 0.0}
         for j in range(1, len(points)):
             sizes = [(points[j] - points[i], i) for i in range(j) if points[j] - points[i] <= 16]
-            best[j] = costs[j] + 64 + min(best[i] + (0 if s & (s - 1) == 0 and points[j] >= last else 16 - s) for s, i in sizes)
-        assert price(cut_windows(points, costs, 16)) <= best[len(points) - 1]
+            best[j] = costs[j] + 64 + min(best[i] + (0 if s & (s - 1) == 0 else 16 - s) for s, i in sizes)
+        assert price(cut_windows(points, costs, 16)) == best[len(points) - 1]
