@@ -12,7 +12,9 @@ other. Wherever else the value of a secret stands in the text, it is one too.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 import zstandard
@@ -137,6 +139,38 @@ def find_copies(text: str, values: set[str]) -> list[tuple[int, int]]:
     return runs
 
 
+def joined_runs(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, those that overlap as one."""
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if runs and start < runs[-1][1]:
+            runs[-1] = runs[-1][0], max(end, runs[-1][1])
+        else:
+            runs.append((start, end))
+    return runs
+
+
+def announced_strings(text: str, reach: int) -> Iterator[tuple[int, int]]:
+    """Start and end of each string that may be a secret within ``reach`` characters after an announcing word.
+
+    A string that holds announcing words itself counts from behind the last one.
+    The strings and words are each found once, so long texts take no longer for their length.
+    """
+    strings = [m.span() for m in CANDIDATE.finditer(text)]
+    ends = [m.end() for m in ANNOUNCED.finditer(text)] if strings else []
+    first, seen = 0, set()
+    for word_end, next_end in pairwise([*ends, len(text) + 1]):
+        while first < len(strings) and strings[first][1] <= word_end:
+            first += 1
+        k = first
+        while k < len(strings) and strings[k][0] <= word_end + reach:
+            start, end = max(strings[k][0], word_end), strings[k][1]
+            if end - start >= LEAST and start not in seen and not start < next_end <= end:
+                seen.add(start)
+                yield start, end
+            k += 1
+
+
 def find_secrets(text: str, meter: NoveltyMeter, around: int = 256, reach: int = 48, least_share: float = 0.6, least_of_letters: float = 0.7) -> list[tuple[str, int, int, int]]:
     """Kind, start, end and added bytes of each secret; spans in code points.
 
@@ -150,21 +184,16 @@ def find_secrets(text: str, meter: NoveltyMeter, around: int = 256, reach: int =
     spans = [("assign", m.start(), m.end()) for m in assigned]
     spans += [("access", m.start(), m.end()) for m in ACCESS.finditer(text)]
     spans += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
-    taken = sorted(s[1:] for s in spans)
-    seen, values = set(), {m[2] for m in assigned}
-    for word in ANNOUNCED.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end()):
-            start, end = m.span()
-            if start > word.end() + reach:
-                break
-            value = m.group()
-            if start in seen or any(a < end and start < b for a, b in taken) or not any(map(str.isalpha, value)):
-                continue
-            seen.add(start)
-            share = least_share if any(map(str.isdigit, value)) else least_of_letters
-            if meter.added_bytes(text, start, end, around) >= share * (end - start):
-                spans.append(("novel", start, end))
-                values.add(value)
+    taken = joined_runs([s[1:] for s in spans])
+    values = {m[2] for m in assigned}
+    for start, end in announced_strings(text, reach):
+        value, before = text[start:end], bisect_right(taken, (end - 1, len(text) + 1))
+        if before and taken[before - 1][1] > start or not any(map(str.isalpha, value)):
+            continue
+        share = least_share if any(map(str.isdigit, value)) else least_of_letters
+        if meter.added_bytes(text, start, end, around) >= share * (end - start):
+            spans.append(("novel", start, end))
+            values.add(value)
     known, reached = sorted((s[1:] for s in spans), reverse=True), 0
     for start, end in find_copies(text, values):
         while known and known[-1][0] <= start:
