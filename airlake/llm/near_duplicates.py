@@ -218,6 +218,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     Documents without an id come last. Rows are told apart by all their
     columns, so others that share the id of a copy stay, and of rows that are
     equal in every column one does.
+
+    The documents pass through one exchange at every size: were the list of
+    copies sent to all executors while it is short, the need for disk would jump
+    once it no longer is.
     """
     spark, path = docs.sparkSession, new_folder(docs.sparkSession, "copies")
     # Hashes pass over nulls, so where the nulls are counts too.
@@ -227,11 +231,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     groups = with_components(fingerprints(docs, key, shingle_words, text_col), radius)
     counted = groups.groupBy("id", (F.col("id") == F.col("component_id")).alias("first")).count()
     counted.where("not first or count > 1").select("id.a", "id.b", "first").write.parquet(path)
-    found = spark.read.schema("a long, b long, first boolean").parquet(path)
+    found = spark.read.schema("a long, b long, first boolean").parquet(path).hint("merge")
 
     keyed = docs.select(F.struct("*").alias("row"), key["a"].alias("a"), key["b"].alias("b"))
     single = keyed.join(found, ["a", "b"], "left_anti")
-    repeated = keyed.join(found.where("first"), ["a", "b"], "left_semi").groupBy("a", "b").agg(F.first("row").alias("row"))
+    repeated = keyed.join(found.where("first").hint("merge"), ["a", "b"], "left_semi").groupBy("a", "b").agg(F.first("row").alias("row"))
     return single.select("row.*").unionAll(repeated.select("row.*"))
 
 

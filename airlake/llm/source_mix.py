@@ -185,13 +185,15 @@ def mix_sources(
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options: object) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it.
 
-    Rows that repeat both id and text are taken as often as any of them.
+    Rows that repeat both id and text are taken as often as any of them. The
+    documents pass through one exchange, at every size.
     """
     mixed = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options)
-    taken = mixed.where("copies > 0").groupBy(F.col("id").alias("_id"), F.col("content").alias("_content")).agg(F.max("copies").alias("_copies"))
-    same = docs[id_col].cast("long").eqNullSafe(taken["_id"]) & (F.xxhash64(docs[text_col]) == taken["_content"])
-    times = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_time")
-    return docs.join(taken, same).select(*(docs[c] for c in docs.columns), times).drop("_time")
+    taken = mixed.where("copies > 0").groupBy(F.col("id").alias("taken_id"), F.col("content").alias("taken_content")).agg(F.max("copies").alias("copies"))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("content"))
+    same = F.col("id").eqNullSafe(F.col("taken_id")) & (F.col("content") == F.col("taken_content"))
+    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    return keyed.join(taken.hint("merge"), same).select("row", times.alias("time")).select("row.*")
 
 
 def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
