@@ -36,7 +36,8 @@ from airlake.operators.joins import (
 )
 from airlake.operators.pair_stats import column_means, pair_correlation, pair_moments
 from airlake.operators.stats import fit_ols, grouped_correlation, grouped_ols, nonfinite_to_text
-from airlake.sinks.files import replace_table, write_parquet_partitions, write_snapshot
+from airlake.sinks.files import write_parquet_partitions, write_snapshot
+from airlake.sinks.versions import write_version
 from airlake.sources.tables import read_table, spread
 from airlake.warehouse import warehouse_for
 
@@ -67,10 +68,8 @@ FROM flight_records
 
 def flight_delays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the analytics flight table from the raw one, replacing it."""
-    wh = warehouse_for(spark, data_dir)
     out = flight_delays(read_table(spark, data_dir, "flight_records"))
-    out.write.mode("overwrite").parquet(wh.analytics("flight_data"))
-    return spark.read.parquet(wh.analytics("flight_data"))
+    return write_version(out, warehouse_for(spark, data_dir).analytics("flight_data"))
 
 
 # ---------------------------------------------------------- flight_clock_fields
@@ -239,9 +238,7 @@ def delayed_30m_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "weather_obs"),
         read_table(spark, data_dir, "station_airports"),
     )
-    path = wh.analytics("up_30m_with_weather")
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).orderBy(*delay_report_order())
+    return write_version(out, wh.analytics("up_30m_with_weather")).orderBy(*delay_report_order())
 
 
 # ------------------------------------------------------- look-back interval join
@@ -361,7 +358,7 @@ def publish_flight_weather(spark: SparkSession, data_dir: str, run_date: str | N
     wh = warehouse_for(spark, data_dir)
     out = flight_weather_rows(spark, data_dir)
     snap = write_snapshot(out, wh.snapshots("flight_weather"), run_date or _today())
-    return replace_table(spark, snap, wh.analytics("flight_weather"))
+    return write_version(spark.read.schema(out.schema).parquet(snap), wh.analytics("flight_weather"))
 
 
 def flight_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,7 +431,7 @@ def delay_weather_regr(flights: DataFrame, stations: DataFrame, weather: DataFra
 def _publish(spark: SparkSession, df: DataFrame, data_dir: str, table: str, run_date: str | None) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     snap = write_snapshot(df, wh.snapshots(table), run_date or _today())
-    return replace_table(spark, snap, wh.analytics(table))
+    return write_version(spark.read.schema(df.schema).parquet(snap), wh.analytics(table))
 
 
 def flight_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:

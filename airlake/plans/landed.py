@@ -127,11 +127,11 @@ def read_landed(spark: SparkSession, data_dir: str) -> LandedFeeds:
     wh = warehouse_for(spark, data_dir)
     days = csv_scan(spark, wh.landing("flight_status"), schemas.struct_type(*FLIGHT_FILE, ("yyyy", S), ("MM", S), ("dd", S), ("region", S)))
     lines = csv_scan(spark, wh.landing("weather"), weather.LANDING_SCHEMA)
-    polls = csv_scan(spark, wh.landing("parking"), schemas.struct_type(*PARKING_FILE, ("airport_code", S), ("poll_minute", S), ("poll", L)))
+    polls = csv_scan(spark, wh.landing("parking_polls"), schemas.struct_type(*[(f.name, f.dataType) for f in parking.LANDING_SCHEMA], ("poll", S)))
     return LandedFeeds(
         days.select(*flights.FIELDS, F.concat("yyyy", "MM", "dd").alias("page_day"), "region"),
         lines.select(*weather.TEXT_FIELDS),
-        polls.select("request_id", *LOT_COLUMNS, "airport_code", F.col("poll_minute").alias("polled_at")),
+        polls.select("request_id", *LOT_COLUMNS, "airport_code", parking.poll_clock(F.col("poll")).alias("polled_at")),
     )
 
 

@@ -1,7 +1,9 @@
 """Parking ingest: polls to lot rows, landing CSV and one raw table per airport.
 
-* ``parking_landing``: lot rows of every usable poll, one CSV per airport and
-  Korean poll minute; unusable polls go to quarantine.
+* ``parking_landing``: lot rows of every usable poll, one CSV per poll whose
+  name tells airport, region and time; unusable polls go to quarantine.
+* ``parking_hourly_load``: of each hour's landed files only the first, chosen by
+  name before any file is opened.
 * ``raw_parking``: each snapshot (airport, lot, snapshot time) once, the copy
   from the earliest poll, staged by Korean event date and appended per
   airport.
@@ -12,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake import schemas
@@ -21,7 +23,9 @@ from airlake.functions.clocks import packed_date
 from airlake.functions.timezones import to_kst
 from airlake.plans.quarantine import xml_problems
 from airlake.sinks.files import land_csv, stage_run, write_parquet_partitions
-from airlake.sources.parking import LOT_COLUMNS, parking_lots
+from airlake.sinks.versions import write_version
+from airlake.sources.files import landed_files, read_files
+from airlake.sources.parking import LOT_COLUMNS, POLL_COLUMNS, parking_lots
 from airlake.sources.tables import read_table
 from airlake.warehouse import Warehouse, warehouse_for
 
@@ -40,24 +44,79 @@ LANDING_SCHEMA = schemas.struct_type(
 )
 
 
+# Folder of one landed poll: airport, region, Korean wall clock to the microsecond, request.
+POLL_NAME = r"^([^_]*)_(.*)_([0-9]{20})_([0-9]+)$"
+
+
+def poll_name() -> Column:
+    clock = F.date_format(to_kst(F.col("polled_at")), "yyyyMMddHHmmssSSSSSS")
+    return F.concat_ws("_", "airport_code", F.coalesce("region", F.lit("")), clock, "request_id")
+
+
+def poll_clock(name: Column) -> Column:
+    """The Korean poll time in a landed poll's name, as digits that order like the time."""
+    return F.regexp_extract(name, POLL_NAME, 3)
+
+
 def parking_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One headed CSV per poll, under airport, Korean poll minute and request.
+    """One headed CSV per poll, in a folder named after it.
 
     Returns the landed rows as parsed (the landing holds thousands of small
     files, so reading it back would cost more than parsing again).
     """
     wh = warehouse_for(spark, data_dir)
     polls = read_table(spark, data_dir, "parking_polls")
-    lots = parking_lots(polls).withColumn(
-        "poll_minute", F.date_format(to_kst(F.col("polled_at")), "yyyyMMddHHmm")
-    )
-    path = wh.landing("parking")
-    files = lots.select(*LANDING_COLUMNS, "poll_minute", F.col("request_id").alias("poll"))
-    land_csv(files, path, ["airport_code", "poll_minute", "poll"])
+    lots = parking_lots(polls, keep=[*POLL_COLUMNS, "region"])
+    land_csv(lots.select(*LANDING_COLUMNS, poll_name().alias("poll")), wh.landing("parking_polls"), ["poll"])
     xml_problems(polls, "parking_polls").write.mode("overwrite").parquet(wh.quarantine("parking_polls"))
     return lots.select(*LANDING_COLUMNS)
 
 
+def landed_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """``file``, ``airport_code``, ``region``, ``kst_hour``, ``clock`` and ``request_id`` of every landed poll.
+
+    The files are listed and not opened.
+    """
+    poll = F.url_decode(F.regexp_extract("file", r"/poll=([^/]*)/[^/]*$", 1))
+    part = lambda group: F.regexp_extract("poll", POLL_NAME, group)
+    return landed_files(spark, folder).withColumn("poll", poll).select(
+        "file", part(1).alias("airport_code"), part(2).alias("region"),
+        F.to_timestamp_ntz(F.substring(part(3), 1, 10), F.lit("yyyyMMddHH")).alias("kst_hour"),
+        part(3).alias("clock"), part(4).cast("long").alias("request_id"),
+    )
+
+
+def hours_without_file(files: DataFrame) -> DataFrame:
+    """Hours between an airport region's first and last landed one that have no file."""
+    keys = ["airport_code", "region"]
+    span = files.groupBy(*keys).agg(F.sequence(F.min("kst_hour"), F.max("kst_hour"), F.expr("INTERVAL 1 HOUR")).alias("hours"))
+    return span.select(*keys, F.explode("hours").alias("kst_hour")).join(files, [*keys, "kst_hour"], "left_anti")
+
+
+def parking_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the first landed file of each airport, region and Korean hour.
+
+    Only the chosen files are opened. Their names, one per region and hour, pass
+    through the caller.
+    """
+    keys = ["airport_code", "region", "kst_hour"]
+    first = landed_polls(spark, folder).groupBy(*keys).agg(F.min_by("file", F.struct("clock", "request_id")).alias("file"))
+    chosen = [r.file for r in first.select("file").collect()]
+    schema = schemas.struct_type(*[(f.name, f.dataType) for f in LANDING_SCHEMA], ("poll", schemas.S))
+    rows = read_files(spark, folder, chosen, schema)
+    hour = F.to_timestamp_ntz(F.substring(poll_clock(F.col("poll")), 1, 10), F.lit("yyyyMMddHH"))
+    return rows.select(F.regexp_extract("poll", POLL_NAME, 2).alias("region"), hour.alias("kst_hour"), *LANDING_COLUMNS)
+
+
+def parking_hourly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the polls, then load one file an hour from the landing; hours without a file go to a report."""
+    wh = warehouse_for(spark, data_dir)
+    parking_landing_job(spark, data_dir)
+    folder = wh.landing("parking_polls")
+    hours_without_file(landed_polls(spark, folder)).write.mode("overwrite").parquet(wh.reports("parking_hours_without_file"))
+    return write_version(parking_hourly_load(spark, folder), wh.raw("parking_hourly"))
+
+
 def earliest_snapshots(lots: DataFrame) -> DataFrame:
     """One row per snapshot key: the copy from the earliest poll.
 

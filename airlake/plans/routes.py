@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from airlake import schemas
 from airlake.functions.clocks import route_etd
 from airlake.operators.merge import upsert_new_wins
-from airlake.sinks.files import finish_replacement, replace_table, write_snapshot
-from airlake.sources.tables import read_table, table_or_empty
+from airlake.sinks.files import write_snapshot
+from airlake.sinks.versions import read_current, write_version
+from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
 
 MAP_KEYS = ["UFID", "target_airport"]
@@ -91,15 +92,13 @@ def flight_map_job(spark: SparkSession, data_dir: str, run_date: str | None = No
     """Refresh the route map.
 
     Reads the existing map (empty on the first run), writes the merged map as
-    a dated snapshot first and then replaces the map table from that snapshot,
-    so the table is never overwritten by a plan that is still reading it, and
-    a run that stops in between loses no route.
+    a dated snapshot and then as the table's next version. Readers keep the old
+    version until the new one is complete, also if a run stops in between.
     Running it again over the same inputs changes nothing.
     """
     wh = warehouse_for(spark, data_dir)
     table = wh.analytics("flight_map")
-    finish_replacement(spark, wh.snapshots("flight_map"), table)
-    existing = table_or_empty(spark, table, schemas.FLIGHT_MAP)
+    existing = read_current(spark, table, schemas.FLIGHT_MAP)
     merged = flight_map(
         read_table(spark, data_dir, "flight_records"),
         read_table(spark, data_dir, "city_codes"),
@@ -107,7 +106,7 @@ def flight_map_job(spark: SparkSession, data_dir: str, run_date: str | None = No
         existing,
     )
     snap = write_snapshot(merged, wh.snapshots("flight_map"), run_date or _dt.date.today().isoformat())
-    return replace_table(spark, snap, table)
+    return write_version(spark.read.schema(schemas.FLIGHT_MAP).parquet(snap), table)
 
 
 # ------------------------------------------------------------- unmatched cities

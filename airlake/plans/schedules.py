@@ -21,6 +21,7 @@ from airlake import schemas
 from airlake.operators.filters import endpoint_filter
 from airlake.plans.quarantine import xml_problems
 from airlake.sinks.files import land_csv, read_landed_csv
+from airlake.sinks.versions import write_version
 from airlake.sources import xml_pages as X
 from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
@@ -95,6 +96,4 @@ def airport_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_landed_csv(spark, landing, schemas.CITY_CODES)
     stage = wh.stage("airport_codes")
     landed.write.mode("overwrite").parquet(stage)
-    table = wh.raw("airport_codes")
-    spark.read.schema(schemas.CITY_CODES).parquet(stage).write.mode("overwrite").parquet(table)
-    return spark.read.schema(schemas.CITY_CODES).parquet(table)
+    return write_version(spark.read.schema(schemas.CITY_CODES).parquet(stage), wh.raw("airport_codes"))

@@ -95,29 +95,3 @@ def write_snapshot(df: DataFrame, snapshots_path: str, snapshot_dt: str) -> str:
     out = f"{snapshots_path}/snapshot_dt={snapshot_dt}"
     df.write.mode("overwrite").parquet(out)
     return out
-
-
-def replace_table(spark: SparkSession, source_path: str, table_path: str) -> DataFrame:
-    """Replace a table's whole content from a written file set.
-
-    Publishing from the snapshot (never from a plan reading the table itself)
-    means a table can be rebuilt from its own previous content safely.
-    """
-    spark.read.parquet(source_path).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
-
-
-def finish_replacement(spark: SparkSession, snapshots_path: str, table_path: str) -> None:
-    """Replace a table again if the run before stopped while it did so.
-
-    A complete write leaves its mark last. A table without the mark gets the
-    newest complete snapshot, which holds all that the table should.
-    """
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(table_path).getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(path(f"{table_path}/_SUCCESS")):
-        return
-    marks = list(files.globStatus(path(f"{snapshots_path}/snapshot_dt=*/_SUCCESS")) or [])
-    if marks:
-        newest = max(marks, key=lambda mark: mark.getModificationTime())
-        replace_table(spark, newest.getPath().getParent().toString(), table_path)

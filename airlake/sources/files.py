@@ -26,6 +26,19 @@ def csv_folder_scan(spark: SparkSession, folder: str, schema: T.StructType) -> D
     )
 
 
+def landed_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """``file``, ``bytes`` and ``written_at`` of every file below ``folder`` whose name fits; no file is opened."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true").load(folder)
+    return listed.select(F.col("path").alias("file"), F.col("length").alias("bytes"), F.col("modificationTime").alias("written_at"))
+
+
+def read_files(spark: SparkSession, folder: str, files: list[str], schema: T.StructType) -> DataFrame:
+    """Headed CSV of the given files below ``folder``, with the columns that the names of their folders hold."""
+    if not files:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).options(**CSV_TEXT_OPTIONS).option("basePath", folder).csv(files)
+
+
 def with_file_name(df: DataFrame) -> DataFrame:
     """Add ``file_name``, the name of the file each row came from."""
     return df.withColumn("file_name", F.col("_metadata.file_name"))

@@ -7,6 +7,8 @@ derived from them. Both become the same seven lot fields.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,12 @@ LOT_COLUMNS = [
 ]
 
 
-def reported_lots(polls: DataFrame, compat_degree: bool = False) -> DataFrame:
+def reported_lots(polls: DataFrame, compat_degree: bool = False, keep: Sequence[str] = POLL_COLUMNS) -> DataFrame:
     """Gimpo and Jeju items at body/items/item."""
     p = polls.filter(F.col("airport_code").isin(*REPORTED_AIRPORTS))
-    it = feed_items(p, REPORTED_FIELDS, keep=POLL_COLUMNS)
+    it = feed_items(p, REPORTED_FIELDS, keep=keep)
     return it.select(
-        *POLL_COLUMNS,
+        *keep,
         "airportKor", "parkingAirportCodeName", "parkingCongestion",
         P.percent_degree("parkingCongestionDegree", compat=compat_degree).alias("parkingCongestionDegree"),
         F.col("parkingOccupiedSpace").try_cast("long").alias("parkingOccupiedSpace"),
@@ -44,15 +46,15 @@ def reported_lots(polls: DataFrame, compat_degree: bool = False) -> DataFrame:
     )
 
 
-def derived_lots(polls: DataFrame) -> DataFrame:
+def derived_lots(polls: DataFrame, keep: Sequence[str] = POLL_COLUMNS) -> DataFrame:
     """Incheon items at any depth, with congestion derived from the counts."""
     p = polls.filter(F.col("airport_code").isin(*DERIVED_AIRPORTS))
-    it = items_at_any_depth(p, DERIVED_FIELDS, keep=POLL_COLUMNS)
+    it = items_at_any_depth(p, DERIVED_FIELDS, keep=keep)
     occupied = F.col("parking").try_cast("long")
     total = F.col("parkingarea").try_cast("long")
     d = P.occupancy_percent(occupied, total)
     return it.select(
-        *POLL_COLUMNS,
+        *keep,
         F.lit(INCHEON_NAME).alias("airportKor"),
         F.col("floor").alias("parkingAirportCodeName"),
         P.congestion_label(d).alias("parkingCongestion"),
@@ -63,7 +65,7 @@ def derived_lots(polls: DataFrame) -> DataFrame:
     )
 
 
-def parking_lots(polls: DataFrame) -> DataFrame:
-    """Lot rows of every usable poll (HTTP 200, well-formed), repeats kept."""
+def parking_lots(polls: DataFrame, keep: Sequence[str] = POLL_COLUMNS) -> DataFrame:
+    """Lot rows of every usable poll (HTTP 200, well-formed), repeats kept, each with the poll's columns ``keep``."""
     ok = polls.filter(F.col("http_status") == 200)
-    return reported_lots(ok).unionByName(derived_lots(ok))
+    return reported_lots(ok, keep=keep).unionByName(derived_lots(ok, keep=keep))

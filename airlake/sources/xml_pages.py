@@ -147,10 +147,26 @@ def xml_fragments(body: Column, tag: str) -> Column:
     return F.regexp_extract_all(body, F.lit(rf"(?s)(<{tag}{attributes}/>|<{tag}{attributes}>.*?</{tag}\s*>)"), 1)
 
 
+def without_comments(body: Column) -> Column:
+    """XML text with comments and instructions left out and CDATA spelled as ordinary text.
+
+    Tags inside any of these are text and no elements.
+    """
+    def spelled(part: Column) -> Column:
+        text = F.substring(part, F.lit(10), F.length(part) - 12)
+        for sign, reference in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+            text = F.replace(text, F.lit(sign), F.lit(reference))
+        hidden = part.startswith("<!--") | part.startswith("<?")
+        return F.when(hidden, "").when(part.startswith("<![CDATA["), text).otherwise(part)
+
+    parts = F.regexp_extract_all(body, F.lit(r"(?s)(<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|[^<]+|<)"), 1)
+    return F.when(F.contains(body, F.lit("<!")), F.array_join(F.transform(parts, spelled), "")).otherwise(body)
+
+
 def items_at_any_depth(pages: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``fields`` of the ``item`` elements found anywhere in well-formed HTTP 200 bodies."""
     ok = parse_xml(pages, fields=[]).filter((F.col("http_status") == 200) & ~is_malformed())
-    frags = ok.select(*keep, F.explode(xml_fragments(F.col("body"), "item")).alias("_frag"))
+    frags = ok.select(*keep, F.explode(xml_fragments(without_comments(F.col("body")), "item")).alias("_frag"))
     ddl = f"item MAP<STRING, STRING>, {CORRUPT} STRING"
     parsed = frags.withColumn("_it", F.from_xml(F.concat(F.lit("<r>"), "_frag", F.lit("</r>")), ddl, XML_OPTIONS))
     return parsed.select(*keep, *[empty_to_null(F.col("_it.item")[f]).alias(f) for f in fields])

@@ -66,6 +66,7 @@ def test_flight_map_second_run_changes_nothing(spark, sf001):
 def test_daily_refresh_publishes_the_same_tables(spark, sf001):
     from airlake.plans import routes as R
     from airlake.plans.refresh import analytics_daily_refresh_job
+    from airlake.sinks.versions import current_version
     from airlake.warehouse import warehouse_for
 
     def rows(df):
@@ -76,7 +77,7 @@ def test_daily_refresh_publishes_the_same_tables(spark, sf001):
 
     summary = {r.table: r.rows for r in analytics_daily_refresh_job(spark, sf001, "2024-06-30").collect()}
     wh = warehouse_for(spark, sf001)
-    published = {name: rows(spark.read.parquet(wh.analytics(name))) for name in summary}
+    published = {name: rows(spark.read.parquet(current_version(spark, wh.analytics(name)))) for name in summary}
     assert {k: len(v) for k, v in published.items()} == summary
     assert published["flight_weather"] == rows(A.flight_weather_rows(spark, sf001))
     # Sums over the published table and over the join add in different orders.

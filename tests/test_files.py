@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlake.plans import parking_ingest, routes
 from airlake.sinks.files import land_csv, read_landed_csv, write_parquet_partitions, write_snapshot
+from airlake.sinks.versions import complete_versions, current_version, read_current, spare_versions, write_version
 from airlake.sources.files import csv_folder_scan, csv_scan, file_pattern_rows, first_file_rows, with_file_name
 from airlake.sources.tables import read_table, table_or_empty
 from airlake.warehouse import warehouse_for
@@ -85,19 +87,34 @@ def test_table_or_empty_and_snapshot(spark):
     assert table_or_empty(spark, snap, SCHEMA).select(F.count("*")).first()[0] == 1
 
 
+def test_readers_keep_the_old_version_until_the_new_one_is_complete(spark, tmp_path):
+    table = str(tmp_path / "table")
+    assert read_current(spark, table, SCHEMA).count() == 0 and current_version(spark, table) is None
+    old = write_version(spark.createDataFrame([("d", "a", "b")], SCHEMA), table)
+    broken = old.withColumn("a", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        write_version(broken, table)
+    assert read_current(spark, table, SCHEMA).collect() == [("d", "a", "b")]
+    twice = write_version(read_current(spark, table, SCHEMA).unionAll(old), table)  # a table made from itself
+    assert twice.count() == read_current(spark, table, SCHEMA).count() == 2 and old.count() == 1
+    assert [v[-1] for v in complete_versions(spark, table)] == ["1", "3"]
+    assert spare_versions(spark, table, 1) == complete_versions(spark, table)[:1] and not spare_versions(spark, table)
+
+
 def test_route_map_survives_a_run_that_stops_before_the_table_is_replaced(spark, sf001, monkeypatch):
     folder = f"{sf001}-stopped"  # names the warehouse only
     monkeypatch.setattr(routes, "read_table", lambda _, __, name: read_table(spark, sf001, name))
+    before = routes.flight_map_job(spark, folder, "2024-06-01").count()
+    monkeypatch.setattr(routes, "read_table", lambda _, __, name: read_table(spark, sf001, name).limit(0))
     with monkeypatch.context() as stopped:
-        stopped.setattr(routes, "replace_table", lambda *_: None)
+        stopped.setattr(routes, "write_version", lambda *_: None)
         routes.flight_map_job(spark, folder, "2024-06-01")
-    monkeypatch.setattr(routes, "read_table", lambda _, __, name: read_table(spark, sf001, name).limit(0))
     keys = read_table(spark, sf001, "flight_records").select("UFID", "target_airport").distinct().count()
-    assert routes.flight_map_job(spark, folder, "2024-06-01").count() == keys > 0
+    assert routes.flight_map_job(spark, folder, "2024-06-01").count() == before == keys > 0
 
 
 def test_one_landed_file_per_usable_poll(spark, sf001):
     parking_ingest.parking_landing_job(spark, sf001)
-    landed = spark.read.text(warehouse_for(spark, sf001).landing("parking"), recursiveFileLookup=True).inputFiles()
+    landed = spark.read.text(warehouse_for(spark, sf001).landing("parking_polls"), recursiveFileLookup=True).inputFiles()
     polls = parking_ingest.parking_lots(read_table(spark, sf001, "parking_polls"))
     assert len(landed) == polls.select("request_id").distinct().count() > 0
