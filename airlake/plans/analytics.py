@@ -34,7 +34,7 @@ from airlake.operators.joins import (
     station_lookup,
     weather_with_station,
 )
-from airlake.operators.pair_stats import column_means, pair_correlation, pair_moments
+from airlake.operators.pair_stats import daily_pair_sums, merged_moments, pair_correlation
 from airlake.operators.stats import fit_ols, grouped_correlation, grouped_ols, nonfinite_to_text
 from airlake.sinks.files import write_parquet_partitions, write_snapshot
 from airlake.sinks.versions import write_version
@@ -396,36 +396,86 @@ def airline_weather_regr(flight_weather_rows: DataFrame) -> DataFrame:
     )
 
 
-def delay_weather_moments(
-    flights: DataFrame, stations: DataFrame, weather: DataFrame, sets: dict[str, list[str]], lookback: int = LOOKBACK_MINUTES
-) -> DataFrame:
-    """Per airline, moments of delay and weather over the rows of :func:`flight_weather`.
+# Usual values, near which sums keep their precision.
+USUAL_WEATHER = {"TA": 200.0, "HM": 70.0, "PA": 10100.0, "WS10": 35.0}
+# Correlations use the pairs that hold one measure, the regression those that hold all.
+MEASURE_SETS = {**{m: [m] for m in WEATHER_MEASURES_FOR_DELAY}, "all": WEATHER_MEASURES_FOR_DELAY}
+
+
+def delay_weather_sums(flights: DataFrame, stations: DataFrame, weather: DataFrame, lookback: int = LOOKBACK_MINUTES) -> DataFrame:
+    """Per ``day`` of departure and airline, sums of delay and weather over the rows of :func:`flight_weather`.
 
-    All flights of a station and minute meet the same observations, so each
-    side is summed per station and minute and no pair is made.
+    A day needs its own flights, and the weather of the day and the last minutes before it.
     """
     f = station_lookup(named_airline_delays(flights), stations, "AIRPORT", how="inner").withColumn(
         "_minute", C.departure_minute("FLIGHT_DATE", "ETD")
     )
-    known = station_weather(weather, stations)
-    seen = known.withColumn("_tm", C.packed_minute_number("TM")).withColumn(
-        "_minute", F.explode(F.sequence(F.col("_tm"), F.col("_tm") + lookback))
+    seen = station_weather(weather, stations).withColumn("_minute", C.packed_minute_number("TM"))
+    return daily_pair_sums(
+        f.filter(F.col("_minute").isNotNull()), seen.filter(F.col("_minute").isNotNull()),
+        "S", "_minute", lookback, "AIRLINE_KOREAN", "DELAY_TIME", MEASURE_SETS, USUAL_WEATHER,
     )
-    centre = column_means(known, WEATHER_MEASURES_FOR_DELAY)
-    return pair_moments(f, seen, ["S", "_minute"], "AIRLINE_KOREAN", "DELAY_TIME", sets, centre)
+
+
+def corr_of_sums(sums: DataFrame) -> DataFrame:
+    """:func:`airline_weather_corr` from the sums of any days."""
+    moments = merged_moments(sums, "AIRLINE_KOREAN", "DELAY_TIME", MEASURE_SETS, USUAL_WEATHER)
+    return pair_correlation(moments, "AIRLINE_KOREAN", "DELAY_TIME", WEATHER_MEASURES_FOR_DELAY)
+
+
+def regr_of_sums(sums: DataFrame) -> DataFrame:
+    """:func:`airline_weather_regr` from the sums of any days."""
+    moments = merged_moments(sums, "AIRLINE_KOREAN", "DELAY_TIME", MEASURE_SETS, USUAL_WEATHER)
+    complete = moments.select("AIRLINE_KOREAN", "all.*").filter(F.col("n") > 0)
+    return fit_ols(complete, "AIRLINE_KOREAN", "DELAY_TIME", WEATHER_MEASURES_FOR_DELAY)
 
 
 def delay_weather_corr(flights: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """:func:`airline_weather_corr` without the pairs."""
-    moments = delay_weather_moments(flights, stations, weather, {m: [m] for m in WEATHER_MEASURES_FOR_DELAY})
-    return pair_correlation(moments, "AIRLINE_KOREAN", "DELAY_TIME", WEATHER_MEASURES_FOR_DELAY)
+    return corr_of_sums(delay_weather_sums(flights, stations, weather))
 
 
 def delay_weather_regr(flights: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """:func:`airline_weather_regr` without the pairs."""
-    moments = delay_weather_moments(flights, stations, weather, {"all": WEATHER_MEASURES_FOR_DELAY})
-    complete = moments.select("AIRLINE_KOREAN", "all.*").filter(F.col("n") > 0)
-    return fit_ols(complete, "AIRLINE_KOREAN", "DELAY_TIME", WEATHER_MEASURES_FOR_DELAY)
+    return regr_of_sums(delay_weather_sums(flights, stations, weather))
+
+
+def rows_for_days(flights: DataFrame, weather: DataFrame, first: _dt.date, last: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """The flights of some days, and the weather that they can meet; both filters reach the scans."""
+    before = _dt.datetime.combine(first, _dt.time()) - _dt.timedelta(minutes=LOOKBACK_MINUTES)
+    after = last + _dt.timedelta(days=1)
+    return (
+        flights.filter(F.col("FLIGHT_DATE").between(F.lit(first), F.lit(last))),
+        weather.filter((F.col("TM") >= f"{before:%Y%m%d%H%M}") & (F.col("TM") < f"{after:%Y%m%d}")),
+    )
+
+
+def add_days(spark: SparkSession, data_dir: str, first: _dt.date, last: _dt.date) -> DataFrame:
+    """Put the sums of some days into the stored ones, in place of the same days, and return all that are stored."""
+    flights, stations, weather = _delay_tables(spark, data_dir)
+    flights, weather = rows_for_days(flights, weather, first, last)
+    sums = delay_weather_sums(flights, stations, weather)
+    path = warehouse_for(spark, data_dir).stage("delay_weather_sums")
+    write_parquet_partitions(sums, path, ["day"])
+    return spark.read.schema(T.StructType([*(f for f in sums.schema if f.name != "day"), sums.schema["day"]])).parquet(path)
+
+
+def airline_weather_daily_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Daily run of the statistics: correlations per airline over all days, reading only the new day's rows.
+
+    ``run_date`` is the day to add or replace. Without one, it is the latest day
+    with flights, and the days before are stored first.
+    """
+    if run_date:
+        day = _dt.date.fromisoformat(run_date)
+    else:
+        first, day = read_table(spark, data_dir, "flight_records").agg(F.min("FLIGHT_DATE"), F.max("FLIGHT_DATE")).first()
+        day = day or _dt.date(1970, 1, 1)
+        if first and first < day:
+            add_days(spark, data_dir, first, day - _dt.timedelta(days=1))
+    sums = add_days(spark, data_dir, day, day)
+    _publish(spark, regr_of_sums(sums), data_dir, "airline_weather_regr", day.isoformat())
+    return _publish(spark, corr_of_sums(sums), data_dir, "airline_weather_corr", day.isoformat())
 
 
 def _publish(spark: SparkSession, df: DataFrame, data_dir: str, table: str, run_date: str | None) -> DataFrame:

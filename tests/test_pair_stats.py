@@ -6,9 +6,12 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from airlake.plans import analytics as A
+from airlake.sinks.versions import current_version
 from airlake.sources.tables import read_table
+from airlake.warehouse import warehouse_for
 
 
 def same(got, want, keys) -> None:
@@ -60,3 +63,30 @@ def test_no_flight_is_shuffled_for_weather_of_other_stations(spark, sf01):
 def test_no_pairs_are_made(odd_rows):
     plan = A.delay_weather_corr(*odd_rows)._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" not in plan and plan.count("partial_sum") >= 3
+    # Observations are copied at the border of a day only, and not to every minute after them.
+    assert "RangeFrame, -30" in plan and plan.count("explode(sequence(") == 1 and "/ 1440" in plan
+
+
+def test_days_add_up(spark, sf001, tmp_path):
+    """Days loaded one by one, one of them twice, equal the full run; a night flight meets the evening before."""
+    data_dir = str(tmp_path / "in")
+    flights, stations, weather = (read_table(spark, sf001, t) for t in ("flight_records", "station_airports", "weather_obs"))
+    days = sorted(r[0] for r in flights.select("FLIGHT_DATE").distinct().collect())
+    night = flights.limit(40).withColumn("ETD", F.lit(5)).withColumn("STD", F.lit(1)).withColumn("FLIGHT_DATE", F.lit(days[-1]))
+    for name, table in (("flight_records", flights.unionAll(night)), ("station_airports", stations), ("weather_obs", weather)):
+        table.write.parquet(f"{data_dir}/{name}.parquet")
+    for day in [*days, days[0]]:
+        got = A.airline_weather_daily_job(spark, data_dir, day.isoformat())
+    tables = [read_table(spark, data_dir, t) for t in ("flight_records", "station_airports", "weather_obs")]
+    pairs = A.flight_weather(*tables)
+    same(got, A.airline_weather_corr(pairs), ["AIRLINE_KOREAN"])
+    same(A.airline_weather_daily_job(spark, data_dir), A.airline_weather_corr(pairs), ["AIRLINE_KOREAN"])
+    regr = warehouse_for(spark, data_dir).analytics("airline_weather_regr")
+    same(spark.read.parquet(current_version(spark, regr)), A.airline_weather_regr(pairs), ["AIRLINE_KOREAN", "x"])
+
+
+def test_a_daily_run_reads_one_day(spark, sf001):
+    tables = [read_table(spark, sf001, t) for t in ("flight_records", "weather_obs")]
+    flights, weather = A.rows_for_days(*tables, dt.date(2024, 6, 2), dt.date(2024, 6, 2))
+    plan = flights._jdf.queryExecution().executedPlan().toString() + weather._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(FLIGHT_DATE,2024-06-02)" in plan and "GreaterThanOrEqual(TM,202406012330), LessThan(TM,20240603)" in plan
