@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from airlake import schemas
 from airlake.functions.clocks import route_etd
 from airlake.operators.merge import upsert_new_wins
+from airlake.sinks.buckets import merge_into_buckets, read_buckets
 from airlake.sinks.files import write_snapshot
-from airlake.sinks.versions import read_current, write_version
+from airlake.sinks.versions import current_version, read_current, write_version
 from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
 
@@ -109,6 +110,38 @@ def flight_map_job(spark: SparkSession, data_dir: str, run_date: str | None = No
     return write_version(spark.read.schema(schemas.FLIGHT_MAP).parquet(snap), table)
 
 
+def map_bucket() -> Column:
+    """The day that a flight's id begins with; other ids are spread by their hash."""
+    day = F.substring("UFID", 1, 8)
+    return F.when(day.rlike("^[0-9]{8}$"), day).otherwise(F.concat(F.lit("other-"), F.pmod(F.xxhash64("UFID"), F.lit(64))))
+
+
+def merge_flights_of_days(spark: SparkSession, data_dir: str, days: Column) -> list[str]:
+    """Merge the flights that ``days`` selects into the bucketed map; the buckets that changed."""
+    flights = read_table(spark, data_dir, "flight_records").filter(days)
+    dimensions = [read_table(spark, data_dir, name) for name in ("city_codes", "airport_coords")]
+    new = flight_map(flights, *dimensions, spark.createDataFrame([], schemas.FLIGHT_MAP))
+    return merge_into_buckets(new, daily_map_path(spark, data_dir), map_bucket(), merge_maps)
+
+
+def daily_map_path(spark: SparkSession, data_dir: str) -> str:
+    return warehouse_for(spark, data_dir).analytics("flight_map_by_day")
+
+
+def flight_map_daily_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """The route map after the flights of one day were merged into it; other days' files stay as they are.
+
+    ``run_date`` is by default the latest day with flights. An empty map first
+    gets the flights of all days before.
+    """
+    last = run_date or read_table(spark, data_dir, "flight_records").agg(F.max("FLIGHT_DATE").cast("string")).first()[0]
+    path = daily_map_path(spark, data_dir)
+    if current_version(spark, f"{path}/index") is None:
+        merge_flights_of_days(spark, data_dir, F.col("FLIGHT_DATE") < F.lit(last).cast("date"))
+    merge_flights_of_days(spark, data_dir, F.col("FLIGHT_DATE") == F.lit(last).cast("date"))
+    return read_buckets(spark, path, schemas.FLIGHT_MAP)
+
+
 # ------------------------------------------------------------- unmatched cities
 
 def unmatched_cities(flights: DataFrame, city_codes: DataFrame, coords: DataFrame) -> DataFrame:
@@ -189,7 +222,11 @@ LEFT JOIN airport_coords o ON a.cityCode = o.iata_code
 LEFT JOIN airport_coords d ON b.cityCode = d.iata_code
 """
 
-FLIGHT_MAP_SQL = f"""
+
+def map_of_flights_sql(where: str = "") -> str:
+    """SQL of the map of the flight rows that ``where`` keeps, without any history."""
+    candidates = FLIGHT_MAP_CANDIDATES_SQL.replace("FROM flight_records f", f"FROM (SELECT * FROM flight_records {where}) f")
+    return f"""
 SELECT UFID, ARRIVED_KOR, BOARDING_KOR, origin_lat, origin_lon, destination_lat, destination_lon,
        ETD, FLIGHT_DATE, target_airport
 FROM (
@@ -198,6 +235,19 @@ FROM (
     ORDER BY ETD DESC NULLS LAST, origin_lat ASC NULLS LAST, origin_lon ASC NULLS LAST,
              destination_lat ASC NULLS LAST, destination_lon ASC NULLS LAST,
              ARRIVED_KOR ASC NULLS LAST, BOARDING_KOR ASC NULLS LAST, FLIGHT_DATE ASC NULLS LAST) AS rn
-  FROM ({FLIGHT_MAP_CANDIDATES_SQL})
+  FROM ({candidates})
 ) WHERE rn = 1
 """
+
+
+FLIGHT_MAP_SQL = map_of_flights_sql()
+
+# The latest day's flights replace those of earlier days with the same key.
+FLIGHT_MAP_DAILY_SQL = f"""
+WITH latest AS ({map_of_flights_sql("WHERE FLIGHT_DATE = (SELECT max(FLIGHT_DATE) FROM flight_records)")}),
+earlier AS ({map_of_flights_sql("WHERE FLIGHT_DATE < (SELECT max(FLIGHT_DATE) FROM flight_records)")})
+SELECT * FROM latest
+UNION ALL
+SELECT * FROM earlier e
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.UFID = e.UFID AND l.target_airport = e.target_airport)
+"""

@@ -67,14 +67,15 @@ def test_no_pairs_are_made(odd_rows):
     assert "RangeFrame, -30" in plan and plan.count("explode(sequence(") == 1 and "/ 1440" in plan
 
 
-def test_days_add_up(spark, sf001, tmp_path):
+def test_days_add_up(spark, sf01, tmp_path):
     """Days loaded one by one, one of them twice, equal the full run; a night flight meets the evening before."""
     data_dir = str(tmp_path / "in")
-    flights, stations, weather = (read_table(spark, sf001, t) for t in ("flight_records", "station_airports", "weather_obs"))
+    flights, stations, weather = (read_table(spark, sf01, t) for t in ("flight_records", "station_airports", "weather_obs"))
     days = sorted(r[0] for r in flights.select("FLIGHT_DATE").distinct().collect())
     night = flights.limit(40).withColumn("ETD", F.lit(5)).withColumn("STD", F.lit(1)).withColumn("FLIGHT_DATE", F.lit(days[-1]))
     for name, table in (("flight_records", flights.unionAll(night)), ("station_airports", stations), ("weather_obs", weather)):
         table.write.parquet(f"{data_dir}/{name}.parquet")
+    assert len(days) > 1
     for day in [*days, days[0]]:
         got = A.airline_weather_daily_job(spark, data_dir, day.isoformat())
     tables = [read_table(spark, data_dir, t) for t in ("flight_records", "station_airports", "weather_obs")]
