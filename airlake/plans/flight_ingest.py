@@ -15,7 +15,7 @@ be crawled again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake import schemas
@@ -93,27 +93,18 @@ def flight_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*[F.coalesce(F.col(f), F.lit("")).alias(f) for f in FIELDS])
 
 
-def type_flight_records(rec: DataFrame) -> DataFrame:
-    """Text records to raw flight rows: empty text null, clocks coerced, date parsed."""
-    def txt(c: str):
-        return F.when(F.col(c) != "", F.col(c))
+def typed_fields() -> list[Column]:
+    """The eleven text fields of a record with their types: empty text null, clocks coerced, date parsed."""
+    typed = {"FLIGHT_DATE": date_text("FLIGHT_DATE"), "STD": coerce_clock("STD"), "ETD": coerce_clock("ETD")}
+    order = [f for f in schemas.RAW_FLIGHTS.fieldNames() if f in FIELDS]
+    return [typed.get(f, F.when(F.col(f) != "", F.col(f))).alias(f) for f in order]
+
 
+def type_flight_records(rec: DataFrame) -> DataFrame:
+    """Text records to raw flight rows."""
     return rec.select(
-        txt("AIRLINE_KOREAN").alias("AIRLINE_KOREAN"),
-        txt("AIRPORT").alias("AIRPORT"),
-        txt("ARRIVED_KOR").alias("ARRIVED_KOR"),
-        txt("BOARDING_KOR").alias("BOARDING_KOR"),
-        date_text("FLIGHT_DATE").alias("FLIGHT_DATE"),
-        txt("IO").alias("IO"),
-        txt("LINE").alias("LINE"),
-        txt("RMK_KOR").alias("RMK_KOR"),
-        coerce_clock("STD").alias("STD"),
-        coerce_clock("ETD").alias("ETD"),
-        txt("UFID").alias("UFID"),
-        F.lit(None).cast("double").alias("DELAY_TIME"),
-        "target_airport",
-        F.col("page_day").alias("request_day"),
-        F.col("region").alias("request_region"),
+        *typed_fields(), F.lit(None).cast("double").alias("DELAY_TIME"), "target_airport",
+        F.col("page_day").alias("request_day"), F.col("region").alias("request_region"),
     )
 
 

@@ -110,7 +110,7 @@ def flight_map_job(spark: SparkSession, data_dir: str, run_date: str | None = No
     return write_version(spark.read.schema(schemas.FLIGHT_MAP).parquet(snap), table)
 
 
-def map_bucket() -> Column:
+def flight_id_bucket() -> Column:
     """The day that a flight's id begins with; other ids are spread by their hash."""
     day = F.substring("UFID", 1, 8)
     return F.when(day.rlike("^[0-9]{8}$"), day).otherwise(F.concat(F.lit("other-"), F.pmod(F.xxhash64("UFID"), F.lit(64))))
@@ -121,7 +121,7 @@ def merge_flights_of_days(spark: SparkSession, data_dir: str, days: Column) -> l
     flights = read_table(spark, data_dir, "flight_records").filter(days)
     dimensions = [read_table(spark, data_dir, name) for name in ("city_codes", "airport_coords")]
     new = flight_map(flights, *dimensions, spark.createDataFrame([], schemas.FLIGHT_MAP))
-    return merge_into_buckets(new, daily_map_path(spark, data_dir), map_bucket(), merge_maps)
+    return merge_into_buckets(new, daily_map_path(spark, data_dir), flight_id_bucket(), merge_maps)
 
 
 def daily_map_path(spark: SparkSession, data_dir: str) -> str:

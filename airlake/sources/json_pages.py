@@ -9,6 +9,8 @@ bodies, error envelopes without ``data`` and genuinely empty pages.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,23 +57,23 @@ def is_good_page() -> Column:
     return (F.col("http_status") == 200) & has_data_array()
 
 
-def page_records(pages: DataFrame) -> DataFrame:
+def page_records(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of ``data`` of every good page, fields as text.
 
     The requested day of the page is ``page_day`` (the record carries its own
     ``FLIGHT_DATE``). ``rec_index`` is the element's 0-based position. Numbers
     keep their spelling. An absent key or a JSON null gives null; other keys
     are dropped; an element that is no object gives nulls; empty pages give no
-    rows.
+    rows. ``keep`` names further columns of the page.
     """
     spelled = pages.withColumn("body", F.regexp_replace("body", BARE_NUMBER, '"$1"$2"$3"'))
     good = parse_pages(spelled).filter(is_good_page())
     rec = good.select(
-        "request_id", "batch_id", "region", F.col("flight_date").alias("page_day"), "page_no",
+        "request_id", "batch_id", "region", F.col("flight_date").alias("page_day"), "page_no", *keep,
         F.posexplode("_page.data").alias("rec_index", "rec"),
     ).withColumn("rec", F.from_json("rec", f"STRUCT<{RECORD_DDL}>", JSON_OPTIONS))
     return rec.select(
-        "request_id", "batch_id", "region", "page_day", "page_no",
+        "request_id", "batch_id", "region", "page_day", "page_no", *keep,
         F.col("rec_index").cast("long").alias("rec_index"),
         *[F.col(f"rec.{f}").alias(f) for f in FLIGHT_FIELDS],
     )
