@@ -399,10 +399,13 @@ def airline_weather_regr(flight_weather_rows: DataFrame) -> DataFrame:
 # Usual values, near which sums keep their precision.
 USUAL_WEATHER = {"TA": 200.0, "HM": 70.0, "PA": 10100.0, "WS10": 35.0}
 # Correlations use the pairs that hold one measure, the regression those that hold all.
-MEASURE_SETS = {**{m: [m] for m in WEATHER_MEASURES_FOR_DELAY}, "all": WEATHER_MEASURES_FOR_DELAY}
+SINGLE_MEASURES = {m: [m] for m in WEATHER_MEASURES_FOR_DELAY}
+ALL_MEASURES = {"all": WEATHER_MEASURES_FOR_DELAY}
 
 
-def delay_weather_sums(flights: DataFrame, stations: DataFrame, weather: DataFrame, lookback: int = LOOKBACK_MINUTES) -> DataFrame:
+def delay_weather_sums(
+    flights: DataFrame, stations: DataFrame, weather: DataFrame, sets: dict[str, list[str]], lookback: int = LOOKBACK_MINUTES
+) -> DataFrame:
     """Per ``day`` of departure and airline, sums of delay and weather over the rows of :func:`flight_weather`.
 
     A day needs its own flights, and the weather of the day and the last minutes before it.
@@ -413,31 +416,31 @@ def delay_weather_sums(flights: DataFrame, stations: DataFrame, weather: DataFra
     seen = station_weather(weather, stations).withColumn("_minute", C.packed_minute_number("TM"))
     return daily_pair_sums(
         f.filter(F.col("_minute").isNotNull()), seen.filter(F.col("_minute").isNotNull()),
-        "S", "_minute", lookback, "AIRLINE_KOREAN", "DELAY_TIME", MEASURE_SETS, USUAL_WEATHER,
+        "S", "_minute", lookback, "AIRLINE_KOREAN", "DELAY_TIME", sets, USUAL_WEATHER,
     )
 
 
 def corr_of_sums(sums: DataFrame) -> DataFrame:
     """:func:`airline_weather_corr` from the sums of any days."""
-    moments = merged_moments(sums, "AIRLINE_KOREAN", "DELAY_TIME", MEASURE_SETS, USUAL_WEATHER)
+    moments = merged_moments(sums, "AIRLINE_KOREAN", "DELAY_TIME", SINGLE_MEASURES, USUAL_WEATHER)
     return pair_correlation(moments, "AIRLINE_KOREAN", "DELAY_TIME", WEATHER_MEASURES_FOR_DELAY)
 
 
 def regr_of_sums(sums: DataFrame) -> DataFrame:
     """:func:`airline_weather_regr` from the sums of any days."""
-    moments = merged_moments(sums, "AIRLINE_KOREAN", "DELAY_TIME", MEASURE_SETS, USUAL_WEATHER)
+    moments = merged_moments(sums, "AIRLINE_KOREAN", "DELAY_TIME", ALL_MEASURES, USUAL_WEATHER)
     complete = moments.select("AIRLINE_KOREAN", "all.*").filter(F.col("n") > 0)
     return fit_ols(complete, "AIRLINE_KOREAN", "DELAY_TIME", WEATHER_MEASURES_FOR_DELAY)
 
 
 def delay_weather_corr(flights: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """:func:`airline_weather_corr` without the pairs."""
-    return corr_of_sums(delay_weather_sums(flights, stations, weather))
+    return corr_of_sums(delay_weather_sums(flights, stations, weather, SINGLE_MEASURES))
 
 
 def delay_weather_regr(flights: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """:func:`airline_weather_regr` without the pairs."""
-    return regr_of_sums(delay_weather_sums(flights, stations, weather))
+    return regr_of_sums(delay_weather_sums(flights, stations, weather, ALL_MEASURES))
 
 
 def rows_for_days(flights: DataFrame, weather: DataFrame, first: _dt.date, last: _dt.date) -> tuple[DataFrame, DataFrame]:
@@ -454,7 +457,7 @@ def add_days(spark: SparkSession, data_dir: str, first: _dt.date, last: _dt.date
     """Put the sums of some days into the stored ones, in place of the same days, and return all that are stored."""
     flights, stations, weather = _delay_tables(spark, data_dir)
     flights, weather = rows_for_days(flights, weather, first, last)
-    sums = delay_weather_sums(flights, stations, weather)
+    sums = delay_weather_sums(flights, stations, weather, SINGLE_MEASURES | ALL_MEASURES)
     path = warehouse_for(spark, data_dir).stage("delay_weather_sums")
     write_parquet_partitions(sums, path, ["day"])
     return spark.read.schema(T.StructType([*(f for f in sums.schema if f.name != "day"), sums.schema["day"]])).parquet(path)
