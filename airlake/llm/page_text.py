@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from airlake.llm.common import scan, text_slices
 
-MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(?:svg|annotation|annotation-xml)(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*/>"""
-    r"|<(script|style|noscript|template|svg|annotation|annotation-xml|iframe|title|textarea)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""",
-    re.IGNORECASE | re.DOTALL,
-)
+# Elements whose content is no text of the page, and those of them that may close themselves.
+UNSEEN = "script style noscript template svg annotation annotation-xml iframe title textarea".split()
+DRAWN = ("svg", "annotation", "annotation-xml")
+UNSEEN_START = re.compile(rf"({'|'.join(UNSEEN)})(?=[\s/>])", re.IGNORECASE)
+UNSEEN_END = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in UNSEEN}
+TAG_NAME = re.compile(r"(/?)([a-z][^\s/>]*)", re.IGNORECASE)
+TAG_START = re.compile(r"/?[a-z]", re.IGNORECASE)
+TAG_STOP = re.compile("""[>"']""")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 # Elements of formulas, all that don't interrupt a line of text, and those without an end tag.
 FORMULA = (
@@ -37,8 +39,70 @@ FORMULA = (
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()) | frozenset(FORMULA.split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-PATH_BUCKETS, WORD_BUCKETS, PLAIN = 96, 32, 4
-WIDTH = PATH_BUCKETS + WORD_BUCKETS + PLAIN
+class TagEnds:
+    """Finds where tags end: at the first closing bracket outside quotes.
+
+    Broken markup may open any number of tags that never end. What the search for
+    one of them found is remembered, so that the next ones need not search again.
+    """
+
+    def __init__(self, page: str):
+        self._page = page
+        self._first, self._first_for = -1, 0  # the next stop, for starts from here up to it
+        self._endless: set[int] = set()  # quotes after which no tag ends
+
+    def after(self, at: int) -> int:
+        """The place behind the tag that is open at ``at``, or -1."""
+        page = self._page
+        if not self._first_for <= at <= self._first:
+            self._first_for, self._first = at, self._stop(at)
+        stop, passed = self._first, []
+        while stop < len(page) and page[stop] != ">":
+            passed.append(stop)
+            close = -1 if stop in self._endless else page.find(page[stop], stop + 1)
+            if close < 0:
+                stop = len(page)
+                break
+            stop = self._stop(close + 1)
+        if stop == len(page):
+            self._endless.update(passed)
+            return -1
+        return stop + 1
+
+    def _stop(self, at: int) -> int:
+        found = TAG_STOP.search(self._page, at)
+        return found.start() if found else len(self._page)
+
+
+def markup(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start and end of each piece of markup; a tag also has whether it closes, its name and its attributes.
+
+    Comments and unseen elements are one piece each. A bracket that opens no
+    tag is text.
+    """
+    ends, at, last = TagEnds(page), 0, page.rfind(">")
+    while (start := page.find("<", at)) >= 0:
+        at = start + 1
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(page)
+            yield start, at, False, "", ""
+        elif start > last:
+            continue
+        elif page[at : at + 1] in ("!", "?"):
+            at = page.find(">", at) + 1
+            yield start, at, False, "", ""
+        elif unseen := UNSEEN_START.match(page, at):
+            name, end = unseen[1].lower(), ends.after(at) if unseen[1].lower() in DRAWN else -1
+            if end < 0 or page[end - 2] != "/":
+                closing = UNSEEN_END[name].search(page, page.find(">", at))
+                end = closing.end() if closing else len(page)
+            at = end
+            yield start, at, False, "", ""
+        elif TAG_START.match(page, at) and (end := ends.after(at)) > 0:
+            tag = TAG_NAME.match(page, at, end - 1)
+            at = end
+            yield start, end, bool(tag[1]), tag[2].lower(), page[tag.end() : end - 1]
 
 
 def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -61,21 +125,20 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         linked = 0
 
     at, in_link = 0, False
-    for m in MARKUP.finditer(page):
-        if m.start() > at:
-            text.append(page[at : m.start()])
-            linked += (m.start() - at) * in_link
-        at = m.end()
-        if not m[3]:
+    for start, end, closes, tag, attributes in markup(page):
+        if start > at:
+            text.append(page[at:start])
+            linked += (start - at) * in_link
+        at = end
+        if not tag:
             continue
-        tag = m[3].lower()
         if tag in ("br", "mtd"):
             text.append(" ")
         if tag in INLINE:
-            in_link = not m[2] if tag == "a" else in_link
+            in_link = not closes if tag == "a" else in_link
             continue
         flush()
-        if m[2]:
+        if closes:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:
                     del stack[k:]
@@ -83,24 +146,41 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         elif tag not in EMPTY:
             if tag in ("p", "li") and stack and stack[-1][0] == tag:
                 stack.pop()
-            named = " ".join(a or b or c for a, b, c in NAMED.findall(m[4])) if m[4] else ""
+            named = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)) if attributes else ""
             stack.append((tag, (f"<{tag}>", *(w for w in re.split(r"[^a-z]+", named.lower()) if w))))
     text.append(page[at:])
     flush()
     return blocks
 
 
+# Layouts of the training pages: named containers of main text, and those of everything else with words found there.
+MAIN = ["article", "main", "article class=post", "div class=content", "div id=main-content", "div class=article-body", "div class=entry-content", "section class=story", "div class=post-body", "article class=entry"]
+OTHER = {
+    "nav": "home news sport about contact menu", "ul class=menu": "home products blog help", "header": "welcome search login site", "div class=header": "today edition login",
+    "footer": "copyright rights reserved © imprint privacy", "div class=footer": "© terms privacy contact", "aside": "related popular latest", "div class=sidebar": "archive tags popular",
+    "div class=ad": "buy now offer", "div class=advert": "sponsored sale", "div class=banner": "sale discount", "div class=promo": "offer today", "div class=sponsored": "sponsored by",
+    "div class=cookie-notice": "cookies accept we use", "div class=notice": "notice update browser", "div class=consent": "consent privacy accept", "div role=alert": "warning notice",
+    "form": "name email submit search", "div class=newsletter": "subscribe email newsletter", "div class=comments": "reply said comment posted", "section id=comments": "reply comment likes",
+    "ol class=comment-list": "reply says ago", "div class=related": "read also more", "div class=share": "share tweet print", "div class=breadcrumb": "home category", "div class=social": "follow like",
+}
+TAGS = "p li ul ol div section td tr table tbody dl dt dd h1 h2 h3 h4 h5 h6 pre blockquote figure figcaption html body header nav footer aside form article main".split()
+# Names on the way to a block that tell what it is: those of the layouts above.
+KNOWN_NAMES = {name: k for k, name in enumerate(dict.fromkeys([*(f"<{t}>" for t in TAGS), *(w for spec in [*MAIN, *OTHER] for w in re.split(r"[^a-z]+", spec.partition("=")[2]) if w)]))}
+WORD_BUCKETS, PLAIN = 32, 4
+WIDTH = len(KNOWN_NAMES) + WORD_BUCKETS + PLAIN
+
+
 def block_features(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray:
-    """A row of hashed path names, hashed words and plain measures per block."""
+    """A row of path names, hashed words and plain measures per block. Unknown names leave no trace."""
     out = np.zeros((len(blocks), WIDTH), np.float32)
-    paths: dict[tuple[str, ...], np.ndarray] = {}
+    paths: dict[tuple[str, ...], list[int]] = {}
     for row, (names, text, linked) in zip(out, blocks, strict=True):
         if names not in paths:
-            paths[names] = np.unique([zlib.crc32(n.encode()) % PATH_BUCKETS for n in names]).astype(int)
+            paths[names] = [KNOWN_NAMES[n] for n in names if n in KNOWN_NAMES]
         row[paths[names]] = 1
         words = text.encode().lower().split()
         counts = np.bincount([zlib.crc32(w) % WORD_BUCKETS for w in words], minlength=WORD_BUCKETS)
-        row[PATH_BUCKETS:-PLAIN] = np.sqrt(counts / len(words)) / 2
+        row[len(KNOWN_NAMES) : -PLAIN] = np.sqrt(counts / len(words)) / 2
         row[-PLAIN:] = np.log1p(len(words)) / 4, min(1, linked / len(text)), text[-1] in ".!?", 1
     return out
 
@@ -189,18 +269,6 @@ class BlockLabeller:
                     self.weights[k] = self.weights[k] - rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
 
 
-# Layouts of the training pages: containers of main text, and of everything else with words found there.
-MAIN = ["article", "main", "article class=post", "div class=content", "div id=main-content", "div class=article-body", "div class=entry-content", "section class=story", "div class=post-body", "article class=entry"]
-OTHER = {
-    "nav": "home news sport about contact menu", "ul class=menu": "home products blog help", "header": "welcome search login site", "div class=header": "today edition login",
-    "footer": "copyright rights reserved © imprint privacy", "div class=footer": "© terms privacy contact", "aside": "related popular latest", "div class=sidebar": "archive tags popular",
-    "div class=ad": "buy now offer", "div class=advert": "sponsored sale", "div class=banner": "sale discount", "div class=promo": "offer today", "div class=sponsored": "sponsored by",
-    "div class=cookie-notice": "cookies accept we use", "div class=notice": "notice update browser", "div class=consent": "consent privacy accept", "div role=alert": "warning notice",
-    "form": "name email submit search", "div class=newsletter": "subscribe email newsletter", "div class=comments": "reply said comment posted", "section id=comments": "reply comment likes",
-    "ol class=comment-list": "reply says ago", "div class=related": "read also more", "div class=share": "share tweet print", "div class=breadcrumb": "home category", "div class=social": "follow like",
-}
-
-
 def invent_page(rng: random.Random) -> tuple[str, list[str]]:
     """A made-up page and the blocks of its main text."""
     letters = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzäéßñ", k=3)) for _ in range(40)]
@@ -209,9 +277,17 @@ def invent_page(rng: random.Random) -> tuple[str, list[str]]:
 
     def element(spec: str, inner: str) -> str:
         tag, _, named = spec.partition(" ")
-        return f"<{tag}{' ' + named if named else ''}>{inner}</{tag}>"
+        return f"<{tag}{' ' + named if named else ''}>{inner}</{tag}>" if tag else inner
+
+    def menu() -> str:
+        """Links in a container that no name tells apart."""
+        links = [f"<a href=x>{words(rng.choice([1, 1, 2, 4]))}</a>" for _ in range(rng.randint(2, 9))]
+        wrap, between = rng.choice([("<ul>{}</ul>", "<li>"), ("<div>{}</div>", " | "), ("<p>{}</p>", " "), ("<table><tr><td>{}</table>", "<td>")])
+        return element(rng.choice(["div", "div class=x", ""]), wrap.format((between if between[0] == "<" else "") + between.join(links)))
 
     def other() -> str:
+        if rng.random() < 0.15:
+            return menu()
         spec = rng.choice(list(OTHER))
         lines = [" ".join([*rng.sample(OTHER[spec].split(), rng.randint(0, 2)), words(rng.choice([1, 2, 5, 12, 40]))]) for _ in range(rng.choice([1, 1, 2, 6]))]
         wrap = rng.choice(["<p>{}</p>", "<li><a href=x>{}</a></li>", "<div>{}</div>", "{}<hr>"])
@@ -219,7 +295,10 @@ def invent_page(rng: random.Random) -> tuple[str, list[str]]:
 
     def paragraph() -> str:
         kept.append(f"{words(rng.choice([1, 2, 4, 8, 15, 40, 80]))}{rng.choice(['.', '.', '.', '', '!', ' |'])}")
-        return rng.choice(["<p>{}</p>", "<p>{}", "<p>{}</p>", "<h2>{}</h2>", "<li>{}</li>", "<div>{}</div>", "<blockquote>{}</blockquote>"]).format(kept[-1])
+        if rng.random() < 0.3:  # a link inside the text
+            first, _, rest = kept[-1].partition(" ")
+            return f"<p><a href=x>{first}</a> {rest}</p>" if rest else f"<p>{first}</p>"
+        return rng.choice(["<p>{}</p>", "<p>{}", "<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<div>{}</div>", "<blockquote>{}</blockquote>", "<pre>{}</pre>"]).format(kept[-1])
 
     before = "".join(other() for _ in range(rng.randint(0, 4)))
     kept.append(words(rng.randint(1, 9)))
@@ -227,7 +306,8 @@ def invent_page(rng: random.Random) -> tuple[str, list[str]]:
     for _ in range(rng.choice([0, 1, 2, 3, 5, 8, 14, 30])):
         inner.append(paragraph())
         inner += [other()] if rng.random() < 0.06 else []
-    main = element(rng.choice(MAIN), "".join(inner))
+    # Half the pages hold their main text in a container whose name tells nothing, or in none.
+    main = element(rng.choice(MAIN) if rng.random() < 0.5 else rng.choice(["", "", "div", "div id=x", "section", "div class=y"]), "".join(inner))
     page = before + main + "".join(other() for _ in range(rng.randint(0, 4)))
     return f"<html><head><title>{words(5)}</title></head><body>{rng.choice(['{}', '<div class=page>{}</div>', '<div id=wrapper>{}</div>']).format(page)}</body></html>", kept
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from airlake.llm import page_text
 from airlake.llm.url_filter import judge_urls
 from airlake.llm.vector_search import top_products
+from tests.llm import written_pages
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +33,22 @@ def test_main_text(spark, labeller):
     assert texts[0] == "A title\n\nFirst & bold text.\n\nSecond one here." and texts[1] == texts[2] == texts[4] == ""
 
 
+@pytest.mark.parametrize("name", ["BARE", "WIKI", "BLOG", "MANUAL"])
+def test_layouts_without_known_names(labeller, name):
+    page, wanted = getattr(written_pages, name)
+    assert page_text.label_pages([page_text.read_blocks(page)], labeller) == ["\n\n".join(wanted)]
+
+
+def test_broken_and_very_long_pages_take_linear_time(spark, labeller):
+    """Each page is text of a megabyte or more, made up of tags that never end."""
+    tags = ["<a ", '<a b="', "<a<", "<svg ", "<!", "<a '<a \""]
+    pages = [tag * (1_000_000 // len(tag)) for tag in tags] + ["<article>" + "<p>Some words here.</p>" * 50_000 + "</article>"]
+    assert [[text for _, text, _ in page_text.read_blocks(page)] for page in pages[:6]] == [[" ".join(page.split())] for page in pages[:6]]
+    table = spark.createDataFrame([(1, pages[6]), (1, pages[6]), (2, pages[0])], "page_id long, html string")
+    assert [r.text.count("Some words here.") for r in page_text.main_texts(table, labeller=labeller).orderBy("page_id").collect()][:2] == [50_000, 50_000]
+    assert page_text.main_texts(table.limit(0), labeller=labeller).count() == 0
+
+
 def test_drawings_formulas_and_custom_elements_keep_the_text_around_them():
     page = (
         """<p>One <svg class="a>b" /> two.</p><p>Three <math/> four.</p><template-card>Five.</template-card><svg><text>drawn</text></svg>"""
