@@ -14,13 +14,12 @@ Lines with the wrong field count or a non-numeric value go to quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake import schemas
 from airlake.functions.numbers import decimal_number
 from airlake.functions.timezones import epoch_hour, to_kst
-from airlake.operators.merge import first_per_key
 from airlake.sinks.files import land_csv, read_landed_csv, stage_run, write_parquet_partitions
 from airlake.sources import text_pulls as TP
 from airlake.sources.tables import read_table
@@ -36,8 +35,13 @@ def framed_text_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_pulls(pulls: DataFrame) -> DataFrame:
-    """Per (S, run_at), the pull fetched last (ties: largest request_id)."""
-    return first_per_key(pulls, ["S", "run_at"], [F.col("fetched_at").desc(), F.col("request_id").desc()])
+    """Per (S, run_at), the pull fetched last (ties: largest request_id, which no other pull has).
+
+    Pulls are ranked without their bodies. The few that were fetched again are then left out.
+    """
+    order = Window.partitionBy("S", "run_at").orderBy(F.col("fetched_at").desc(), F.col("request_id").desc())
+    ranked = pulls.select("S", "run_at", "fetched_at", "request_id").withColumn("place", F.row_number().over(order))
+    return pulls.join(ranked.filter("place > 1").select("request_id"), "request_id", "left_anti")
 
 
 def pull_lines(pulls: DataFrame) -> DataFrame:
