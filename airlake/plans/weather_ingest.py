@@ -6,6 +6,7 @@
 * ``raw_weather``: hub-station lines typed (integer station, 13 doubles
   unchanged), compacted to one Parquet partition per Korean day and
   appended to the raw table, a rerun replacing its day.
+* ``weather_day_load``: one Korean day from its landed hourly files alone.
 * ``weather_request_plan`` / ``weather_pull_gaps``: hourly requests per hub
   station over the pulled period, and those whose pull is missing or empty.
 
@@ -14,6 +15,8 @@ Lines with the wrong field count or a non-numeric value go to quarantine.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ from airlake.functions.numbers import decimal_number
 from airlake.functions.timezones import epoch_hour, to_kst
 from airlake.sinks.files import land_csv, read_landed_csv, stage_run, write_parquet_partitions
 from airlake.sources import text_pulls as TP
+from airlake.sources.files import csv_folder_scan
 from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
 
@@ -122,6 +126,40 @@ def raw_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.select(*schemas.RAW_WEATHER.fieldNames())
 
 
+# ------------------------------------------------------- one day from landed files
+
+def landed_hours(folder: str, day: _dt.date) -> str:
+    """A path that matches the landed runs whose minutes reach into ``day``.
+
+    A run asks for the 60 minutes up to five minutes before it, so a day's first and
+    last minutes come from the runs from one o'clock on to that of the next day.
+    """
+    runs = [_dt.datetime.combine(day, _dt.time(1)) + _dt.timedelta(hours=h) for h in range(25)]
+    return f"{folder}/{{{','.join(f'yyyy={r:%Y}/MM={r:%m}/dd={r:%d}/HH={r:%H}' for r in runs)}}}"
+
+
+def landed_weather_day(spark: SparkSession, folder: str, day: _dt.date) -> DataFrame:
+    """Raw weather rows of one Korean day from the landed hourly files; the files of other hours are not listed."""
+    lines = csv_folder_scan(spark, landed_hours(folder, day), LANDING_SCHEMA)
+    return type_weather_text(lines.filter(F.substring("TM", 1, 8) == f"{day:%Y%m%d}"))
+
+
+def weather_day_load_job(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+    """Merge a day's landed hourly files into the raw weather table, in place of that day, and return its rows.
+
+    ``run_date`` is by default the latest day that any pull asks for.
+    """
+    wh, pulls = warehouse_for(spark, data_dir), read_table(spark, data_dir, "weather_pulls")
+    weather_landing_job(spark, data_dir)
+    text = run_date or pulls.agg(F.max(F.substring("tm", 1, 8))).first()[0]
+    if text is None:
+        return spark.createDataFrame([], schemas.RAW_WEATHER)
+    rows = landed_weather_day(spark, wh.landing("weather"), _dt.datetime.strptime(text.replace("-", ""), "%Y%m%d").date())
+    staged = stage_run(rows.withColumn("dt", F.substring("TM", 1, 8)), wh.stage("weather_day"), ["dt"])
+    write_parquet_partitions(staged, wh.raw("weather_infor"), ["dt"])
+    return staged.select(*schemas.RAW_WEATHER.fieldNames())
+
+
 # ------------------------------------------------------------- request planning
 
 def weather_request_plan(spark: SparkSession, stations: DataFrame, pulls: DataFrame) -> DataFrame:
@@ -208,6 +246,8 @@ RAW_WEATHER_SQL = (
     + "".join(f" AND TRY_CAST(f[{_IDX[m]}] AS DOUBLE) IS NOT NULL" for m in MEASURES)
 )
 
+WEATHER_DAY_LOAD_SQL = RAW_WEATHER_SQL + f" AND f[{_IDX['TM']}][1:8] = (SELECT max(tm[1:8]) FROM weather_pulls)"
+
 WEATHER_REQUEST_PLAN_SQL = """
 WITH b AS (SELECT CAST(floor(min(epoch(run_at)) / 3600) AS BIGINT) AS lo,
                   CAST(floor(max(epoch(run_at)) / 3600) AS BIGINT) AS hi FROM weather_pulls),

@@ -14,7 +14,7 @@ from airlake.plans import landed as LD
 from airlake.plans.flight_ingest import FIELDS, flight_landing, raw_flight_rows, raw_flights_job
 from airlake.plans.parking_ingest import raw_parking
 from airlake.plans.publish import published_tables_job
-from airlake.plans.weather_ingest import raw_weather
+from airlake.plans.weather_ingest import landed_weather_day, raw_weather, weather_day_load_job
 from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
 
@@ -71,6 +71,18 @@ def test_daily_load_replaces_one_day(spark, sf001, tmp_path):
     assert latest["flights", "A"] == (dt.date(2024, 6, 2), 2) and ("flights", "B") not in latest
 
 
+def test_weather_of_a_day_comes_from_its_hours_alone(spark, sf01):
+    pulls = read_table(spark, sf01, "weather_pulls")
+    weather_day_load_job(spark, sf01)
+    folder = warehouse_for(spark, sf01).landing("weather")
+    days = [r[0] for r in raw_weather(pulls).select(F.substring("TM", 1, 8)).distinct().collect()]
+    for day in days:
+        got = landed_weather_day(spark, folder, dt.datetime.strptime(day, "%Y%m%d").date())
+        assert counted(got) == counted(raw_weather(pulls).filter(F.substring("TM", 1, 8) == day))
+        assert len(got.inputFiles()) <= 25
+    assert len(days) > 1
+
+
 def test_tables_have_their_names(spark, sf001):
     for _ in range(2):
         listed = {r.table_name: r for r in published_tables_job(spark, sf001, "2024-06-30").collect()}
