@@ -10,6 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from airlake import schemas
 from airlake.plans import flight_ingest, parking_ingest
 from airlake.plans.weather_ingest import type_weather_lines
 from airlake.sources.tables import read_table
@@ -18,7 +19,7 @@ from airlake.streaming.backfill import backfill_batch, read_backfill_output
 from airlake.streaming.common import read_or_none, write_epoch
 from airlake.streaming.full_lots import full_spells, read_full_lots, runs_of_days, start_full_lots_stream
 from airlake.streaming.parking import parking_batch, read_parking_tables
-from airlake.streaming.weather import earliest_minutes, read_weather_table, weather_batch
+from airlake.streaming.weather import earliest_minutes, read_weather_table, start_stateful_weather_stream, weather_batch
 
 
 def _rows(df):
@@ -104,3 +105,23 @@ def test_full_lots_with_late_polls_and_restart(spark, sf001):
         start_full_lots_stream(spark, f"{base}/polls", f"{base}/raw", f"{base}/quarantine", f"{base}/runs", f"{base}/checkpoint").awaitTermination()
     want = full_spells(runs_of_days(parking_ingest.raw_parking(polls)))
     assert _rows(read_full_lots(spark, f"{base}/runs")) == _rows(want) != []
+
+
+def test_weather_state_forgets_old_hours(spark, sf01, tmp_path):
+    """The state holds a few hours per station, however long the stream has run, and a restart adds nothing."""
+    source, table, checkpoint = (str(tmp_path / name) for name in ("source", "table", "checkpoint"))
+    pulls = read_table(spark, sf01, "weather_pulls").filter(F.col("S").isin(*schemas.HUB_STATIONS))
+    kept = []
+    days = sorted(r[0] for r in pulls.select(F.to_date("run_at")).distinct().collect())
+    for day in [*days, None]:
+        if day:
+            pulls.filter(F.to_date("run_at") == day).write.mode("append").parquet(source)
+        else:
+            before = read_weather_table(spark, table).count()
+        query = start_stateful_weather_stream(spark, source, table, checkpoint, max_files_per_trigger=1)
+        query.awaitTermination()
+        kept += [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    written = read_weather_table(spark, table)
+    assert written.count() == before > 0
+    # A day of hours at most, from the batch to the time when the hours before it are forgotten.
+    assert len(days) > 2 and kept[-1] < written.select("S", F.substring("TM", 1, 10)).distinct().count() / 2
