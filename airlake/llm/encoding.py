@@ -50,7 +50,8 @@ class TextEncoder:
     a text are those of its space-led pieces in a row. Only pieces not met
     before go through the tokenizer. A text in which white space meets white
     space is encoded in one go, because there the tokenizer's rules look
-    beyond a single piece. Strings of special tokens count as ordinary text.
+    beyond a single piece. Strings of special tokens get their special ids, as
+    the library gives them.
     """
 
     def __init__(self, path: str, most_slots: int = 600_000):
@@ -58,7 +59,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self._most = most_slots
         # Lines of one word each come back divided by this id, or else by tokens that end words.
         self._newline = self._ids_of(["\n"])[0]

@@ -18,13 +18,12 @@ FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 
 def plain_ids(name, texts):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("name", FILES)
 def test_encoder_equals_tokenizer(name):
-    texts = ["", None, " ", "  a  b ", "a\n\nb c", "İst is. it's don't\tx", "x́ y", " lead", "trail ", "<|endoftext|> a", "a.\nB c.\r\nD", "数 学.\n中文", "a\x1cb c\x1c d", "w$$$ x' ² 12", "a b c"]
+    texts = ["", None, " ", "  a  b ", "a\n\nb c", "İst is. it's don't\tx", "x́ y", " lead", "trail ", "<|endoftext|> a", "x<|endoftext|>y <|endoftext|>. <|startoftext|>\n<|endoftext|>\nb", "endoftext|> <|endoftext", "a.\nB c.\r\nD", "数 学.\n中文", "a\x1cb c\x1c d", "w$$$ x' ² 12", "a b c"]
     ids, counts = TextEncoder(tokenizer_path(name)).encode(pa.array(texts, pa.string()))
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == plain_ids(name, texts)
 
