@@ -59,19 +59,30 @@ def lookback_interval_join(
 
     The result exposes the inputs under the aliases ``l`` and ``r``.
     """
-    w = bucket_width
-    rt = F.col(right_time)
-    lo = F.floor(rt / w).cast("long")
-    hi = F.floor((rt + lookback) / w).cast("long")
-    lft = left.withColumn("_bucket", F.floor(F.col(left_time) / w).cast("long"))
-    rgt = right.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
-    lft, rgt = lft.alias("l"), rgt.alias("r")
-    cond: list[Column] = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in keys]
-    cond.append(F.col("l._bucket") == F.col("r._bucket"))
+    return slot_join(
+        with_slot(left, left_time, bucket_width), with_served_slots(right, right_time, lookback, bucket_width),
+        keys, left_time, right_time, lookback,
+    )
+
+
+def with_slot(rows: DataFrame, time: str, width: int = 30) -> DataFrame:
+    """Add ``_bucket``, the stretch of ``width`` minutes that a time lies in."""
+    return rows.withColumn("_bucket", F.floor(F.col(time) / width).cast("long"))
+
+
+def with_served_slots(rows: DataFrame, time: str, lookback: int, width: int = 30) -> DataFrame:
+    """Each row once for every ``_bucket`` with times that can look back to it."""
+    first, last = (F.floor(t / width).cast("long") for t in (F.col(time), F.col(time) + lookback))
+    return rows.withColumn("_bucket", F.explode(F.sequence(first, last)))
+
+
+def slot_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str, right_time: str, lookback: int) -> DataFrame:
+    """:func:`lookback_interval_join` of sides that have their buckets already."""
+    cond: list[Column] = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in [*keys, "_bucket"]]
     cond.append(
         F.col(f"r.{right_time}").between(F.col(f"l.{left_time}") - lookback, F.col(f"l.{left_time}"))
     )
-    return lft.join(rgt, cond, "inner")
+    return left.alias("l").join(right.alias("r"), cond, "inner")
 
 
 def flight_minute_keys(flights: DataFrame) -> DataFrame:
@@ -110,7 +121,10 @@ def scheduled_minute_join(flights: DataFrame, weather_at_airports: DataFrame) ->
     date's year, month and day, and TM characters 9-12 equal STD. Text is
     compared exactly. The result exposes the inputs as ``f`` and ``w``.
     """
-    f = flight_minute_keys(flights).alias("f")
-    w = weather_minute_keys(weather_at_airports).alias("w")
+    return minute_key_join(flight_minute_keys(flights), weather_minute_keys(weather_at_airports))
+
+
+def minute_key_join(flights: DataFrame, weather: DataFrame) -> DataFrame:
+    """:func:`scheduled_minute_join` of sides that have their keys already."""
     cond = [F.col(f"f.{k}") == F.col(f"w.{k}") for k in MINUTE_KEYS]
-    return f.join(w, cond, "inner")
+    return flights.alias("f").join(weather.alias("w"), cond, "inner")

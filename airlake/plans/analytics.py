@@ -251,13 +251,19 @@ def lookback_pairs(
 ) -> DataFrame:
     """Each flight row with every observation at its airport's station from
     ``lookback`` minutes before its estimated departure up to it."""
-    f = station_lookup(flights, stations, "AIRPORT", how="inner").withColumn(
-        "_dep", C.departure_minute("FLIGHT_DATE", "ETD")
-    )
-    w = weather.withColumn("_obs", C.packed_minute_number("TM"))
+    f, w = with_departure_minute(flights, stations), with_observed_minute(weather)
     return _interval_join(f, w, ["S"], "_dep", "_obs", lookback)
 
 
+def with_departure_minute(flights: DataFrame, stations: DataFrame) -> DataFrame:
+    """Flights with their airport's station ``S`` and the minute ``_dep`` of their estimated departure."""
+    return station_lookup(flights, stations, "AIRPORT", how="inner").withColumn("_dep", C.departure_minute("FLIGHT_DATE", "ETD"))
+
+
+def with_observed_minute(weather: DataFrame) -> DataFrame:
+    return weather.withColumn("_obs", C.packed_minute_number("TM"))
+
+
 def lookback_interval_join(flights: DataFrame, stations: DataFrame, weather: DataFrame) -> DataFrame:
     """Pairs with departure and observation minute as timestamps.
 
@@ -329,10 +335,19 @@ def flight_weather(flights: DataFrame, stations: DataFrame, weather: DataFrame)
     its band depend only on the flight and the minute only on the
     observation, so both are computed before the join.
     """
-    f = named_airline_delays(flights).withColumn("DELAY_CATEGORY", C.delay_category("DELAY_TIME"))
-    w = weather.select("S", "TM", "WS10", "HM", "PA", "TA").withColumn("_tm", C.packed_minute_ntz("TM"))
-    j = lookback_pairs(f, stations, w)
-    return j.select(
+    return flight_weather_columns(lookback_pairs(banded_delays(flights), stations, timed_weather(weather)))
+
+
+def banded_delays(flights: DataFrame) -> DataFrame:
+    return named_airline_delays(flights).withColumn("DELAY_CATEGORY", C.delay_category("DELAY_TIME"))
+
+
+def timed_weather(weather: DataFrame) -> DataFrame:
+    return weather.select("S", "TM", "WS10", "HM", "PA", "TA").withColumn("_tm", C.packed_minute_ntz("TM"))
+
+
+def flight_weather_columns(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
         "l.DELAY_CATEGORY", "l.DELAY_TIME", "r.WS10", "r.HM", "r.PA", "r.TA", "l.AIRLINE_KOREAN",
         F.col("r._tm").alias("TM"),
     )

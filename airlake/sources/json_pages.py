@@ -79,6 +79,15 @@ def page_records(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def record_fields(pages: DataFrame) -> DataFrame:
+    """``flight_date`` of the page and all ``fields`` of each record of every good page, by name.
+
+    A repeated name stands in the map as often as in the record. An element that is no object has null ``fields``.
+    """
+    records = parse_pages(pages).filter(is_good_page()).select("flight_date", F.explode("_page.data").alias("record"))
+    return records.select("flight_date", F.from_json("record", "MAP<STRING, STRING>", JSON_OPTIONS).alias("fields"))
+
+
 JSON_RECORD_COLUMNS = [
     "request_id", "batch_id", "region", "flight_date", "page_no", "rec_index", *FLIGHT_FIELDS,
 ]

@@ -81,18 +81,18 @@ def empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def xml_items(pages: DataFrame) -> DataFrame:
-    """One row per body/items/item of every well-formed HTTP 200 page.
+def xml_items(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per body/items/item of every well-formed HTTP 200 page, with the page's columns ``keep``.
 
     ``fields`` maps each child tag to its text (white space kept; empty
     elements null; a repeated tag keeps its last value).
     """
     p = parse_xml(pages).filter((F.col("http_status") == 200) & ~is_malformed())
     items = p.select(
-        "request_id", "feed", F.posexplode("_xml.body.items.item").alias("item_index", "item")
+        "request_id", "feed", *keep, F.posexplode("_xml.body.items.item").alias("item_index", "item")
     )
     return items.select(
-        "request_id", "feed", F.col("item_index").cast("long").alias("item_index"),
+        "request_id", "feed", *keep, F.col("item_index").cast("long").alias("item_index"),
         F.transform_values("item", lambda k, v: empty_to_null(v)).alias("fields"),
     )
 
