@@ -24,6 +24,7 @@ from airlake.sinks.files import land_csv, read_landed_csv
 from airlake.sinks.versions import write_version
 from airlake.sources import xml_pages as X
 from airlake.sources.tables import read_table
+from airlake.sources.xml_files import keep_pages, kept_items
 from airlake.warehouse import warehouse_for
 
 # Fields kept from each feed, in output order.
@@ -73,6 +74,15 @@ def _schedule_job(spark: SparkSession, data_dir: str, feed: str, build, fields:
     return read_landed_csv(spark, path, schema).select("sch_date", *fields)
 
 
+def kept_schedule_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The domestic schedule, built from the XML pages that were kept as files, as after a change of the fields to load."""
+    folder = warehouse_for(spark, data_dir).landing("schedule_pages")
+    pages = read_table(spark, data_dir, "xml_pages")
+    keep_pages(pages.filter(F.col("feed").isin("domestic", "international")), folder, ["feed", "sch_date"])
+    items = kept_items(spark, folder, DOMESTIC_FIELDS, ["feed", "sch_date"]).filter(F.col("feed") == "domestic").drop("feed")
+    return endpoint_filter(items, schemas.HUBS_SHORT, a="arrivalcity", b="startcity")
+
+
 def domestic_schedule_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _schedule_job(spark, data_dir, "domestic", domestic_schedule, DOMESTIC_FIELDS)
 
