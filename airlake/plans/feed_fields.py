@@ -35,14 +35,12 @@ def feed_fields(flight_pages: DataFrame, xml_pages: DataFrame) -> DataFrame:
     )
     itself = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(False).alias("filled")))
     held = records.select("feed", "day", F.inline(F.concat(itself, F.coalesce(last_values(F.col("fields")), F.array()))))
-    sent = held.groupBy("feed", "field").agg(
-        F.count("*").alias("records"), F.count_if("filled").alias("filled"), F.min("day").alias("first_day"), F.max("day").alias("last_day"),
-        F.lit(False).alias("loaded"),
-    )
+    # By day first: text can't be compared while rows are counted by hash, so that waits until few rows are left.
+    sent = held.groupBy("feed", "field", "day").agg(F.count("*").alias("records"), F.count_if("filled").alias("filled"))
     loaded = flight_pages.sparkSession.createDataFrame([(feed, f, True) for feed, fields in LOADED.items() for f in fields], "feed string, field string, loaded boolean")
     merged = sent.unionByName(loaded, allowMissingColumns=True).groupBy("feed", "field").agg(
-        F.max("loaded").alias("loaded"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("records", "filled")),
-        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"),
+        F.coalesce(F.max("loaded"), F.lit(False)).alias("loaded"), *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("records", "filled")),
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
     )
     total = F.max(F.when(F.col("field").isNull(), F.col("records"))).over(Window.partitionBy("feed"))
     return merged.withColumn("feed_records", F.coalesce(total, F.lit(0))).filter("field is not null").select(
