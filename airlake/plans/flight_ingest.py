@@ -30,8 +30,19 @@ FIELDS = list(schemas.FLIGHT_FIELDS)
 LANDING_SCHEMA = schemas.struct_type(*[(f, schemas.S) for f in FIELDS])
 
 
+def case_sensitive_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` that tells column names apart by case; ``spark`` stays as it is."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def json_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return J.json_records(read_table(spark, data_dir, "flight_pages"))
+    """Records with the page's ``flight_date`` and their own ``FLIGHT_DATE``, in a session that can write both."""
+    return J.json_records(read_table(case_sensitive_session(spark), data_dir, "flight_pages"))
 
 
 def flight_crawl_status_job(spark: SparkSession, data_dir: str) -> DataFrame:

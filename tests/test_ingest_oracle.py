@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from airlake.plans import flight_ingest as FI
 from airlake.plans import parking_ingest as PI
 from airlake.plans import routes as R
 from airlake.plans import weather_ingest as WI
+from airlake.sources import json_pages as J
 from tests.oracle import assert_same_rows, duck
 
 CASES = [
@@ -34,3 +36,11 @@ def test_matches_duckdb(spark, request, data, name, job, sql):
     n = assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
     if data == "sf01":
         assert n > 0
+
+
+def test_json_records_can_be_written(spark, sf001, tmp_path):
+    records = FI.json_records_job(spark, sf001)
+    records.write.parquet(f"{tmp_path}/records")
+    written = pq.read_table(f"{tmp_path}/records")
+    assert written.column_names == J.JSON_RECORD_COLUMNS and written.num_rows == records.count() > 0
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
