@@ -19,8 +19,8 @@ from airlake.functions.clocks import date_text, packed_date
 from airlake.plans import flight_ingest as flights
 from airlake.plans import parking_ingest as parking
 from airlake.plans import weather_ingest as weather
-from airlake.sinks.files import CSV_TEXT_OPTIONS, append_table, stage_run, write_parquet_partitions
-from airlake.sources.files import csv_scan
+from airlake.sinks.files import CSV_TEXT_OPTIONS, append_table, name_in_path, stage_run, write_parquet_partitions
+from airlake.sources.files import csv_folder_scan, csv_scan, with_file_path
 from airlake.sources.parking import LOT_COLUMNS, parking_lots
 from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
@@ -127,11 +127,11 @@ def read_landed(spark: SparkSession, data_dir: str) -> LandedFeeds:
     wh = warehouse_for(spark, data_dir)
     days = csv_scan(spark, wh.landing("flight_status"), schemas.struct_type(*FLIGHT_FILE, ("yyyy", S), ("MM", S), ("dd", S), ("region", S)))
     lines = csv_scan(spark, wh.landing("weather"), weather.LANDING_SCHEMA)
-    polls = csv_scan(spark, wh.landing("parking_polls"), schemas.struct_type(*[(f.name, f.dataType) for f in parking.LANDING_SCHEMA], ("poll", S)))
+    polls = with_file_path(csv_folder_scan(spark, wh.landing("parking_polls"), parking.LANDING_SCHEMA))
     return LandedFeeds(
         days.select(*flights.FIELDS, F.concat("yyyy", "MM", "dd").alias("page_day"), "region"),
         lines.select(*weather.TEXT_FIELDS),
-        polls.select("request_id", *LOT_COLUMNS, "airport_code", parking.poll_clock(F.col("poll")).alias("polled_at")),
+        polls.select("request_id", *LOT_COLUMNS, "airport_code", parking.poll_clock(name_in_path(F.col("file"), "poll")).alias("polled_at")),
     )
 
 

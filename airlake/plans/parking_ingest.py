@@ -22,7 +22,7 @@ from airlake.functions import parking as P
 from airlake.functions.clocks import packed_date
 from airlake.functions.timezones import to_kst
 from airlake.plans.quarantine import xml_problems
-from airlake.sinks.files import land_csv, stage_run, write_parquet_partitions
+from airlake.sinks.files import land_small_csv, name_in_path, stage_run, write_parquet_partitions
 from airlake.sinks.versions import write_version
 from airlake.sources.files import landed_files, read_files
 from airlake.sources.parking import LOT_COLUMNS, POLL_COLUMNS, parking_lots
@@ -44,7 +44,7 @@ LANDING_SCHEMA = schemas.struct_type(
 )
 
 
-# Folder of one landed poll: airport, region, Korean wall clock to the microsecond, request.
+# Name of one landed poll: airport, region, Korean wall clock to the microsecond, request.
 POLL_NAME = r"^([^_]*)_(.*)_([0-9]{20})_([0-9]+)$"
 
 
@@ -59,15 +59,16 @@ def poll_clock(name: Column) -> Column:
 
 
 def parking_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One headed CSV per poll, in a folder named after it.
+    """One headed CSV per poll, named after it, in a folder per Korean hour.
 
-    Returns the landed rows as parsed (the landing holds thousands of small
-    files, so reading it back would cost more than parsing again).
+    Returns the landed rows as parsed, as the landing holds very many small files.
     """
     wh = warehouse_for(spark, data_dir)
     polls = read_table(spark, data_dir, "parking_polls")
     lots = parking_lots(polls, keep=[*POLL_COLUMNS, "region"])
-    land_csv(lots.select(*LANDING_COLUMNS, poll_name().alias("poll")), wh.landing("parking_polls"), ["poll"])
+    lots = lots.select(*LANDING_COLUMNS, poll_name().alias("poll"))
+    hour = F.substring(poll_clock(F.col("poll")), 1, 10)
+    land_small_csv(lots.withColumn("hour", hour), wh.landing("parking_polls"), "hour", "poll")
     xml_problems(polls, "parking_polls").write.mode("overwrite").parquet(wh.quarantine("parking_polls"))
     return lots.select(*LANDING_COLUMNS)
 
@@ -77,9 +78,8 @@ def landed_polls(spark: SparkSession, folder: str) -> DataFrame:
 
     The files are listed and not opened.
     """
-    poll = F.url_decode(F.regexp_extract("file", r"/poll=([^/]*)/[^/]*$", 1))
     part = lambda group: F.regexp_extract("poll", POLL_NAME, group)
-    return landed_files(spark, folder).withColumn("poll", poll).select(
+    return landed_files(spark, folder).withColumn("poll", name_in_path(F.col("file"), "poll")).select(
         "file", part(1).alias("airport_code"), part(2).alias("region"),
         F.to_timestamp_ntz(F.substring(part(3), 1, 10), F.lit("yyyyMMddHH")).alias("kst_hour"),
         part(3).alias("clock"), part(4).cast("long").alias("request_id"),
@@ -102,8 +102,7 @@ def parking_hourly_load(spark: SparkSession, folder: str) -> DataFrame:
     keys = ["airport_code", "region", "kst_hour"]
     first = landed_polls(spark, folder).groupBy(*keys).agg(F.min_by("file", F.struct("clock", "request_id")).alias("file"))
     chosen = [r.file for r in first.select("file").collect()]
-    schema = schemas.struct_type(*[(f.name, f.dataType) for f in LANDING_SCHEMA], ("poll", schemas.S))
-    rows = read_files(spark, folder, chosen, schema)
+    rows = read_files(spark, chosen, LANDING_SCHEMA).withColumn("poll", name_in_path(F.col("file"), "poll"))
     hour = F.to_timestamp_ntz(F.substring(poll_clock(F.col("poll")), 1, 10), F.lit("yyyyMMddHH"))
     return rows.select(F.regexp_extract("poll", POLL_NAME, 2).alias("region"), hour.alias("kst_hour"), *LANDING_COLUMNS)
 

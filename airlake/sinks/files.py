@@ -7,9 +7,13 @@ duplicates rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import re
+import uuid
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +55,56 @@ def land_csv(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     )
 
 
+def mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder that ``path`` names in the machines' own file system; null if it lies in another store."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def land_small_csv(df: DataFrame, path: str, group: str, name: str) -> None:
+    """Headed CSV, one file for every value of ``name``, for very many files of a few rows each.
+
+    Files lie in one folder per ``group``, since listing costs far more per folder
+    than per file; both are text and never null, and a name has one group.
+    Reruns replace only the files they hold. In a mounted folder Spark's writer
+    starts a process for every file and folder that it makes, to set its permissions.
+    There the tasks write the text of the files themselves, each under a passing
+    name first, so that readers see whole files only. Other stores get a folder per name.
+    """
+    folder = mounted_folder(df.sparkSession, path)
+    if folder is None:
+        return land_csv(df, path, [group, name])
+    columns = [c for c in df.columns if c not in (group, name)]
+    header = ",".join(columns)
+    line = F.to_csv(F.struct(*columns), {k: v for k, v in CSV_TEXT_OPTIONS.items() if k != "header"})
+    rows = df.select(group, name, line.alias("line")).repartition(writer_tasks(df.sparkSession), group, name)
+    texts = rows.groupBy(group, name).agg(F.array_join(F.collect_list("line"), "\n").alias("text"))
+    # Signs that paths or encoded names give a meaning.
+    escaped = re.compile(r"""[\x01-\x1f"#%'*+/:=?\\\x7f{}\[\]^]""")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, value, text in zip(*(column.to_pylist() for column in batch.columns)):
+                part, value = (escaped.sub(lambda sign: f"%{ord(sign[0]):02X}", v) for v in (part, value))
+                place = f"{folder}/{group}={part}"
+                os.makedirs(place, exist_ok=True)
+                passing = f"{place}/.{uuid.uuid4().hex}"
+                with open(passing, "w", encoding="utf-8", newline="") as file:
+                    file.write(f"{header}\n{text}\n")
+                os.replace(passing, f"{place}/{name}={value}.csv")
+            yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
+
+    os.makedirs(folder, exist_ok=True)
+    texts.mapInArrow(write, "files long").agg(F.sum("files")).collect()
+
+
+def name_in_path(file: Column, name: str) -> Column:
+    """The value of ``name`` that a file of :func:`land_small_csv` was written for."""
+    value = F.regexp_extract(file, rf"/{name}=([^/]*?)(?:\.csv|/[^/]*)$", 1)
+    return F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+
+
 def read_landed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read landed CSV back with its declared schema (BOM-tolerant)."""
     return spark.read.schema(schema).options(**CSV_TEXT_OPTIONS).csv(path)

@@ -32,11 +32,17 @@ def landed_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Da
     return listed.select(F.col("path").alias("file"), F.col("length").alias("bytes"), F.col("modificationTime").alias("written_at"))
 
 
-def read_files(spark: SparkSession, folder: str, files: list[str], schema: T.StructType) -> DataFrame:
-    """Headed CSV of the given files below ``folder``, with the columns that the names of their folders hold."""
+def read_files(spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
+    """Headed CSV of the given files; ``file`` is the path each row came from."""
     if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).options(**CSV_TEXT_OPTIONS).option("basePath", folder).csv(files)
+        return spark.createDataFrame([], T.StructType([*schema, T.StructField("file", T.StringType())]))
+    return with_file_path(spark.read.schema(schema).options(**CSV_TEXT_OPTIONS).option("recursiveFileLookup", "true").csv(files))
+
+
+def with_file_path(df: DataFrame) -> DataFrame:
+    """Add ``file``, the path of the file each row came from."""
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return df.withColumn("file", F.url_decode(encoded))
 
 
 def with_file_name(df: DataFrame) -> DataFrame:

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from airlake import schemas
-from airlake.plans.parking_ingest import hours_without_file, landed_polls, parking_hourly_load_job, parking_landing
+from airlake.plans.parking_ingest import LANDING_SCHEMA, POLL_NAME, hours_without_file, landed_polls, parking_hourly_load_job, parking_landing, parking_landing_job
 from airlake.plans.publish import published_tables_job
+from airlake.sinks import files
+from airlake.sources.files import read_files
 from airlake.sources.parking import parking_lots
 from airlake.sources.tables import read_table
 from airlake.warehouse import warehouse_for
@@ -71,3 +77,23 @@ def test_an_airport_without_polls_has_an_empty_table(spark, sf001, tmp_path):
     listed = {r.table_name: r for r in published_tables_job(spark, data_dir, "2024-06-30").collect()}
     lots = listed["raw_data.parking_data_CJU"]
     assert len(listed) == 14 and lots.rows == 0 and spark.table(lots.table_name).columns == lots.column_names == schemas.PARKING_LOT.fieldNames()
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_landed_polls_share_a_folder_per_hour(spark, tmp_path, monkeypatch, mounted):
+    if not mounted:  # as in a store that only Spark reaches
+        monkeypatch.setattr(files, "mounted_folder", lambda *_: None)
+    regions = ["A_1", "서울 +%2F/:*{b}", 'x"=y', ""]
+    polls = [made_up_poll(i, lot(f'"P, {i}"\n ') + lot("b"), i, region=r) for i, r in enumerate(regions * 2)]
+    data_dir = str(tmp_path / "in")
+    spark.createDataFrame(polls, schemas.PARKING_POLLS).write.parquet(f"{data_dir}/parking_polls.parquet")
+    folder = warehouse_for(spark, data_dir).landing("parking_polls")
+    for _ in range(2):
+        rows = parking_landing_job(spark, data_dir)
+        listed = landed_polls(spark, folder).collect()
+        assert sorted((r.request_id, r.region) for r in listed) == list(enumerate(regions * 2))
+        assert {r.file.split("/poll=")[0].split("/")[-1] for r in listed} == {"hour=2024060109"}
+        back = read_files(spark, [r.file for r in listed], LANDING_SCHEMA)
+        assert Counter(map(tuple, back.select(*rows.columns).collect())) == Counter(map(tuple, rows.collect()))
+        named = back.select("request_id", files.name_in_path(F.col("file"), "poll").alias("poll")).distinct().collect()
+        assert sorted((r.request_id, re.match(POLL_NAME, r.poll)[2]) for r in named) == list(enumerate(regions * 2))
