@@ -61,12 +61,13 @@ def poll_clock(name: Column) -> Column:
 def parking_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One headed CSV per poll, named after it, in a folder per Korean hour.
 
-    Returns the landed rows as parsed, as the landing holds very many small files.
+    Bodies are parsed once, into a stage that the files are made from. Returns the
+    staged rows, as the landing holds very many small files.
     """
     wh = warehouse_for(spark, data_dir)
     polls = read_table(spark, data_dir, "parking_polls")
     lots = parking_lots(polls, keep=[*POLL_COLUMNS, "region"])
-    lots = lots.select(*LANDING_COLUMNS, poll_name().alias("poll"))
+    lots = write_version(lots.select(*LANDING_COLUMNS, poll_name().alias("poll")), wh.stage("parking_polls"))
     hour = F.substring(poll_clock(F.col("poll")), 1, 10)
     land_small_csv(lots.withColumn("hour", hour), wh.landing("parking_polls"), "hour", "poll")
     xml_problems(polls, "parking_polls").write.mode("overwrite").parquet(wh.quarantine("parking_polls"))
