@@ -44,25 +44,32 @@ def lookback_interval_join(
     in ``[left_time - lookback, left_time]``, both ends included.
 
     Times are integers (minutes since the epoch). Each left row gets the
-    bucket ``floor(t / bucket_width)``. Each right row is exploded to the
+    bucket ``floor(t / bucket_width)``. Each right row is copied to the
     buckets of the left times it can serve, ``[t, t + lookback]`` (two when
     the width equals the look-back), so the copies land on the smaller side
-    (observations) and not on the fact table. The join is then an equi-join
-    on ``keys`` plus the bucket, with the exact range kept as a residual
-    test. A left row has a single bucket, so no pair is produced twice. Rows
-    with a null time pair with nothing.
+    (observations) and not on the fact table. The right rows of a bucket are
+    gathered in one list. The join is then an equi-join on ``keys`` plus the
+    bucket that finds one list for a left row, and the exact range is tested
+    while the list is unfolded, which costs far less than a lookup per pair. A
+    left row has a single bucket, so no pair is produced twice. Rows with a
+    null time pair with nothing.
 
     Give the right side as a written table without rows that cannot match:
     Spark then knows its size and broadcasts it if it is small, so the left
-    rows stay where they are. Otherwise both sides are shuffled on
-    (keys, bucket) and adaptive execution splits skewed buckets.
+    rows stay where they are, in their order. Otherwise both sides are shuffled
+    on (keys, bucket) and adaptive execution splits skewed buckets.
 
-    The result exposes the inputs under the aliases ``l`` and ``r``.
+    The result has two columns, ``l`` and ``r``, that hold the rows of each side.
     """
-    return slot_join(
-        with_slot(left, left_time, bucket_width), with_served_slots(right, right_time, lookback, bucket_width),
-        keys, left_time, right_time, lookback,
+    served = with_served_slots(right, right_time, lookback, bucket_width)
+    slots = served.groupBy(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_bucket").alias("_slot")).agg(
+        F.collect_list(F.struct(*right.columns)).alias("_served")
     )
+    rows = with_slot(left, left_time, bucket_width)
+    cond = [F.col(k) == F.col(f"_{k}") for k in keys] + [F.col("_bucket") == F.col("_slot")]
+    pairs = rows.join(slots, cond, "inner").select(*left.columns, F.explode("_served").alias("_right"))
+    in_range = F.col(f"_right.{right_time}").between(F.col(left_time) - lookback, F.col(left_time))
+    return pairs.filter(in_range).select(F.struct(*left.columns).alias("l"), F.col("_right").alias("r"))
 
 
 def with_slot(rows: DataFrame, time: str, width: int = 30) -> DataFrame:
@@ -77,7 +84,7 @@ def with_served_slots(rows: DataFrame, time: str, lookback: int, width: int = 30
 
 
 def slot_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str, right_time: str, lookback: int) -> DataFrame:
-    """:func:`lookback_interval_join` of sides that have their buckets already."""
+    """The pairs of :func:`lookback_interval_join` for sides that have their buckets already, as aliases ``l`` and ``r``."""
     cond: list[Column] = [F.col(f"l.{k}") == F.col(f"r.{k}") for k in [*keys, "_bucket"]]
     cond.append(
         F.col(f"r.{right_time}").between(F.col(f"l.{left_time}") - lookback, F.col(f"l.{left_time}"))

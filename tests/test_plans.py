@@ -82,3 +82,11 @@ def test_ingest_has_no_python(tables):
         t = plan(df)
         no_python(t)
         no_pair_explosion(t)
+
+
+def test_lookback_join_finds_one_list_per_flight(tables):
+    """The join compares keys only; observations out of range are left out while the list is unfolded."""
+    t = plan(A.flight_weather(tables["flight_records"], tables["station_airports"], tables["weather_obs"]))
+    join = next(line for line in t.splitlines() if "Join" in line and "_slot" in line)
+    assert "_obs" not in join and "_dep" not in join
+    assert "Generate explode(_served" in t
