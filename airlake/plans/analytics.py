@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +37,7 @@ from airlake.operators.joins import (
 )
 from airlake.operators.pair_stats import daily_pair_sums, merged_moments, pair_correlation
 from airlake.operators.stats import fit_ols, grouped_correlation, grouped_ols, nonfinite_to_text
-from airlake.sinks.files import write_parquet_partitions, write_snapshot
+from airlake.sinks.files import write_parquet_partitions, write_snapshot, writer_tasks
 from airlake.sinks.versions import write_version
 from airlake.sources.tables import read_table, spread
 from airlake.warehouse import warehouse_for
@@ -367,12 +368,29 @@ FROM (
 """
 
 
+def flights_by_minute(flights: DataFrame) -> DataFrame:
+    """What :func:`flight_weather` needs of the flights, those of an airport and estimated minute side by side.
+
+    They meet the same observations, so that the pairs written one after the
+    other repeat their values, which Parquet packs into a fraction of the space.
+    """
+    minute = ["AIRPORT", "FLIGHT_DATE", "ETD"]
+    narrow = flights.select("AIRLINE_KOREAN", *minute, "STD")
+    return narrow.repartition(writer_tasks(flights.sparkSession), *minute).sortWithinPartitions(*minute, "AIRLINE_KOREAN", "STD")
+
+
 def publish_flight_weather(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
     """Write the dated flight_weather snapshot, replace the table from it and
     return the table, which both statistics jobs read."""
     wh = warehouse_for(spark, data_dir)
-    out = flight_weather_rows(spark, data_dir)
-    snap = write_snapshot(out, wh.snapshots("flight_weather"), run_date or _today())
+    _, stations, weather = lookback_inputs(spark, data_dir)
+    # Spark drops an order that it finds below a join, but not that of kept rows.
+    flights = flights_by_minute(read_table(spark, data_dir, "flight_records")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = flight_weather(flights, stations, weather)
+        snap = write_snapshot(out, wh.snapshots("flight_weather"), run_date or _today())
+    finally:
+        flights.unpersist()
     return write_version(spark.read.schema(out.schema).parquet(snap), wh.analytics("flight_weather"))
 
 
