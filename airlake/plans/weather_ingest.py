@@ -110,7 +110,7 @@ def type_weather_lines(lines: DataFrame) -> DataFrame:
 
 
 def raw_weather(pulls: DataFrame) -> DataFrame:
-    lines = TP.framed_text_records(latest_pulls(pulls), keep=("request_id", "run_at", "fetched_at"))
+    lines = TP.framed_text_records(latest_pulls(pulls), keep=("request_id", "run_at", "fetched_at"), stations=schemas.HUB_STATIONS)
     return type_weather_lines(lines).select(*schemas.RAW_WEATHER.fieldNames())
 
 

@@ -7,6 +7,8 @@ done with native string and array functions on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,24 @@ def line_fields(line: Column) -> Column:
     return F.filter(F.split(trimmed, r"\s+"), lambda s: s != "")
 
 
-def framed_text_records(pulls: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
-    """One row per data line: ``keep`` columns, 0-based ``line_no`` and fields."""
-    lines = pulls.select(*keep, F.posexplode(data_lines(F.col("body"))).alias("line_no", "_line"))
-    return lines.select(
-        *keep, F.col("line_no").cast("long").alias("line_no"), line_fields(F.col("_line")).alias("fields")
-    )
+def line_station(line: Column) -> Column:
+    """The station that a line begins with; null if it begins with no number."""
+    return F.regexp_extract(line, r"^\s*(\S+)", 1).try_cast("long")
+
+
+def framed_text_records(pulls: DataFrame, keep: tuple[str, ...] = ("request_id",), stations: Sequence[int] = ()) -> DataFrame:
+    """One row per data line: ``keep`` columns, 0-based ``line_no`` and fields.
+
+    With ``stations``, lines of other stations are left out before they are
+    split. Lines are split inside their array, whose rows may at first be
+    empty: Spark would otherwise split each line again for every later filter on
+    one of its fields, and all lines of a body to see whether it has any.
+    """
+    lines = F.transform(data_lines(F.col("body")), lambda line, i: F.struct(i.cast("long").alias("line_no"), line.alias("line")))
+    if stations:
+        lines = F.filter(lines, lambda at: line_station(at["line"]).isin(*stations))
+    records = F.transform(lines, lambda at: F.struct(at["line_no"].alias("line_no"), line_fields(at["line"]).alias("fields")))
+    return pulls.select(*keep, F.inline_outer(records)).filter(F.col("line_no").isNotNull())
 
 
 def has_data_lines(body: Column) -> Column:

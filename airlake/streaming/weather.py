@@ -63,7 +63,7 @@ def weather_batch(table: str, max_lateness_minutes: int | None = None):
         if max_lateness_minutes is not None:
             deadline = F.timestamp_add("MINUTE", F.lit(max_lateness_minutes), F.col("run_at"))
             pulls = pulls.filter(F.col("fetched_at") <= deadline)
-        lines = framed_text_records(pulls, keep=("request_id", "run_at", "fetched_at"))
+        lines = framed_text_records(pulls, keep=("request_id", "run_at", "fetched_at"), stations=schemas.HUB_STATIONS)
         rows = earliest_minutes(type_weather_lines(lines)).withColumn("kst_hour", F.substring("TM", 1, 10))
         rows = rows.persist()
         try:
@@ -118,7 +118,7 @@ def start_stateful_weather_stream(spark: SparkSession, pulls_dir: str, table: st
     reader = spark.readStream.schema(schemas.WEATHER_PULLS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = framed_text_records(reader.parquet(pulls_dir).withWatermark("run_at", PULL_DELAY), keep=("request_id", "run_at", "fetched_at"))
+    lines = framed_text_records(reader.parquet(pulls_dir).withWatermark("run_at", PULL_DELAY), keep=("request_id", "run_at", "fetched_at"), stations=schemas.HUB_STATIONS)
     rows = type_weather_lines(lines).withColumn("kst_hour", F.substring("TM", 1, 10))
     written = schemas.struct_type(*[(f.name, f.dataType) for f in schemas.RAW_WEATHER.fields], ("kst_hour", schemas.S))
     fresh = rows.groupBy("S", "kst_hour").applyInPandasWithState(new_minutes, written, STATE, "append", GroupStateTimeout.EventTimeTimeout)
