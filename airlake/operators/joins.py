@@ -61,8 +61,9 @@ def lookback_interval_join(
 
     The result has two columns, ``l`` and ``r``, that hold the rows of each side.
     """
-    served = with_served_slots(right, right_time, lookback, bucket_width)
-    slots = served.groupBy(*[F.col(k).alias(f"_{k}") for k in keys], F.col("_bucket").alias("_slot")).agg(
+    keyed = right.select("*", *[F.col(k).alias(f"_{k}") for k in keys])
+    served = with_served_slots(keyed, right_time, lookback, bucket_width)
+    slots = served.groupBy(*[f"_{k}" for k in keys], F.col("_bucket").alias("_slot")).agg(
         F.collect_list(F.struct(*right.columns)).alias("_served")
     )
     rows = with_slot(left, left_time, bucket_width)
