@@ -391,7 +391,7 @@ def publish_flight_weather(spark: SparkSession, data_dir: str, run_date: str | N
         snap = write_snapshot(out, wh.snapshots("flight_weather"), run_date or _today())
     finally:
         flights.unpersist()
-    return write_version(spark.read.schema(out.schema).parquet(snap), wh.analytics("flight_weather"))
+    return write_version(spark.read.schema(out.schema).parquet(snap), wh.analytics("flight_weather"), snap)
 
 
 def flight_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -517,7 +517,7 @@ def airline_weather_daily_job(spark: SparkSession, data_dir: str, run_date: str
 def _publish(spark: SparkSession, df: DataFrame, data_dir: str, table: str, run_date: str | None) -> DataFrame:
     wh = warehouse_for(spark, data_dir)
     snap = write_snapshot(df, wh.snapshots(table), run_date or _today())
-    return write_version(spark.read.schema(df.schema).parquet(snap), wh.analytics(table))
+    return write_version(spark.read.schema(df.schema).parquet(snap), wh.analytics(table), snap)
 
 
 def flight_weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:

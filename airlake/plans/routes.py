@@ -107,7 +107,7 @@ def flight_map_job(spark: SparkSession, data_dir: str, run_date: str | None = No
         existing,
     )
     snap = write_snapshot(merged, wh.snapshots("flight_map"), run_date or _dt.date.today().isoformat())
-    return write_version(spark.read.schema(schemas.FLIGHT_MAP).parquet(snap), table)
+    return write_version(spark.read.schema(schemas.FLIGHT_MAP).parquet(snap), table, snap)
 
 
 def flight_id_bucket() -> Column:

@@ -12,9 +12,17 @@ Old versions stay until whoever runs the storage deletes them;
 
 from __future__ import annotations
 
+import os
+import shutil
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from airlake.sinks.files import mounted_folder
+
 FOLDER = "version_"
 MARK = "_SUCCESS"
 
@@ -51,12 +59,40 @@ def read_current(spark: SparkSession, table_path: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(folder) if folder else spark.createDataFrame([], schema)
 
 
-def write_version(df: DataFrame, table_path: str) -> DataFrame:
+def write_version(df: DataFrame, table_path: str, written: str | None = None) -> DataFrame:
     """Replace the table by ``df``, which may read the table itself, and return the new one.
 
+    ``written`` names a folder of Parquet files that hold just these rows, such as a
+    snapshot. Reading and writing every row again costs as much as making the files
+    did, so in a mounted folder the tasks copy them as they are.
+
     Of two writers that begin at once one fails, because a version's folder must be new.
     """
-    number = max(_folders(df.sparkSession, table_path), default=0) + 1
+    spark = df.sparkSession
+    number = max(_folders(spark, table_path), default=0) + 1
     folder = f"{table_path}/{FOLDER}{number:06d}"
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    source, target = (mounted_folder(spark, path) if written else None for path in (written, folder))
+    if source and target:
+        _copy_files(spark, source, target)
+    else:
+        df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def _copy_files(spark: SparkSession, source: str, target: str) -> None:
+    """Copy the Parquet files of one mounted folder into a new one, and mark that as complete."""
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                # A task that runs twice puts the same whole file in place.
+                passing = f"{target}/.{uuid.uuid4().hex}"
+                shutil.copyfile(f"{source}/{name}", passing)
+                os.replace(passing, f"{target}/{name}")
+            yield pa.RecordBatch.from_pydict({"files": [batch.num_rows]})
+
+    names = [(name,) for name in os.listdir(source) if name.endswith(".parquet")]
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    os.mkdir(target)
+    spark.createDataFrame(names, "name string").repartition(max(len(names), 1)).mapInArrow(copy, "files long").collect()
+    with open(f"{target}/{MARK}", "x"):
+        pass

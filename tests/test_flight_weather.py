@@ -6,6 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from airlake.plans import analytics as A
+from airlake.sinks.files import write_snapshot
+from airlake.sinks.versions import complete_versions, write_version
 
 
 def test_pairs_of_a_minute_lie_side_by_side(spark, tmp_path):
@@ -29,3 +31,16 @@ def test_pairs_of_a_minute_lie_side_by_side(spark, tmp_path):
     for minutes in files:
         changes = sum(a != b for a, b in zip(minutes, minutes[1:]))
         assert changes == max(len(set(minutes)) - 1, 0)
+
+
+def test_a_table_takes_the_files_of_its_snapshot(spark, tmp_path):
+    """Nothing is encoded again, and a later snapshot of the same day leaves the table as it is."""
+    rows, path = spark.range(100).repartition(3), f"file:{tmp_path}/table"
+    snap = write_snapshot(rows, f"file:{tmp_path}/snapshots", "2024-06-01")
+    for _ in range(2):
+        table = write_version(spark.read.parquet(snap), path, snap)
+    folders = [Path(folder.removeprefix("file:")) for folder in (snap, *complete_versions(spark, path))]
+    written, first, second = ({f.name: f.read_bytes() for f in folder.glob("*.parquet")} for folder in folders)
+    assert written == first == second
+    write_snapshot(spark.range(1), f"file:{tmp_path}/snapshots", "2024-06-01")
+    assert sorted(r.id for r in table.collect()) == list(range(100))
