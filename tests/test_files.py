@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlake.plans import parking_ingest, routes
-from airlake.sinks.files import land_csv, read_landed_csv, write_parquet_partitions, write_snapshot
+from airlake.sinks.files import land_csv, read_landed_csv, write_parquet_partitions, write_snapshot, writer_tasks
 from airlake.sinks.versions import complete_versions, current_version, read_current, spare_versions, write_version
+from airlake.sources import files as sources
 from airlake.sources.files import csv_folder_scan, csv_scan, file_pattern_rows, first_file_rows, with_file_name
 from airlake.sources.tables import read_table, table_or_empty
 from airlake.warehouse import warehouse_for
@@ -118,3 +119,15 @@ def test_one_landed_file_per_usable_poll(spark, sf001):
     landed = spark.read.text(warehouse_for(spark, sf001).landing("parking_polls"), recursiveFileLookup=True).inputFiles()
     polls = parking_ingest.parking_lots(read_table(spark, sf001, "parking_polls"))
     assert len(landed) == polls.select("request_id").distinct().count() > 0
+
+
+def test_tasks_list_landed_files(spark, tmp_path, monkeypatch):
+    """The same files as Spark's own listing, which takes a task for every 32 of them."""
+    for name in ["top.csv", ".hidden.csv", "_passing.csv", "_passing/a.csv", "hour=1/note.txt", "_hour=2/더+%2F.csv"] + [f"hour=1/{i}.csv" for i in range(600)]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    listed = sources.landed_files(spark, f"file:{tmp_path}")
+    assert listed.rdd.getNumPartitions() <= writer_tasks(spark)
+    monkeypatch.setattr(sources, "mounted_folder", lambda *_: None)
+    rows = sorted(listed.collect())
+    assert len(rows) == 602 and rows == sorted(sources.landed_files(spark, f"file:{tmp_path}").collect())
