@@ -11,6 +11,10 @@ Spark broadcasts a side by its size in bytes, so no join asks for it.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,6 +97,76 @@ def slot_join(left: DataFrame, right: DataFrame, keys: list[str], left_time: str
     return left.alias("l").join(right.alias("r"), cond, "inner")
 
 
+def lookback_order(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, lookback: int, tasks: int, bucket_width: int = 30
+) -> DataFrame:
+    """Both sides of :func:`lookback_interval_join` in one table, where each left row follows the right rows it meets.
+
+    For :func:`lookback_tables`, which makes the pairs of a partition. ``key`` is
+    a number. The sides have no other column in common; ``_minute`` holds their times.
+    """
+    left = with_slot(left, left_time, bucket_width).withColumnRenamed(left_time, "_minute")
+    right = with_served_slots(right, right_time, lookback, bucket_width).withColumnRenamed(right_time, "_minute")
+    rows = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)), allowMissingColumns=True)
+    own = [c for c in left.columns if c not in (key, "_bucket", "_minute")]
+    place = [key, "_bucket"]
+    rows = rows.filter(F.col(key).isNotNull() & F.col("_minute").isNotNull()).repartition(tasks, *place)
+    # Equal left rows side by side give equal pairs, which files pack well.
+    return rows.sortWithinPartitions(*place, "_minute", "_left", *own)
+
+
+def lookback_tables(
+    columns: Sequence[tuple[str, str]], left: Sequence[str], key: str, lookback: int, bucket_width: int = 30,
+    rows_at_once: int = 1 << 15, pairs_at_once: int = 1 << 20,
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]]:
+    """A function that makes the pairs of a partition of :func:`lookback_order`, as Arrow tables of bounded size.
+
+    ``columns`` names the columns to keep and what they are called in the pairs;
+    those in ``left`` come from the left rows. Values are dictionary encoded, so
+    that a pair costs a few small numbers.
+    """
+    span = lookback + bucket_width
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        earlier = None
+        for new in _gathered(batches, rows_at_once):
+            rows = pa.concat_tables([earlier, new]) if earlier else new
+            place, bucket, minute = (rows[c].to_numpy() for c in (key, "_bucket", "_minute"))
+            is_left = rows["_left"].to_numpy()
+            # One number that grows along the rows: the count of places so far, and the minute there.
+            change = (np.diff(place) != 0) | (np.diff(bucket) != 0)
+            at = np.concatenate([[0], np.cumsum(change)]) * span + minute - bucket * bucket_width + lookback
+            asking, served = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+            first = np.searchsorted(at[served], at[asking] - lookback, "left")
+            met = np.searchsorted(at[served], at[asking], "right") - first
+            values = {name: rows[c].combine_chunks().dictionary_encode() for c, name in columns}
+            ends = np.cumsum(met)
+            cuts = np.searchsorted(ends, np.arange(pairs_at_once, met.sum(), pairs_at_once), "right")
+            for part in np.split(np.arange(len(asking)), np.unique(cuts)):
+                n = met[part]
+                if n.sum() == 0:
+                    continue
+                l_rows = pa.array(np.repeat(asking[part], n))
+                r_rows = pa.array(served[np.arange(n.sum()) + np.repeat(first[part] - np.cumsum(n) + n, n)])
+                yield pa.table({name: values[name].take(l_rows if c in left else r_rows) for c, name in columns})
+            # Right rows that the next rows can meet.
+            earlier = rows.take(pa.array(served[at[served] >= at[-1] - lookback]))
+
+    return pairs
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches as tables of ``rows`` rows or a little more."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
 def flight_minute_keys(flights: DataFrame) -> DataFrame:
     """Keys of a flight's departure city, scheduled day and packed clock."""
     d = F.col("FLIGHT_DATE")

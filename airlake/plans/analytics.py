@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,13 +30,15 @@ from airlake.functions.weather import whole_unit_weather
 from airlake.operators.filters import sentinel_to_null
 from airlake.operators.joins import (
     lookback_interval_join as _interval_join,
+    lookback_order,
+    lookback_tables,
     scheduled_minute_join as _minute_join,
     station_lookup,
     weather_with_station,
 )
 from airlake.operators.pair_stats import daily_pair_sums, merged_moments, pair_correlation
 from airlake.operators.stats import fit_ols, grouped_correlation, grouped_ols, nonfinite_to_text
-from airlake.sinks.files import write_parquet_partitions, write_snapshot, writer_tasks
+from airlake.sinks.files import write_parquet_partitions, write_snapshot, write_snapshot_tables, writer_tasks
 from airlake.sinks.versions import write_version
 from airlake.sources.tables import read_table, spread
 from airlake.warehouse import warehouse_for
@@ -354,6 +355,9 @@ def flight_weather_columns(pairs: DataFrame) -> DataFrame:
     )
 
 
+# Columns of flight_weather that come from the flight.
+FLIGHT_SIDE = ("AIRLINE_KOREAN", "DELAY_TIME", "DELAY_CATEGORY")
+
 FLIGHT_WEATHER_SQL = f"""
 SELECT CASE WHEN dm IS NULL THEN 'Unknown' WHEN dm < 0 THEN '~0' WHEN dm <= 10 THEN '0~10'
             WHEN dm <= 20 THEN '10~20' WHEN dm <= 30 THEN '20~30' ELSE '30~' END AS DELAY_CATEGORY,
@@ -368,30 +372,23 @@ FROM (
 """
 
 
-def flights_by_minute(flights: DataFrame) -> DataFrame:
-    """What :func:`flight_weather` needs of the flights, those of an airport and estimated minute side by side.
-
-    They meet the same observations, so that the pairs written one after the
-    other repeat their values, which Parquet packs into a fraction of the space.
-    """
-    minute = ["AIRPORT", "FLIGHT_DATE", "ETD"]
-    narrow = flights.select("AIRLINE_KOREAN", *minute, "STD")
-    return narrow.repartition(writer_tasks(flights.sparkSession), *minute).sortWithinPartitions(*minute, "AIRLINE_KOREAN", "STD")
-
-
 def publish_flight_weather(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
     """Write the dated flight_weather snapshot, replace the table from it and
-    return the table, which both statistics jobs read."""
+    return the table, which both statistics jobs read.
+
+    The rows are those of :func:`flight_weather`. A flight makes some thirty of
+    them, so the tasks that write them also make them.
+    """
     wh = warehouse_for(spark, data_dir)
-    _, stations, weather = lookback_inputs(spark, data_dir)
-    # Spark drops an order that it finds below a join, but not that of kept rows.
-    flights = flights_by_minute(read_table(spark, data_dir, "flight_records")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        out = flight_weather(flights, stations, weather)
-        snap = write_snapshot(out, wh.snapshots("flight_weather"), run_date or _today())
-    finally:
-        flights.unpersist()
-    return write_version(spark.read.schema(out.schema).parquet(snap), wh.analytics("flight_weather"), snap)
+    flights, stations, weather = _delay_tables(spark, data_dir)
+    schema = flight_weather(flights, stations, weather).schema
+    named = with_departure_minute(banded_delays(flights), stations).select("S", "_dep", *FLIGHT_SIDE)
+    seen = with_observed_minute(timed_weather(station_weather(weather, stations))).drop("TM")
+    rows = lookback_order(named, seen, "S", "_dep", "_obs", LOOKBACK_MINUTES, writer_tasks(spark))
+    columns = [("_tm" if name == "TM" else name, name) for name in schema.fieldNames()]
+    pairs = lookback_tables(columns, FLIGHT_SIDE, "S", LOOKBACK_MINUTES)
+    snap = write_snapshot_tables(rows, pairs, schema, wh.snapshots("flight_weather"), run_date or _today())
+    return write_version(spark.read.schema(schema).parquet(snap), wh.analytics("flight_weather"), snap)
 
 
 def flight_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,3 +151,43 @@ def write_snapshot(df: DataFrame, snapshots_path: str, snapshot_dt: str) -> str:
     out = f"{snapshots_path}/snapshot_dt={snapshot_dt}"
     df.write.mode("overwrite").parquet(out)
     return out
+
+
+def write_snapshot_tables(
+    rows: DataFrame, tables: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Table]], schema: T.StructType, snapshots_path: str, snapshot_dt: str
+) -> str:
+    """:func:`write_snapshot` of the Arrow tables that ``tables`` makes of each partition of ``rows``.
+
+    Spark's writer takes one value at a time. In a mounted folder the tasks write
+    whole tables instead, one file each, under a passing name first. Other stores
+    get the tables through Spark's writer.
+    """
+    spark = rows.sparkSession
+    out = f"{snapshots_path}/snapshot_dt={snapshot_dt}"
+    folder = mounted_folder(spark, out)
+    if folder is None:
+        def plain(table: pa.Table) -> pa.Table:
+            types = {f.name: f.type.value_type if pa.types.is_dictionary(f.type) else f.type for f in table.schema}
+            return table.cast(pa.schema(types))
+
+        made = rows.mapInArrow(lambda batches: (b for t in tables(batches) for b in plain(t).to_batches()), schema)
+        return write_snapshot(made, snapshots_path, snapshot_dt)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passing, writer = f"{folder}/.{uuid.uuid4().hex}", None
+        for table in tables(batches):
+            writer = writer or pq.ParquetWriter(passing, table.schema, store_schema=False)
+            writer.write_table(table, row_group_size=table.num_rows)
+        if writer:
+            writer.close()
+            # A task that runs twice puts the same rows in place.
+            os.replace(passing, f"{folder}/part-{TaskContext.get().partitionId():05d}.parquet")
+        yield pa.RecordBatch.from_pydict({"files": [int(writer is not None)]})
+
+    # Spark empties the folder and leaves a file without rows, so that an empty snapshot has its columns.
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.createDataFrame([], schema).write.mode("overwrite").options(**unmarked).parquet(out)
+    rows.mapInArrow(write, "files long").agg(F.sum("files")).collect()
+    with open(f"{folder}/_SUCCESS", "x"):
+        pass
+    return out
